@@ -42,7 +42,7 @@ def parse_flight_date(col: Column | str) -> Column:
     """Text to a date: ``yyyy-MM-dd`` alone or followed by one space and
     ``HH:mm:ss``, a real calendar day and time; anything else is null."""
     text = strip_space(col)
-    day = F.try_to_date(F.substring(text, 1, 10), F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
     with_time = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))
     return (
         F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), day)

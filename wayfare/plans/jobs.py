@@ -6,8 +6,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfare.operators import activity, companions
-from wayfare.sources.tables import read_flight_legs, read_passengers
+from wayfare.operators import activity, companions, itinerary
+from wayfare.sources.conform import conform_leg_rows
+from wayfare.sources.tables import read_flight_legs, read_leg_rows, read_passengers
 
 
 def flights_per_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,3 +112,36 @@ def companion_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_companions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return companions.top_companions(read_flight_legs(spark, tables_dir))
+
+
+def legs_before_home_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return itinerary.legs_before_home(read_flight_legs(spark, tables_dir))
+
+
+def longest_run_abroad_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return itinerary.longest_run_abroad(read_flight_legs(spark, tables_dir))
+
+
+def passenger_itineraries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return itinerary.passenger_itineraries(read_flight_legs(spark, tables_dir))
+
+
+def trips_from_home_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return itinerary.trips_from_home(read_flight_legs(spark, tables_dir))
+
+
+def itinerary_breaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return itinerary.itinerary_breaks(read_flight_legs(spark, tables_dir))
+
+
+def conform_leg_schema_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conform_leg_rows(read_leg_rows(spark, tables_dir))
+
+
+def legs_before_home_file_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return itinerary.legs_before_home_file_order(conform_leg_rows(read_leg_rows(spark, tables_dir)))
+
+
+def longest_run_abroad_file_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return itinerary.longest_run_abroad_file_order(
+        conform_leg_rows(read_leg_rows(spark, tables_dir)))

@@ -5,8 +5,11 @@ and returning the report as a lazy DataFrame with the library's defaults."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wayfare.operators import activity, companions, itinerary
+from wayfare.operators import activity, companions, itinerary, quality
+from wayfare.plans.storage import store_and_reload
+from wayfare.session import scratch_path
 from wayfare.sources.conform import conform_leg_rows
 from wayfare.sources.tables import read_flight_legs, read_leg_rows, read_passengers
 
@@ -145,3 +148,59 @@ def legs_before_home_file_order_job(spark: SparkSession, tables_dir: str) -> Dat
 def longest_run_abroad_file_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return itinerary.longest_run_abroad_file_order(
         conform_leg_rows(read_leg_rows(spark, tables_dir)))
+
+
+def legs_without_passenger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.legs_without_passenger(read_flight_legs(spark, tables_dir),
+                                          read_passengers(spark, tables_dir))
+
+
+def passengers_never_flown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.passengers_never_flown(read_flight_legs(spark, tables_dir),
+                                          read_passengers(spark, tables_dir))
+
+
+def repeated_legs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.repeated_legs(read_flight_legs(spark, tables_dir))
+
+
+def flights_with_conflicting_details_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.flights_with_conflicting_details(read_flight_legs(spark, tables_dir))
+
+
+def leg_null_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.leg_null_profile(read_flight_legs(spark, tables_dir))
+
+
+def country_code_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.country_code_variants(read_flight_legs(spark, tables_dir))
+
+
+def passenger_id_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.passenger_id_conflicts(read_passengers(spark, tables_dir))
+
+
+def late_leg_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_leg_rows(conform_leg_rows(read_leg_rows(spark, tables_dir)))
+
+
+def clean_legs_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the cleaned legs as a table (replacing it) and return it as read back."""
+    target = out_path or scratch_path(spark, "clean-legs")
+    return store_and_reload(spark, quality.clean_legs(read_flight_legs(spark, tables_dir)), target)
+
+
+def validate_leg_rows_job(spark: SparkSession, tables_dir: str,
+                          out_dir: str | None = None) -> DataFrame:
+    """Check every file row, write valid rows as typed legs and invalid rows
+    with their reason to a quarantine table, and return each row's verdict
+    as read back from the two tables."""
+    target = (out_dir or scratch_path(spark, "validated")).rstrip("/")
+    raw = read_leg_rows(spark, tables_dir)
+    checked = quality.validate_leg_rows(conform_leg_rows(raw))
+    good = store_and_reload(spark, quality.valid_legs(checked), f"{target}/legs")
+    bad = store_and_reload(spark, quality.quarantined_rows(raw, checked), f"{target}/quarantine")
+    return (good.select("source_file", "line_no", F.lit(True).alias("is_valid"),
+                        F.lit(None).cast("string").alias("reason"))
+            .unionByName(bad.select("source_file", "line_no", F.lit(False).alias("is_valid"),
+                                    "reason")))

@@ -17,7 +17,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="wayfare-test-")
     session = create_session(
         "wayfare-tests", master="local[*]",
-        conf={"spark.sql.shuffle.partitions": "8",
+        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g",
               "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
               "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
     session.sparkContext.setLogLevel("ERROR")

@@ -54,28 +54,33 @@ def legs_before_home(legs: DataFrame, home: str = "uk",
     return _legs_before_first(kept, order_key(levels), is_home("destination", home))
 
 
-def _stretch_elements(rows: DataFrame, levels: Sequence[Sequence[str]], origin: str,
-                      destination: str, home: str) -> DataFrame:
-    """Each leg as two elements, origin then destination, with a 0/1 home flag."""
-    both = F.array(F.struct(F.lit(0).alias("_pos"), F.col(origin).alias("_code")),
-                   F.struct(F.lit(1).alias("_pos"), F.col(destination).alias("_code")))
-    cols = sorted({c for lvl in levels for c in lvl})
-    elems = (rows.select("passenger_id", *cols, F.explode(both).alias("_e"))
-             .select("passenger_id", *cols, "_e._pos", "_e._code")
-             .where(F.col("_code").isNotNull()))
-    return elems.withColumn("_is_home", is_home("_code", home).cast("int"))
-
-
 def _longest_stretch(rows: DataFrame, levels: Sequence[Sequence[str]], origin: str,
                      destination: str, home: str) -> DataFrame:
-    passengers = rows.select("passenger_id").distinct()
-    elems = _stretch_elements(rows, levels, origin, destination, home)
-    ordered_levels = [list(l) for l in levels[:-1]] + [list(levels[-1]) + ["_pos"]]
-    staged = count_before(elems, ["passenger_id"], ordered_levels, "_is_home", "_stretch")
-    per_stretch = (staged.where(F.col("_is_home") == 0)
-                   .groupBy("passenger_id", "_stretch")
+    """Most distinct non-home codes in one stretch, per passenger.
+
+    Each row contributes its origin, then its destination. A row's flag is
+    the number of home codes among the two, so the prefix count of flags
+    before a row is the stretch of its origin; its destination's stretch adds
+    one when the origin itself is home.
+    """
+    origin_home = F.coalesce(is_home(origin, home), F.lit(False)).cast("int")
+    dest_home = F.coalesce(is_home(destination, home), F.lit(False)).cast("int")
+    cols = list(dict.fromkeys(["passenger_id", origin, destination]
+                              + [c for lvl in levels for c in lvl]))
+    flagged = rows.select(*cols, origin_home.alias("_oh"), dest_home.alias("_dh"),
+                          (origin_home + dest_home).alias("_homes"))
+    staged = count_before(flagged, ["passenger_id"], levels, "_homes", "_before")
+    both = F.array(F.struct(F.col("_before").alias("_stretch"), F.col(origin).alias("_code"),
+                            F.col("_oh").alias("_home")),
+                   F.struct((F.col("_before") + F.col("_oh")).alias("_stretch"),
+                            F.col(destination).alias("_code"), F.col("_dh").alias("_home")))
+    codes = (staged.select("passenger_id", F.explode(both).alias("_e"))
+             .select("passenger_id", "_e._stretch", "_e._code", "_e._home")
+             .where(F.col("_code").isNotNull() & (F.col("_home") == 0)))
+    per_stretch = (codes.groupBy("passenger_id", "_stretch")
                    .agg(F.count_distinct(F.lower("_code")).alias("_n")))
     best = per_stretch.groupBy("passenger_id").agg(F.max("_n").alias("_best"))
+    passengers = rows.select("passenger_id").distinct()
     return (passengers.join(best, "passenger_id", "left")
             .select("passenger_id", F.coalesce("_best", F.lit(0)).cast("bigint").alias("longest_run"))
             .orderBy(F.desc("longest_run"), "passenger_id"))
@@ -156,8 +161,9 @@ def trips_from_home(legs: DataFrame, home: str = "uk") -> DataFrame:
                   .cast("bigint").alias("n_countries"),
                   F.first("_start").alias("_start")))
     trips = trips.withColumn("_one", F.lit(1))
-    numbered = count_before(trips, ["passenger_id"],
-                            [["_start.flight_date"], ["_start"]], "_one", "_prior")
+    trips = trips.select("*", F.col("_start.flight_date").alias("_start_date"))
+    numbered = count_before(trips, ["passenger_id"], [["_start_date"], ["_start"]],
+                            "_one", "_prior")
     return numbered.select(
         "passenger_id", (F.col("_prior") + 1).cast("bigint").alias("trip_no"), "depart_date",
         F.when(F.col("_closed") == 1, F.col("_ret")).alias("return_date"),

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.operators import activity, companions, itinerary, quality
+from wayfare.plans import report
 from wayfare.plans.storage import store_and_reload
+from wayfare.sources.csv_files import (read_csv_report, read_passengers_csv, write_csv_report,
+                                       write_passengers_csv)
 from wayfare.session import scratch_path
 from wayfare.sources.conform import conform_leg_rows
 from wayfare.sources.tables import read_flight_legs, read_leg_rows, read_passengers
@@ -204,3 +207,37 @@ def validate_leg_rows_job(spark: SparkSession, tables_dir: str,
                         F.lit(None).cast("string").alias("reason"))
             .unionByName(bad.select("source_file", "line_no", F.lit(False).alias("is_valid"),
                                     "reason")))
+
+
+def report_all_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The five reports as CSV folders under ``out_dir``; rows written per report."""
+    target = out_dir or scratch_path(spark, "report")
+    return report.run_report(spark, read_flight_legs(spark, tables_dir),
+                             read_passengers(spark, tables_dir), target)
+
+
+def report_frame_variant_job(spark: SparkSession, tables_dir: str,
+                             out_dir: str | None = None) -> DataFrame:
+    """The second report layout under ``out_dir``; rows written per report."""
+    target = out_dir or scratch_path(spark, "frame-report")
+    return report.run_frame_report(spark, read_flight_legs(spark, tables_dir),
+                                   read_passengers(spark, tables_dir), target)
+
+
+def write_report_csv_job(spark: SparkSession, tables_dir: str,
+                         out_dir: str | None = None) -> DataFrame:
+    """flown_together written as one CSV file, then read back with each data
+    line's position, showing that rows and order survive."""
+    target = out_dir or scratch_path(spark, "pairs-csv")
+    pairs = companions.flown_together(read_flight_legs(spark, tables_dir))
+    write_csv_report(pairs, target, report.PAIRS_HEADER)
+    return read_csv_report(spark, target, ["passenger_1", "passenger_2", "n_flights_together"],
+                           ["bigint", "bigint", "bigint"])
+
+
+def load_passenger_csv_job(spark: SparkSession, tables_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
+    """The passenger table written as one CSV file and read back by header."""
+    target = out_dir or scratch_path(spark, "passengers-csv")
+    write_passengers_csv(read_passengers(spark, tables_dir), target)
+    return read_passengers_csv(spark, target)

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.operators import activity, companions, itinerary, quality
+from wayfare.operators import activity, approx, companions, itinerary, quality
 from wayfare.plans import report
 from wayfare.plans.storage import store_and_reload
 from wayfare.sources.csv_files import (read_csv_report, read_passengers_csv, write_csv_report,
@@ -241,3 +241,23 @@ def load_passenger_csv_job(spark: SparkSession, tables_dir: str,
     target = out_dir or scratch_path(spark, "passengers-csv")
     write_passengers_csv(read_passengers(spark, tables_dir), target)
     return read_passengers_csv(spark, target)
+
+
+def approx_distinct_flyers_per_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_flyers_per_month(read_flight_legs(spark, tables_dir))
+
+
+def approx_leg_count_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_leg_count_percentiles(read_flight_legs(spark, tables_dir))
+
+
+def approx_heavy_flyers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_heavy_flyers(read_flight_legs(spark, tables_dir))
+
+
+def approx_distinct_companions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_companions(read_flight_legs(spark, tables_dir))
+
+
+def approx_flown_together_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_flown_together(read_flight_legs(spark, tables_dir))

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.operators import activity, approx, companions, itinerary, quality
+from wayfare.operators import activity, approx, companions, graph, itinerary, quality
 from wayfare.plans import report
 from wayfare.plans.storage import store_and_reload
 from wayfare.sources.csv_files import (read_csv_report, read_passengers_csv, write_csv_report,
@@ -261,3 +261,15 @@ def approx_distinct_companions_job(spark: SparkSession, tables_dir: str) -> Data
 
 def approx_flown_together_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_flown_together(read_flight_legs(spark, tables_dir))
+
+
+def travel_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.travel_groups(read_flight_legs(spark, tables_dir))
+
+
+def companion_distance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.companion_distance(read_flight_legs(spark, tables_dir))
+
+
+def companion_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.companion_rank(read_flight_legs(spark, tables_dir))

@@ -90,8 +90,8 @@ def flown_together_between(legs: DataFrame, more_than: int = 5,
                            both_in_range: bool = False) -> DataFrame:
     """Pairs with more than ``more_than`` co-travel rows in a date range.
 
-    Only the higher id's leg date is tested, as the report has always done;
-    ``both_in_range`` tests both legs. The range ends are excluded, the start
+    By definition of the range report only the higher id's leg date is
+    tested; ``both_in_range`` tests both legs. The range ends are excluded, the start
     day counts with ``include_start``. The bounds are echoed as text.
     """
     in_range = date_range_filter("flight_date", start, end, include_start)

@@ -161,12 +161,13 @@ def flown_together_distinct(legs: DataFrame, more_than: int = 3) -> DataFrame:
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
-    """Each pair as two rows (passenger_id, companion_id, n_flights_together)."""
-    fwd = pairs.select(F.col("passenger_1").alias("passenger_id"),
-                       F.col("passenger_2").alias("companion_id"), "n_flights_together")
-    back = pairs.select(F.col("passenger_2").alias("passenger_id"),
-                        F.col("passenger_1").alias("companion_id"), "n_flights_together")
-    return fwd.unionByName(back)
+    """Each pair as two rows (passenger_id, companion_id, n_flights_together),
+    made in one pass over the pairs."""
+    ends = F.array(
+        F.struct(F.col("passenger_1").alias("passenger_id"), F.col("passenger_2").alias("companion_id")),
+        F.struct(F.col("passenger_2").alias("passenger_id"), F.col("passenger_1").alias("companion_id")))
+    return (pairs.select(F.explode(ends).alias("_e"), "n_flights_together")
+            .select("_e.passenger_id", "_e.companion_id", "n_flights_together"))
 
 
 def companion_counts(legs: DataFrame, more_than: int = 3) -> DataFrame:

@@ -212,7 +212,7 @@ SELECT DISTINCT passenger_id, flight_id,
 FROM flight_legs
 """
 
-VALIDATE_LEG_ROWS_SQL = "WITH conformed AS (" + CONFORM_LEG_SCHEMA_SQL + r""")
+_CHECKS_SQL = r"""
 SELECT source_file, line_no, reason IS NULL AS is_valid, reason FROM (
   SELECT source_file, line_no,
     CASE WHEN passenger_id IS NULL THEN 'bad_passenger_id'
@@ -222,3 +222,14 @@ SELECT source_file, line_no, reason IS NULL AS is_valid, reason FROM (
          WHEN flight_date IS NULL THEN 'bad_date' END AS reason
   FROM conformed)
 """
+
+VALIDATE_LEG_ROWS_SQL = "WITH conformed AS (" + CONFORM_LEG_SCHEMA_SQL + ")" + _CHECKS_SQL
+
+
+VALID_LEGS_SQL = "WITH conformed AS (" + CONFORM_LEG_SCHEMA_SQL + r"""),
+checked AS (""" + _CHECKS_SQL + r""")
+SELECT c.source_file, c.line_no, c.passenger_id, c.flight_id,
+       lower(regexp_replace(c.origin, '^\s+|\s+$', '', 'g')) AS origin,
+       lower(regexp_replace(c.destination, '^\s+|\s+$', '', 'g')) AS destination, c.flight_date
+FROM conformed c JOIN checked k USING (source_file, line_no) WHERE k.is_valid
+"""

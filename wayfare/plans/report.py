@@ -124,3 +124,29 @@ def file_order_runs(legs: DataFrame, home: str) -> DataFrame:
 
 file_order_runs.report_name = "legs_before_home_file_order"
 
+
+
+# Reference SQL (DuckDB dialect): what the jobs return, stated over the
+# reports' own SQL.
+def _count_rows(named_sql: dict[str, str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS report, (SELECT count(*) FROM ({sql}))::BIGINT AS n_rows"
+        for name, sql in named_sql.items())
+
+
+REPORT_ALL_SQL = _count_rows({
+    "flights_per_month": activity.FLIGHTS_PER_MONTH_SQL, "frequent_flyers": activity.FREQUENT_FLYERS_SQL,
+    "legs_before_home": itinerary.LEGS_BEFORE_HOME_SQL, "flown_together": companions.FLOWN_TOGETHER_SQL,
+    "flown_together_between": companions.FLOWN_TOGETHER_BETWEEN_SQL})
+
+REPORT_FRAME_VARIANT_SQL = _count_rows({
+    "flights_per_month": activity.FLIGHTS_PER_MONTH_SQL,
+    "frequent_known_flyers": activity.FREQUENT_KNOWN_FLYERS_SQL,
+    "legs_before_home": itinerary.LEGS_BEFORE_HOME_SQL, "flown_together": companions.FLOWN_TOGETHER_SQL,
+    "flown_together_half_open": companions.FLOWN_TOGETHER_HALF_OPEN_SQL})
+
+WRITE_REPORT_CSV_SQL = f"""
+SELECT row_number() OVER (ORDER BY n_flights_together DESC, passenger_1, passenger_2)::BIGINT AS row_no,
+       passenger_1, passenger_2, n_flights_together
+FROM ({companions.FLOWN_TOGETHER_SQL})
+"""

@@ -43,13 +43,24 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
-def _run(writer, checkpoint: str, until_caught_up: bool) -> StreamingQuery:
+def _run(spark: SparkSession, writer, checkpoint: str, until_caught_up: bool,
+         state_partitions: int | None = None) -> StreamingQuery:
+    """Start the query. ``state_partitions`` sets how many partitions the
+    query's state is split into when it first starts (later restarts keep
+    the number recorded in the checkpoint); by default the session's shuffle
+    partition count is used."""
     writer = writer.option("checkpointLocation", checkpoint)
-    if until_caught_up:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return query
-    return writer.trigger(processingTime="10 seconds").start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        if until_caught_up:
+            query = writer.trigger(availableNow=True).start()
+            query.awaitTermination()
+            return query
+        return writer.trigger(processingTime="10 seconds").start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 LEGS_SCHEMA = ("source_file string, line_no bigint, passenger_id bigint, flight_id bigint, "
@@ -73,7 +84,7 @@ def ingest_leg_files(spark: SparkSession, root: str, pattern: str, out_dir: str,
         write_batch(quarantined_rows(batch, checked), f"{out}/quarantine", batch_id)
         checked.unpersist()
 
-    return _run(raw.writeStream.foreachBatch(store), checkpoint, until_caught_up)
+    return _run(spark, raw.writeStream.foreachBatch(store), checkpoint, until_caught_up)
 
 
 def read_ingested_legs(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -81,7 +92,8 @@ def read_ingested_legs(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def running_flights_per_month(spark: SparkSession, root: str, pattern: str, out_dir: str,
-                              checkpoint: str, until_caught_up: bool = True) -> StreamingQuery:
+                              checkpoint: str, until_caught_up: bool = True,
+                              state_partitions: int | None = None) -> StreamingQuery:
     """Legs per month of the year over valid rows, as a stateful streaming
     aggregation; after each file the full updated table replaces
     ``out_dir``."""
@@ -92,13 +104,14 @@ def running_flights_per_month(spark: SparkSession, root: str, pattern: str, out_
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out_dir)
 
-    return _run(counts.writeStream.outputMode("complete").foreachBatch(publish),
-                checkpoint, until_caught_up)
+    return _run(spark, counts.writeStream.outputMode("complete").foreachBatch(publish),
+                checkpoint, until_caught_up, state_partitions)
 
 
 def running_frequent_flyers(spark: SparkSession, root: str, pattern: str, out_dir: str,
                             checkpoint: str, k: int = 100, files_per_trigger: int = 10,
-                            until_caught_up: bool = True) -> StreamingQuery:
+                            until_caught_up: bool = True,
+                            state_partitions: int | None = None) -> StreamingQuery:
     """Running top k passengers by valid legs: the per-passenger counts are
     streaming state; each batch publishes the current top k."""
     legs = valid_leg_stream(flight_file_stream(spark, root, pattern, files_per_trigger))
@@ -108,13 +121,14 @@ def running_frequent_flyers(spark: SparkSession, root: str, pattern: str, out_di
         (batch.orderBy(F.desc("n_legs"), "passenger_id").limit(k)
          .write.mode("overwrite").parquet(out_dir))
 
-    return _run(counts.writeStream.outputMode("complete").foreachBatch(publish),
-                checkpoint, until_caught_up)
+    return _run(spark, counts.writeStream.outputMode("complete").foreachBatch(publish),
+                checkpoint, until_caught_up, state_partitions)
 
 
 def running_flown_together(spark: SparkSession, root: str, pattern: str, out_dir: str,
                            checkpoint: str, files_per_trigger: int = 10,
-                           until_caught_up: bool = True) -> StreamingQuery:
+                           until_caught_up: bool = True,
+                           state_partitions: int | None = None) -> StreamingQuery:
     """Co-travel counts kept up to date as files arrive.
 
     A stream-to-stream inner join of the valid legs with themselves on the
@@ -135,8 +149,8 @@ def running_flown_together(spark: SparkSession, root: str, pattern: str, out_dir
             F.count(F.lit(1)).alias("n_flights_together"))
         write_batch(increments, out_dir, batch_id)
 
-    return _run(pairs.writeStream.outputMode("append").foreachBatch(store),
-                checkpoint, until_caught_up)
+    return _run(spark, pairs.writeStream.outputMode("append").foreachBatch(store),
+                checkpoint, until_caught_up, state_partitions)
 
 
 def flown_together_so_far(spark: SparkSession, out_dir: str, more_than: int = 3) -> DataFrame:
@@ -168,7 +182,8 @@ def _legs_before_home_state(home: str):
 
 def running_legs_before_home(spark: SparkSession, root: str, pattern: str, out_dir: str,
                              checkpoint: str, home: str = "uk", files_per_trigger: int = 10,
-                             until_caught_up: bool = True) -> StreamingQuery:
+                             until_caught_up: bool = True,
+                             state_partitions: int | None = None) -> StreamingQuery:
     """Crossing legs before the first arrival home, per passenger, in arrival
     order. The per-passenger state (count so far, reached home) lives in the
     checkpoint; once a passenger reaches home its value never changes and
@@ -183,8 +198,8 @@ def running_legs_before_home(spark: SparkSession, root: str, pattern: str, out_d
     def store(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out_dir, batch_id)
 
-    return _run(runs.writeStream.outputMode("update").foreachBatch(store), checkpoint,
-                until_caught_up)
+    return _run(spark, runs.writeStream.outputMode("update").foreachBatch(store), checkpoint,
+                until_caught_up, state_partitions)
 
 
 def legs_before_home_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -242,7 +257,7 @@ def daily_legs_watermarked(spark: SparkSession, root: str, pattern: str, out_dir
                  .groupBy("flight_date").agg(F.sum("n_legs").alias("n_legs")))
         write_batch(final, f"{out}/closed", batch_id)
 
-    return _run(legs.writeStream.foreachBatch(step), checkpoint, until_caught_up)
+    return _run(spark, legs.writeStream.foreachBatch(step), checkpoint, until_caught_up)
 
 
 def daily_legs_so_far(spark: SparkSession, out_dir: str) -> DataFrame:

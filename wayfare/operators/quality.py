@@ -26,8 +26,11 @@ def legs_without_passenger(legs: DataFrame, passengers: DataFrame) -> DataFrame:
 
 
 def passengers_never_flown(legs: DataFrame, passengers: DataFrame) -> DataFrame:
-    """Distinct registered passenger ids with no leg at all."""
-    flown = legs.select("passenger_id").where(F.col("passenger_id").isNotNull())
+    """Distinct registered passenger ids with no leg at all.
+
+    The flying ids are made distinct first, so a passenger with a huge
+    number of legs is one row per task before the anti-join's shuffle."""
+    flown = legs.select("passenger_id").where(F.col("passenger_id").isNotNull()).distinct()
     return (passengers.select("passenger_id").where(F.col("passenger_id").isNotNull())
             .distinct().join(flown, "passenger_id", "left_anti"))
 

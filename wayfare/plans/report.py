@@ -128,18 +128,19 @@ file_order_runs.report_name = "legs_before_home_file_order"
 
 # Reference SQL (DuckDB dialect): what the jobs return, stated over the
 # reports' own SQL.
-def _count_rows(named_sql: dict[str, str]) -> str:
+def count_rows_sql(named_sql: dict[str, str]) -> str:
+    """SQL returning (report, n_rows) for each named report statement."""
     return "\nUNION ALL\n".join(
         f"SELECT '{name}' AS report, (SELECT count(*) FROM ({sql}))::BIGINT AS n_rows"
         for name, sql in named_sql.items())
 
 
-REPORT_ALL_SQL = _count_rows({
+REPORT_ALL_SQL = count_rows_sql({
     "flights_per_month": activity.FLIGHTS_PER_MONTH_SQL, "frequent_flyers": activity.FREQUENT_FLYERS_SQL,
     "legs_before_home": itinerary.LEGS_BEFORE_HOME_SQL, "flown_together": companions.FLOWN_TOGETHER_SQL,
     "flown_together_between": companions.FLOWN_TOGETHER_BETWEEN_SQL})
 
-REPORT_FRAME_VARIANT_SQL = _count_rows({
+REPORT_FRAME_VARIANT_SQL = count_rows_sql({
     "flights_per_month": activity.FLIGHTS_PER_MONTH_SQL,
     "frequent_known_flyers": activity.FREQUENT_KNOWN_FLYERS_SQL,
     "legs_before_home": itinerary.LEGS_BEFORE_HOME_SQL, "flown_together": companions.FLOWN_TOGETHER_SQL,

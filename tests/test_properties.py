@@ -92,3 +92,24 @@ def test_repeats_multiply_pairs(spark):
     legs = _legs(spark, rows)
     assert spark_rows(companions.shared_flight_counts(legs)) == [(1, 2, 4)]
     assert companions.flown_together_distinct(legs, 0).collect()[0].n_flights_together == 1
+
+
+@pytest.mark.parametrize("levels", [
+    [["flight_date"], ["flight_id"], ["destination", "origin"]],
+    [["flight_date"], ["flight_id", "destination", "origin"]],
+    [["flight_date", "flight_id", "destination", "origin"]],
+])
+def test_prefix_count_equals_a_plain_window(spark, odd, levels):
+    from pyspark.sql import Window
+
+    from wayfare.operators.ordered import count_before
+
+    legs = (read_flight_legs(spark, odd).where(F.col("passenger_id").isNotNull()).distinct()
+            .withColumn("flag", F.when(F.lower("destination") == "uk", 2).otherwise(1)))
+    cols = [c for level in levels for c in level]
+    w = (Window.partitionBy("passenger_id").orderBy(*[F.col(c).asc_nulls_first() for c in cols])
+         .rowsBetween(Window.unboundedPreceding, -1))
+    expected = legs.withColumn("n", F.coalesce(F.sum("flag").over(w), F.lit(0)))
+    got = count_before(legs, ["passenger_id"], levels, "flag", "n")
+    assert got.columns == expected.columns
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

@@ -28,13 +28,13 @@ def _seated(legs: DataFrame) -> DataFrame:
     return legs.where(F.col("flight_id").isNotNull() & F.col("passenger_id").isNotNull())
 
 
-def _copies(legs: DataFrame, *extra: str) -> DataFrame:
+def seat_copies(legs: DataFrame, *extra: str) -> DataFrame:
     """(flight_id, passenger_id, *extra) with the number of leg rows behind it."""
     return (_seated(legs).groupBy("flight_id", "passenger_id", *extra)
             .agg(F.count(F.lit(1)).alias("copies")))
 
 
-def _pair_join(low: DataFrame, high: DataFrame) -> DataFrame:
+def pair_join(low: DataFrame, high: DataFrame) -> DataFrame:
     """Self-join of two reduced sides on flight, lower passenger id first."""
     a, b = low.alias("a"), high.alias("b")
     return a.join(b, (F.col("a.flight_id") == F.col("b.flight_id"))
@@ -45,7 +45,7 @@ def co_travel_pairs(legs: DataFrame) -> DataFrame:
     """One row per co-travel row: flight, lower id, higher id, and the date of
     the higher id's leg. This is the full pair list, so repeats stay rows."""
     side = _seated(legs).select("flight_id", "passenger_id", "flight_date")
-    return (_pair_join(side, side)
+    return (pair_join(side, side)
             .select(F.col("a.flight_id").alias("flight_id"),
                     F.col("a.passenger_id").alias("passenger_1"),
                     F.col("b.passenger_id").alias("passenger_2"),
@@ -53,7 +53,7 @@ def co_travel_pairs(legs: DataFrame) -> DataFrame:
 
 
 def _pair_counts(low: DataFrame, high: DataFrame, *keys) -> DataFrame:
-    joined = _pair_join(low, high)
+    joined = pair_join(low, high)
     return (joined.groupBy(*keys,
                            F.col("a.passenger_id").alias("passenger_1"),
                            F.col("b.passenger_id").alias("passenger_2"))
@@ -62,7 +62,7 @@ def _pair_counts(low: DataFrame, high: DataFrame, *keys) -> DataFrame:
 
 def shared_flight_counts(legs: DataFrame) -> DataFrame:
     """Every pair that shared a flight, with its number of co-travel rows."""
-    side = _copies(legs)
+    side = seat_copies(legs)
     return _pair_counts(side, side)
 
 
@@ -95,8 +95,8 @@ def flown_together_between(legs: DataFrame, more_than: int = 5,
     day counts with ``include_start``. The bounds are echoed as text.
     """
     in_range = date_range_filter("flight_date", start, end, include_start)
-    high = _copies(legs.where(in_range))
-    low = _copies(legs.where(in_range)) if both_in_range else _copies(legs)
+    high = seat_copies(legs.where(in_range))
+    low = seat_copies(legs.where(in_range)) if both_in_range else seat_copies(legs)
     pairs = _pair_counts(low, high).where(F.col("n_flights_together") > more_than)
     return _most_first(_echo_bounds(pairs, start, end))
 
@@ -139,8 +139,8 @@ def flown_together_per_year(legs: DataFrame, more_than: int = 3) -> DataFrame:
     year, the year being that of the higher id's leg."""
     dated = legs.where(F.col("flight_date").isNotNull()).withColumn(
         "year", F.year("flight_date").cast("bigint"))
-    high = _copies(dated, "year")
-    low = _copies(legs)
+    high = seat_copies(dated, "year")
+    low = seat_copies(legs)
     pairs = _pair_counts(low, high, F.col("b.year").alias("year"))
     return (pairs.where(F.col("n_flights_together") > more_than)
             .select("year", *PAIR_COLUMNS))

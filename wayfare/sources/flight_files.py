@@ -19,7 +19,7 @@ _MAX_FIELDS = 16
 _FIELDS_SCHEMA = ", ".join(f"f{i} STRING" for i in range(_MAX_FIELDS))
 
 
-def _fields(line):
+def csv_fields(line):
     parsed = F.from_csv(line, _FIELDS_SCHEMA, {"mode": "PERMISSIVE", "escape": '"'})
     return F.array(*[parsed[f"f{i}"] for i in range(_MAX_FIELDS)])
 
@@ -35,10 +35,10 @@ def read_flight_files(spark: SparkSession, folder: str, glob: str = "*.csv") ->
     """
     lines = read_numbered_lines(spark, folder, glob=glob)
     headers = (lines.where(F.col("line_no") == 1)
-               .select("file_path", F.transform(_fields(F.col("value")),
+               .select("file_path", F.transform(csv_fields(F.col("value")),
                                                 lambda f: F.trim(f)).alias("_header")))
     data = lines.where(F.col("line_no") > 1).select("file_path", "line_no",
-                                                    _fields(F.col("value")).alias("_fields"))
+                                                    csv_fields(F.col("value")).alias("_fields"))
     bound = data.join(headers, "file_path", "inner")
 
     def field(name: str):

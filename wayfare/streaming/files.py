@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wayfare.functions.columns import normalize_code
 from wayfare.operators.quality import validate_leg_rows
 from wayfare.sources.conform import conform_leg_rows
-from wayfare.sources.flight_files import _fields
+from wayfare.sources.flight_files import csv_fields
 from wayfare.sources.lines import relative_path
 from wayfare.sources.tables import FLIGHT_FILE_COLUMNS
 
@@ -29,7 +29,7 @@ def flight_file_stream(spark: SparkSession, root: str, pattern: str,
              .option("maxFilesPerTrigger", files_per_trigger)
              .load(f"{root.rstrip('/')}/{pattern}")
              .select(F.col("_metadata.file_path").alias("file_path"), "value"))
-    headers = F.transform(_fields(F.element_at(F.split("value", "\r?\n"), 1)), lambda f: F.trim(f))
+    headers = F.transform(csv_fields(F.element_at(F.split("value", "\r?\n"), 1)), lambda f: F.trim(f))
     with_header = (files.select("file_path", headers.alias("_header"), "value")
                    .select("file_path", "_header",
                            F.posexplode(F.split("value", "\r?\n")).alias("pos", "line"),
@@ -37,7 +37,7 @@ def flight_file_stream(spark: SparkSession, root: str, pattern: str,
     # Line 1 is the header; a final line break leaves one empty element.
     data = with_header.where((F.col("pos") > 0)
                              & ~((F.col("pos") == F.col("n") - 1) & (F.col("line") == "")))
-    fields = _fields(F.col("line"))
+    fields = csv_fields(F.col("line"))
 
     def field(name: str):
         pos = F.array_position(F.col("_header"), F.lit(name))

@@ -31,17 +31,19 @@ def is_home(col: Column | str, home: str) -> Column:
     return F.lower(c) == F.lit(home.lower())
 
 
-def parse_id(col: Column | str) -> Column:
+def parse_id(col: Column | str, stripped: bool = False) -> Column:
     """Text to a 64-bit id: surrounding white space removed, ASCII digits only,
-    within the signed 64-bit range; anything else is null."""
-    text = strip_space(col)
+    within the signed 64-bit range; anything else is null. ``stripped`` says
+    the white space is already removed."""
+    text = (F.col(col) if isinstance(col, str) else col) if stripped else strip_space(col)
     return F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
 
 
-def parse_flight_date(col: Column | str) -> Column:
+def parse_flight_date(col: Column | str, stripped: bool = False) -> Column:
     """Text to a date: ``yyyy-MM-dd`` alone or followed by one space and
-    ``HH:mm:ss``, a real calendar day and time; anything else is null."""
-    text = strip_space(col)
+    ``HH:mm:ss``, a real calendar day and time; anything else is null.
+    ``stripped`` says the white space is already removed."""
+    text = (F.col(col) if isinstance(col, str) else col) if stripped else strip_space(col)
     day = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
     with_time = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))
     return (

@@ -123,7 +123,8 @@ def validate_leg_rows(conformed: DataFrame) -> DataFrame:
               .when(~_two_letters("origin"), "bad_origin")
               .when(~_two_letters("destination"), "bad_destination")
               .when(F.col("flight_date").isNull(), "bad_date"))
-    return conformed.withColumn("reason", reason).withColumn("is_valid", F.col("reason").isNull())
+    checked = conformed.withColumn("reason", reason)
+    return checked.select("*", F.col("reason").isNull().alias("is_valid"))
 
 
 def valid_legs(checked: DataFrame) -> DataFrame:

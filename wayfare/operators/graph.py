@@ -152,13 +152,15 @@ def companion_rank(legs: DataFrame, more_than: int = 3, damping: float = 0.85,
     for _ in range(max_rounds):
         spread = (ranks.join(transition, ranks.node == transition.u)
                   .groupBy("v").agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
-        updated = spread.select(F.col("v").alias("node"),
-                                (F.lit(base) + F.lit(damping) * F.col("_in")).alias("rank"))
-        updated = _keep(updated)
-        moved = (updated.alias("n").join(ranks.alias("o"), "node")
-                 .agg(F.max(F.abs(F.col("n.rank") - F.col("o.rank")) / F.col("n.rank")))
-                 .collect()[0][0])
-        ranks = updated
+        new_rank = F.lit(base) + F.lit(damping) * F.col("_in")
+        # The old rank rides along so the round's largest relative move is
+        # read from the checkpointed table without another join.
+        updated = _keep(spread.join(ranks.withColumnRenamed("rank", "_old"),
+                                    spread.v == ranks.node)
+                        .select("node", new_rank.alias("rank"),
+                                (F.abs(new_rank - F.col("_old")) / new_rank).alias("_moved")))
+        moved = updated.agg(F.max("_moved")).collect()[0][0]
+        ranks = updated.select("node", "rank")
         if moved is not None and moved <= tolerance:
             break
     return ranks.select(F.col("node").alias("passenger_id"), "rank")

@@ -112,19 +112,44 @@ def running_frequent_flyers(spark: SparkSession, root: str, pattern: str, out_di
                             checkpoint: str, k: int = 100, files_per_trigger: int = 10,
                             until_caught_up: bool = True,
                             state_partitions: int | None = None) -> StreamingQuery:
-    """Running top k passengers by valid legs: the per-passenger counts are
-    streaming state; each batch publishes the current top k."""
+    """Running top k passengers by valid legs.
+
+    The per-passenger counts are streaming state, emitted in update mode:
+    a batch carries only the passengers whose counts changed. Counts only
+    grow, so the new top k is the top k of the previous top k and the
+    changed counts; each batch's top k is stored under its batch id.
+    """
     legs = valid_leg_stream(flight_file_stream(spark, root, pattern, files_per_trigger))
     counts = legs.groupBy("passenger_id").agg(F.count(F.lit(1)).alias("n_legs"))
+    schema = "passenger_id bigint, n_legs bigint"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.orderBy(F.desc("n_legs"), "passenger_id").limit(k)
-         .write.mode("overwrite").parquet(out_dir))
+        previous = _latest_snapshot(spark, out_dir, schema, before=batch_id)
+        combined = (previous.unionByName(batch.select("passenger_id", "n_legs"))
+                    .groupBy("passenger_id").agg(F.max("n_legs").alias("n_legs")))
+        write_batch(combined.orderBy(F.desc("n_legs"), "passenger_id").limit(k), out_dir, batch_id)
 
-    return _run(spark, counts.writeStream.outputMode("complete").foreachBatch(publish),
+    return _run(spark, counts.writeStream.outputMode("update").foreachBatch(publish),
                 checkpoint, until_caught_up, state_partitions)
 
 
+def _latest_snapshot(spark: SparkSession, path: str, schema: str,
+                     before: int | None = None) -> DataFrame:
+    stored = read_batches(spark, path, schema)
+    if before is not None:
+        stored = stored.where(F.col("batch_id") < before)
+    latest = stored.agg(F.max("batch_id")).collect()[0][0]
+    if latest is None:
+        return stored.drop("batch_id")
+    return stored.where(F.col("batch_id") == F.lit(latest)).drop("batch_id")
+
+
+def frequent_flyers_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest published top k, most legs first."""
+    return (_latest_snapshot(spark, out_dir, "passenger_id bigint, n_legs bigint")
+            .orderBy(F.desc("n_legs"), "passenger_id"))
+
+
 def running_flown_together(spark: SparkSession, root: str, pattern: str, out_dir: str,
                            checkpoint: str, files_per_trigger: int = 10,
                            until_caught_up: bool = True,

@@ -137,8 +137,9 @@ def similar_pairs(grams: list[np.ndarray], left: np.ndarray, right: np.ndarray,
     common = np.zeros((len(left), len(right)), dtype=np.float32)
     order = np.argsort(columns, kind="stable")
     rows, columns = rows[order], columns[order]
-    width = max(64, (1 << 22) // len(grams))  # columns of the incidence matrix at a time
-    for first in range(0, int(columns.max(initial=-1)) + 1, width):
+    total = int(columns.max(initial=-1)) + 1
+    width = min(total, max(64, (1 << 22) // len(grams)))  # columns of the incidence matrix at a time
+    for first in range(0, total, width or 1):
         a, b = np.searchsorted(columns, [first, first + width])
         matrix = np.zeros((len(grams), width), dtype=np.float32)
         matrix[rows[a:b], columns[a:b] - first] = 1

@@ -8,10 +8,10 @@ another, is removed. The steps:
    hash, so equal windows pick equal phrases. Phrases picked in one place only
    cannot belong to a repeated window;
 2. the stretches around the other phrases are brought together by phrase;
-   windows found twice there are confirmed and compiled into Aho-Corasick
-   automata, in shards of bounded size, with one letter per word;
+   passages of windows found twice there are confirmed and compiled into
+   Aho-Corasick automata, in shards of bounded size, with one letter per word;
 3. the stretches stream through their shard's automaton, which reports every
-   occurrence; a window reported once only is dropped again;
+   occurrence;
 4. each document is written anew without the words covered.
 
 Words are runs without spaces and the controls 9 to 13, unchanged; a null text
@@ -128,9 +128,13 @@ def _as_letters(words: np.ndarray) -> str:
     return np.where(numbers < 0xD800, numbers, numbers + 0x800).astype("<u4").tobytes().decode("utf-32-le")
 
 
-def repeated_windows(words: list[np.ndarray], window: int) -> list[np.ndarray]:
-    """Where windows begin, in each stretch, that occur more than once among
-    all ``words``."""
+def repeated_spans(words: list[np.ndarray], window: int) -> list[list[tuple[int, int]]]:
+    """First and last words, in each stretch, of what repeated windows cover.
+
+    Windows found more than once among all ``words`` are confirmed; where
+    several follow each other they make one longer phrase, and the phrases are
+    looked for in every different stretch.
+    """
     import ahocorasick
 
     text, lengths = np.concatenate(words), np.array([len(w) for w in words])
@@ -138,37 +142,45 @@ def repeated_windows(words: list[np.ndarray], window: int) -> list[np.ndarray]:
     hashes = sequence_hashes(mix(text.astype(np.uint64)), window)
     stretch = np.repeat(np.arange(len(words)), lengths)[:len(hashes)]
     inside = np.flatnonzero(np.arange(len(hashes)) + window <= bounds[stretch + 1])
-    _, first, counts = np.unique(hashes[inside], return_index=True, return_counts=True)
-    confirmed = inside[first[counts > 1]].tolist()
-    if not confirmed:
-        return [np.zeros(0, np.int64)] * len(words)
+    _, which, counts = np.unique(hashes[inside], return_inverse=True, return_counts=True)
+    confirmed = inside[counts[which] > 1]
+    if not len(confirmed):
+        return [[]] * len(words)
+    cuts = np.flatnonzero((np.diff(confirmed) > 1) | (np.diff(stretch[confirmed]) > 0))
+    begins, ends = confirmed[np.append(0, cuts + 1)], confirmed[np.append(cuts, len(confirmed) - 1)] + window
     letters = _as_letters(text)
     automaton = ahocorasick.Automaton()
-    for number, at in enumerate(confirmed):
-        automaton.add_word(letters[at:at + window], number)
+    for phrase in {letters[a:b] for a, b in zip(begins.tolist(), ends.tolist())}:
+        automaton.add_word(phrase, len(phrase))
     automaton.make_automaton()
-    places, numbers, of = [], [], []
-    for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
-        for end, number in automaton.iter(letters, a, b):
-            places.append(end + 1 - window - a)
-            numbers.append(number)
-            of.append(i)
-    kept = np.bincount(numbers, minlength=len(confirmed))[numbers] > 1
-    places, of = np.array(places)[kept], np.array(of)[kept]
-    return np.split(places, np.searchsorted(of, np.arange(1, len(words))))
+    known: dict[str, list[tuple[int, int]]] = {}
+    out = []
+    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        own = letters[a:b]
+        if own not in known:
+            known[own] = _merged((end - length + 1, end) for end, length in automaton.iter(own))
+        out.append(known[own])
+    return out
+
+
+def _merged(spans: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans, given by their ends in order, without those that others hold."""
+    out: list[tuple[int, int]] = []
+    for first, last in spans:
+        while out and first <= out[-1][0]:
+            out.pop()
+        if not out or last > out[-1][1]:
+            out.append((first, last))
+    return out
 
 
 def locate(found: DataFrame, window: int) -> DataFrame:
     """Rows (row_id, first, last): words covered by repeated windows."""
 
     def shard(rows: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        at = repeated_windows([np.frombuffer(w, "<u4") for w in rows["words"]], window)
-        for row_id, first, starts in zip(rows["row_id"].tolist(), rows["first"].tolist(), at):
-            if len(starts):
-                cuts = np.flatnonzero(np.diff(starts) > 1)
-                begins, ends = starts[np.append(0, cuts + 1)], starts[np.append(cuts, len(starts) - 1)]
-                out += [(row_id, first + a, first + b + window - 1) for a, b in zip(begins.tolist(), ends.tolist())]
+        spans = repeated_spans([np.frombuffer(w, "<u4") for w in rows["words"]], window)
+        out = [(row_id, first + a, first + b) for row_id, first, own in zip(rows["row_id"].tolist(), rows["first"].tolist(), spans)
+               for a, b in own]
         return pd.DataFrame(out, columns=["row_id", "first", "last"]).astype("int64")
 
     def walk(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

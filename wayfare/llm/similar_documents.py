@@ -179,7 +179,8 @@ def compare_buckets(members: DataFrame, classes: DataFrame, threshold: float, bl
     """Rows (set_id, links, group) from every bucket."""
     # Each set carries its buckets, so that a pair is counted in the first only.
     own = members.groupBy("set_id").agg(F.array_sort(F.collect_list(F.struct("bucket", "members"))).alias("own"))
-    sets = classes.select("set_id", "copies", "grams").join(own, "set_id")
+    # Both sides grow with the corpus: neither is ever sent to every task.
+    sets = classes.select("set_id", "copies", "grams").join(own.hint("merge"), "set_id")
     placed = sets.select("set_id", "copies", "grams", F.col("own.bucket").alias("buckets"), F.explode("own").alias("at"))
     blocks = F.ceil(F.col("at.members") / block_sets)
     placed = placed.withColumn("block", F.pmod(F.xxhash64("set_id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))

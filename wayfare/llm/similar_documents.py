@@ -175,12 +175,21 @@ def compare_bucket(rows: pd.DataFrame, bucket: int, i: int, j: int, threshold: f
     return pd.DataFrame({"set_id": ids, "links": links, "group": group})
 
 
-def compare_buckets(members: DataFrame, classes: DataFrame, threshold: float, block_sets: int) -> DataFrame:
-    """Rows (set_id, links, group) from every bucket."""
+def compare_buckets(spark: SparkSession, members: DataFrame, copies: DataFrame, grams: DataFrame, threshold: float,
+                    block_sets: int, most_sent: int = 4_000_000) -> DataFrame:
+    """Rows (set_id, links, group) from every bucket, given rows (set_id,
+    copies) and (set_id, grams).
+
+    Most sets are in no bucket. Where the ids of the others are at most
+    ``most_sent`` (32 MB), they go to every task, so that only those sets are
+    moved; where they are more, all sets are.
+    """
     # Each set carries its buckets, so that a pair is counted in the first only.
     own = members.groupBy("set_id").agg(F.array_sort(F.collect_list(F.struct("bucket", "members"))).alias("own"))
-    # Both sides grow with the corpus: neither is ever sent to every task.
-    sets = classes.select("set_id", "copies", "grams").join(own.hint("merge"), "set_id")
+    own = store_and_reload(spark, own.join(copies, "set_id"), scratch_path(spark, "bucketed-sets"))
+    if own.count() <= most_sent:
+        grams = grams.join(F.broadcast(own.select("set_id")), "set_id", "left_semi")
+    sets = grams.join(own, "set_id")
     placed = sets.select("set_id", "copies", "grams", F.col("own.bucket").alias("buckets"), F.explode("own").alias("at"))
     blocks = F.ceil(F.col("at.members") / block_sets)
     placed = placed.withColumn("block", F.pmod(F.xxhash64("set_id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
@@ -217,10 +226,11 @@ def similar_groups(spark: SparkSession, docs: DataFrame, n: int = 5, threshold:
         spark, stored.where("content is not null").groupBy("content").agg(
             F.min("row_id").alias("set_id"), F.min("doc_id").alias("first_doc"), F.count("*").alias("copies")),
         scratch_path(spark, "set-contents"))
-    classes = stored.drop("doc_id", "content").withColumnRenamed("row_id", "set_id").join(
-        contents.select("set_id", "copies"), "set_id")
-    members = split_into_buckets(spark, classes, small)
-    compared = store_and_reload(spark, compare_buckets(members, classes, threshold, block_sets), scratch_path(spark, "compared"))
+    sets = stored.withColumnRenamed("row_id", "set_id")
+    members = split_into_buckets(spark, sets.select("set_id", "paths").join(contents.select("set_id"), "set_id"), small)
+    compared = store_and_reload(spark, compare_buckets(
+        spark, members, contents.select("set_id", "copies"), sets.select("set_id", "grams"), threshold, block_sets),
+        scratch_path(spark, "compared"))
     edges = compared.where("group != set_id").select(F.col("set_id").alias("passenger_1"), F.col("group").alias("passenger_2"))
     groups = connected_components(edges).withColumnRenamed("node", "set_id")
     links = compared.groupBy("set_id").agg(F.sum("links").alias("links"))

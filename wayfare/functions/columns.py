@@ -55,6 +55,8 @@ def parse_flight_date(col: Column | str, stripped: bool = False) -> Column:
 
 def parse_bound(value: str | _dt.date) -> _dt.date:
     """A range bound given as ``yyyy-MM-dd`` text or a date; invalid text raises."""
+    if isinstance(value, _dt.datetime):
+        return value.date()
     if isinstance(value, _dt.date):
         return value
     try:
@@ -64,8 +66,3 @@ def parse_bound(value: str | _dt.date) -> _dt.date:
     if parsed.strftime("%Y-%m-%d") != value:
         raise ValueError(f"invalid date bound {value!r}; expected yyyy-MM-dd")
     return parsed
-
-
-def as_bigint(df, *names):
-    """Cast the named integer columns to 64-bit."""
-    return df.select(*[F.col(c).cast("bigint").alias(c) if c in names else F.col(c) for c in df.columns])

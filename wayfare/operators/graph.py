@@ -29,11 +29,6 @@ def companion_edges(legs: DataFrame, more_than: int = 3) -> DataFrame:
             .select("passenger_1", "passenger_2", F.col("n_flights_together").alias("weight")))
 
 
-def _nodes(edges: DataFrame) -> DataFrame:
-    return (edges.select(F.col("passenger_1").alias("node"))
-            .unionByName(edges.select(F.col("passenger_2").alias("node"))).distinct())
-
-
 def _keep(df: DataFrame) -> DataFrame:
     """Materialize a round's state in the checkpoint folder, cutting lineage."""
     checkpoint_root(df.sparkSession)
@@ -45,7 +40,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     # neighbourhood (the node included).
     directed = (edges.select(F.col("u").alias("a"), F.col("v").alias("b"))
                 .unionByName(edges.select(F.col("v").alias("a"), F.col("u").alias("b"))))
-    least = directed.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    # Kept before the join: only then can a node of very many edges be split.
+    least = _keep(directed.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")))
     return (directed.join(least, "a").where(F.col("b") > F.col("a"))
             .select(F.col("b").alias("u"), F.col("m").alias("v")).distinct())
 
@@ -53,7 +49,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     # Link every node and its smaller neighbours to the smallest of them.
     oriented = edges.select(F.greatest("u", "v").alias("hi"), F.least("u", "v").alias("lo"))
-    least = oriented.groupBy("hi").agg(F.min("lo").alias("m"))
+    least = _keep(oriented.groupBy("hi").agg(F.min("lo").alias("m")))
     linked = oriented.join(least, "hi")
     return (linked.select(F.col("lo").alias("u"), F.col("m").alias("v"))
             .unionByName(linked.select(F.col("hi").alias("u"), F.col("m").alias("v")))
@@ -119,6 +115,8 @@ def companion_distance(legs: DataFrame, source: int | None = None, more_than: in
             break
         reached = _keep(reached.unionByName(step))
         frontier = step.select(F.col("passenger_id").alias("node"))
+    else:
+        raise RuntimeError(f"passengers are more than {max_rounds} hops away")
     return reached
 
 
@@ -163,4 +161,6 @@ def companion_rank(legs: DataFrame, more_than: int = 3, damping: float = 0.85,
         ranks = updated.select("node", "rank")
         if moved is not None and moved <= tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks did not settle in {max_rounds} rounds")
     return ranks.select(F.col("node").alias("passenger_id"), "rank")

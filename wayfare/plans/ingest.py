@@ -30,8 +30,10 @@ LEGS_TABLE_SCHEMA = T.StructType([
 QUARANTINE_SCHEMA = T.StructType(LEG_ROW_SCHEMA.fields + [T.StructField("reason", T.StringType())])
 
 
-def _replace_files(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _replace_files(df: DataFrame, files: DataFrame, path: str) -> None:
+    # A row without a line number stands for each file of the batch, so that a
+    # file with no rows left for this table still replaces its old ones.
+    (df.unionByName(files, allowMissingColumns=True).repartition("source_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("source_file").parquet(path))
 
 
@@ -39,18 +41,19 @@ def merge_leg_batch(raw_batch: DataFrame, legs_path: str, quarantine_path: str)
     """Upsert one batch of whole flight files (text rows with source_file and
     line_no) into the legs table and the quarantine table."""
     checked = validate_leg_rows(conform_leg_rows(raw_batch))
-    _replace_files(valid_legs(checked), legs_path)
-    _replace_files(quarantined_rows(raw_batch, checked), quarantine_path)
+    files = raw_batch.select("source_file").distinct()
+    _replace_files(valid_legs(checked), files, legs_path)
+    _replace_files(quarantined_rows(raw_batch, checked), files, quarantine_path)
 
 
 def read_legs_table(spark: SparkSession, legs_path: str) -> DataFrame:
     """The merged legs table with its key columns first."""
-    return (spark.read.schema(LEGS_TABLE_SCHEMA).parquet(legs_path)
+    return (spark.read.schema(LEGS_TABLE_SCHEMA).parquet(legs_path).where("line_no is not null")
             .select(*CONFORMED_COLUMNS))
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).where("line_no is not null")
 
 
 def file_batches(leg_rows: DataFrame, n_batches: int) -> list[DataFrame]:

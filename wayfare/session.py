@@ -55,7 +55,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for scratch tables")
         # A single-machine session: its own disk is the shared folder.
         root = tempfile.mkdtemp(prefix="wayfare-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -14,14 +14,24 @@ from pyspark.sql import functions as F
 from wayfare.sources.lines import read_numbered_lines, relative_path
 from wayfare.sources.tables import FLIGHT_FILE_COLUMNS
 
-# Parse up to this many fields per line; the flight files have five.
-_MAX_FIELDS = 16
-_FIELDS_SCHEMA = ", ".join(f"f{i} STRING" for i in range(_MAX_FIELDS))
+# A field after its comma: quoted, with quotes inside doubled, or plain.
+_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def csv_fields(line):
-    parsed = F.from_csv(line, _FIELDS_SCHEMA, {"mode": "PERMISSIVE", "escape": '"'})
-    return F.array(*[parsed[f"f{i}"] for i in range(_MAX_FIELDS)])
+    """The fields of a CSV line, however many; an empty one is null."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
+    return F.transform(raw, lambda f: F.when(
+        f.startswith('"') & f.endswith('"') & (F.length(f) > 1),
+        F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).when(f != "", f))
+
+
+def bound_field(header, fields, name: str):
+    """The field under ``name`` in the header; a header without it is an error,
+    a line too short for it gives null."""
+    pos = F.array_position(header, F.lit(name))
+    missing = F.raise_error(F.lit(f"a flight file has no column {name}")).cast("string")
+    return F.when(pos > 0, F.get(fields, pos.cast("int") - 1)).otherwise(missing)
 
 
 def read_flight_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
@@ -41,9 +51,5 @@ def read_flight_files(spark: SparkSession, folder: str, glob: str = "*.csv") ->
                                                     csv_fields(F.col("value")).alias("_fields"))
     bound = data.join(headers, "file_path", "inner")
 
-    def field(name: str):
-        pos = F.array_position(F.col("_header"), F.lit(name))
-        return F.when(pos > 0, F.element_at(F.col("_fields"), pos.cast("int")))
-
     return bound.select(relative_path(F.col("file_path"), folder).alias("source_file"),
-                        "line_no", *[field(n).alias(n) for n in FLIGHT_FILE_COLUMNS])
+                        "line_no", *[bound_field(F.col("_header"), F.col("_fields"), n).alias(n) for n in FLIGHT_FILE_COLUMNS])

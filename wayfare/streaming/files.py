@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wayfare.functions.columns import normalize_code
 from wayfare.operators.quality import validate_leg_rows
 from wayfare.sources.conform import conform_leg_rows
-from wayfare.sources.flight_files import csv_fields
+from wayfare.sources.flight_files import bound_field, csv_fields
 from wayfare.sources.lines import relative_path
 from wayfare.sources.tables import FLIGHT_FILE_COLUMNS
 
@@ -39,13 +39,9 @@ def flight_file_stream(spark: SparkSession, root: str, pattern: str,
                              & ~((F.col("pos") == F.col("n") - 1) & (F.col("line") == "")))
     fields = csv_fields(F.col("line"))
 
-    def field(name: str):
-        pos = F.array_position(F.col("_header"), F.lit(name))
-        return F.when(pos > 0, F.element_at(fields, pos.cast("int")))
-
     return data.select(relative_path(F.col("file_path"), root).alias("source_file"),
                        (F.col("pos") + 1).cast("bigint").alias("line_no"),
-                       *[field(n).alias(n) for n in FLIGHT_FILE_COLUMNS])
+                       *[bound_field(F.col("_header"), fields, n).alias(n) for n in FLIGHT_FILE_COLUMNS])
 
 
 def checked_rows(raw: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfare.llm.files import remove_folder
 from wayfare.llm.words import word_slices
 from wayfare.plans.storage import store_and_reload
 from wayfare.session import scratch_path
@@ -295,7 +296,9 @@ def _find_items(spark: SparkSession, docs: DataFrame, items: Items, n_docs: int,
                      pa.array(matched, pa.float64()), pa.array(answer), pa.array(first, pa.int32())],
                     ["doc_id", "item_id", "matched", "has_answer", "first_word"])
 
-    return store_and_reload(spark, found.mapInArrow(match, MATCH_SCHEMA), scratch_path(spark, "benchmark-matches"))
+    matches = store_and_reload(spark, found.mapInArrow(match, MATCH_SCHEMA), scratch_path(spark, "benchmark-matches"))
+    remove_folder(path)
+    return matches
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

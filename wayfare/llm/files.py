@@ -23,6 +23,13 @@ def new_file(folder: str, suffix: str) -> tuple[NativeFile, str]:
     return system.open_output_stream(f"{path}/{name}", compression=None), name
 
 
+def remove_folder(folder: str) -> None:
+    """Delete an intermediate table; only for folders that the caller made in
+    this run and that no later step reads."""
+    system, path = FileSystem.from_uri(folder)
+    system.delete_dir(path)
+
+
 def open_file(folder: str, name: str) -> NativeFile:
     """Open a file of ``folder`` for reading at any position."""
     system, path = FileSystem.from_uri(folder)

@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfare.llm.files import remove_folder
 from wayfare.llm.words import mix, sequence_hashes, word_slices
 from wayfare.operators.graph import connected_components
 from wayfare.plans.storage import store_and_reload
@@ -60,7 +61,7 @@ def ngram_sets(hashes: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarr
     return values, np.searchsorted(rows, np.arange(len(lengths) + 1))
 
 
-def store_sets(spark: SparkSession, docs: DataFrame, n: int, runs: int) -> DataFrame:
+def store_sets(spark: SparkSession, docs: DataFrame, n: int, runs: int, path: str) -> DataFrame:
     """Rows (row_id, doc_id, content, size, grams, paths): ``content`` tells
     sets apart, ``grams`` are 32-bit forms of the n-grams, ``paths`` the picks
     of each run, level by level."""
@@ -98,7 +99,6 @@ def store_sets(spark: SparkSession, docs: DataFrame, n: int, runs: int) -> DataF
                     pa.ListArray.from_arrays(pa.array(ends), flat)],
                     ["row_id", "doc_id", "content", "size", "grams", "paths"])
 
-    path = scratch_path(spark, "ngram-sets")
     (docs.select(F.monotonically_increasing_id().alias("row_id"), F.col("doc_id").cast("long").alias("doc_id"), "text")
      .mapInArrow(make, "row_id long, doc_id long, content binary, size int, grams binary, paths array<long>")
      .write.option("compression", "zstd").parquet(path))
@@ -221,7 +221,8 @@ def similar_groups(spark: SparkSession, docs: DataFrame, n: int = 5, threshold:
     """Rows (row_id, doc_id, class_id, n_links, n_copies) for every row of
     ``docs``: the smallest id of its group, how many other documents are
     similar to it, and how many of those have the same n-grams."""
-    stored = store_sets(spark, docs, n, runs_needed(threshold, recall))
+    path = scratch_path(spark, "ngram-sets")
+    stored = store_sets(spark, docs, n, runs_needed(threshold, recall), path)
     contents = store_and_reload(
         spark, stored.where("content is not null").groupBy("content").agg(
             F.min("row_id").alias("set_id"), F.min("doc_id").alias("first_doc"), F.count("*").alias("copies")),
@@ -239,10 +240,13 @@ def similar_groups(spark: SparkSession, docs: DataFrame, n: int = 5, threshold:
     named = store_and_reload(spark, named, scratch_path(spark, "named-sets"))
     first = store_and_reload(spark, named.groupBy("component").agg(F.min("first_doc").alias("class_id")), scratch_path(spark, "group-names"))
     described = store_and_reload(spark, named.join(first, "component"), scratch_path(spark, "described-sets"))
-    return stored.select("row_id", "doc_id", "content").join(described, "content", "left").select(
+    result = stored.select("row_id", "doc_id", "content").join(described, "content", "left").select(
         "row_id", "doc_id", F.when(F.col("content").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0)).alias("n_links"),
         F.coalesce(F.col("copies") - 1, F.lit(0)).alias("n_copies"), F.coalesce("component", "row_id").alias("group_row"))
+    result = store_and_reload(spark, result, scratch_path(spark, "similar-groups"))
+    remove_folder(path)  # the sets are as large as the texts
+    return result
 
 
 def grouped_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

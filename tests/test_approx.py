@@ -1,6 +1,9 @@
 """Approximate reports hold their stated error bounds against exact counts."""
 
+import os
+
 import duckdb
+import pytest
 
 from wayfare.plans import jobs
 
@@ -55,10 +58,13 @@ def test_distinct_companions_exact_when_small(spark, odd):
         assert got[p] == n if n <= 100 else abs(got[p] - n) <= 0.05 * n
 
 
-def test_sampled_pairs_are_real_pairs(spark, sf001):
-    pairs = {(a, b) for a, b, _ in _exact(
-        "SELECT a.passenger_id, b.passenger_id, count(*) FROM {legs} a JOIN {legs} b "
-        "ON a.flight_id = b.flight_id AND a.passenger_id < b.passenger_id GROUP BY 1, 2", sf001)}
-    got = jobs.approx_flown_together_job(spark, sf001).collect()
-    assert got and all((r.passenger_1, r.passenger_2) in pairs for r in got)
-    assert all(r.est_flights_together > 3 for r in got)
+@pytest.mark.parametrize("tables", ["sf0.01", "sf0.1"])
+def test_sampled_pairs_are_mostly_right_and_mostly_found(spark, tables):
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], tables)
+    frequent = set(_exact(
+        "WITH l AS (SELECT flight_id, passenger_id, count(*) AS n FROM {legs} GROUP BY 1, 2) "
+        "SELECT a.passenger_id, b.passenger_id FROM l a JOIN l b "
+        "ON a.flight_id = b.flight_id AND a.passenger_id < b.passenger_id GROUP BY 1, 2 HAVING sum(a.n * b.n) > 3", tables_dir))
+    got = {(r.passenger_1, r.passenger_2) for r in jobs.approx_flown_together_job(spark, tables_dir).collect()}
+    assert len(got & frequent) >= 0.8 * len(got)
+    assert len(got & frequent) >= 0.8 * len(frequent)

@@ -2,21 +2,20 @@
 
 A passenger's legs are ordered by date, flight id, destination and origin
 (nulls first); rows that tie on all of them are interchangeable. None of
-these reports uses a window over all legs of a passenger: first-arrival
-measures are a minimum and a count (two aggregations and a join), and
-running measures use the level-by-level prefix count of
-``wayfare.operators.ordered``.
+these reports uses a window over all legs of a passenger: legs are ordered
+within one passenger's day, and what a day carries into the next is worked
+out over one row per passenger and day.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wayfare.functions.columns import is_home, normalize_code
-from wayfare.operators.ordered import count_before, file_order, leg_order, order_key
+from wayfare.operators.ordered import count_before, file_order, leg_order
 
 
 def crossing_legs(legs: DataFrame) -> DataFrame:
@@ -27,14 +26,18 @@ def crossing_legs(legs: DataFrame) -> DataFrame:
                       & (F.col("origin") != F.col("destination")))
 
 
-def _legs_before_first(rows: DataFrame, key, home_flag) -> DataFrame:
-    keyed = rows.select("passenger_id", key.alias("_key"), home_flag.alias("_home"))
-    first_home = (keyed.groupBy("passenger_id")
-                  .agg(F.min(F.when(F.col("_home"), F.col("_key"))).alias("_first_home")))
-    before = F.col("_first_home").isNull() | (F.col("_key") < F.col("_first_home"))
-    return (keyed.join(first_home, "passenger_id", "inner")
-            .groupBy("passenger_id")
-            .agg(F.count_if(before).cast("bigint").alias("longest_run"))
+def _legs_before_first(rows: DataFrame, levels: Sequence[Sequence[str]], home: str) -> DataFrame:
+    outer, inner = levels[0], [c for level in levels[1:] for c in level]
+    so_far = (Window.partitionBy("passenger_id", *outer).orderBy(*inner)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    parts = (rows.select("passenger_id", *outer, F.max(is_home("destination", home)).over(so_far).alias("_arrived"))
+             .groupBy("passenger_id", *outer)
+             .agg(F.count_if(~F.col("_arrived")).alias("_before"), F.max("_arrived").alias("_arrived")))
+    earlier = (Window.partitionBy("passenger_id").orderBy(*outer)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    return (parts.withColumn("_done", F.coalesce(F.max("_arrived").over(earlier), F.lit(False)))
+            .where(~F.col("_done")).groupBy("passenger_id")
+            .agg(F.sum("_before").cast("bigint").alias("longest_run"))
             .orderBy(F.desc("longest_run"), "passenger_id"))
 
 
@@ -45,13 +48,10 @@ def legs_before_home(legs: DataFrame, home: str = "uk",
     it never comes home. Revisited countries count again, a first leg home
     gives 0, and a passenger with no crossing leg has no row.
 
-    The first home arrival is a per-passenger minimum of the order key; the
-    legs before it are then counted, so no task ever holds one passenger's
-    whole itinerary.
+    Legs are counted within each passenger's day first; only one row per
+    passenger and day then meets in the passenger's own window.
     """
-    levels = order or leg_order()
-    kept = crossing_legs(legs)
-    return _legs_before_first(kept, order_key(levels), is_home("destination", home))
+    return _legs_before_first(crossing_legs(legs), order or leg_order(), home)
 
 
 def _longest_stretch(rows: DataFrame, levels: Sequence[Sequence[str]], origin: str,
@@ -75,14 +75,10 @@ def _longest_stretch(rows: DataFrame, levels: Sequence[Sequence[str]], origin: s
                    F.struct((F.col("_before") + F.col("_oh")).alias("_stretch"),
                             F.col(destination).alias("_code"), F.col("_dh").alias("_home")))
     codes = (staged.select("passenger_id", F.explode(both).alias("_e"))
-             .select("passenger_id", "_e._stretch", "_e._code", "_e._home")
-             .where(F.col("_code").isNotNull() & (F.col("_home") == 0)))
+             .select("passenger_id", "_e._stretch", F.when(F.col("_e._home") == 0, F.lower("_e._code")).alias("_code")))
     per_stretch = (codes.groupBy("passenger_id", "_stretch")
-                   .agg(F.count_distinct(F.lower("_code")).alias("_n")))
-    best = per_stretch.groupBy("passenger_id").agg(F.max("_n").alias("_best"))
-    passengers = rows.select("passenger_id").distinct()
-    return (passengers.join(best, "passenger_id", "left")
-            .select("passenger_id", F.coalesce("_best", F.lit(0)).cast("bigint").alias("longest_run"))
+                   .agg(F.count_distinct("_code").alias("_n")))
+    return (per_stretch.groupBy("passenger_id").agg(F.max("_n").cast("bigint").alias("longest_run"))
             .orderBy(F.desc("longest_run"), "passenger_id"))
 
 
@@ -129,60 +125,80 @@ def normalized_legs(legs: DataFrame) -> DataFrame:
                     normalize_code("destination").alias("destination"), "flight_date"))
 
 
+def _by_day(rows: DataFrame) -> DataFrame:
+    """``rows`` with their day as a number that is never null; a missing date
+    is the first day. Windows and joins on it share one partitioning."""
+    return rows.withColumn("_day", F.coalesce(F.unix_date("flight_date"), F.lit(-2**31)))
+
+
+def _in_day() -> WindowSpec:
+    return Window.partitionBy("passenger_id", "_day").orderBy("flight_id", "destination", "origin")
+
+
+def _over_days() -> WindowSpec:
+    return Window.partitionBy("passenger_id").orderBy("_day")
+
+
 def trips_from_home(legs: DataFrame, home: str = "uk") -> DataFrame:
     """Split each passenger's travel into trips that leave home and return.
 
     A trip starts at a leg from home to another country and ends at the next
     leg into home, inclusive; legs outside trips are ignored and a trip still
-    open at the end has a null return date. The legs are cut into segments
-    that each end with a leg into home (the segment number of a leg is the
-    number of home arrivals before it); a segment holds a trip when it has a
-    departure from home, and the trip runs from its first departure to the
-    segment's end.
+    open at the end has a null return date.
+
+    Whether a trip is open before a leg is what the last departure from or
+    arrival at home before it left behind. Each day is summed up as if no
+    trip were open when it begins; a window over one row per passenger and
+    day then says which days begin on a trip and how many trips began before.
     """
     home = home.lower()
-    rows = normalized_legs(legs)
-    rows = rows.select("*",
-                       (F.col("destination") == home).cast("int").alias("_closes"),
-                       ((F.col("origin") == home) & (F.col("destination") != home)).alias("_opens"))
-    levels = leg_order()
-    seg = count_before(rows, ["passenger_id"], levels, "_closes", "_segment")
-    seg = seg.withColumn("_key", order_key(levels))
-    starts = (seg.groupBy("passenger_id", "_segment")
-              .agg(F.min(F.when(F.col("_opens"), F.col("_key"))).alias("_start"))
-              .where(F.col("_start").isNotNull()))
-    in_trip = seg.join(starts, ["passenger_id", "_segment"], "inner").where(F.col("_key") >= F.col("_start"))
-    trips = (in_trip.groupBy("passenger_id", "_segment")
-             .agg(F.first(F.col("_start.flight_date")).alias("depart_date"),
-                  F.max(F.when(F.col("_closes") == 1, F.col("flight_date"))).alias("_ret"),
-                  F.max("_closes").alias("_closed"),
-                  F.count(F.lit(1)).cast("bigint").alias("n_legs"),
-                  F.count_distinct(F.when(F.col("destination") != home, F.col("destination")))
-                  .cast("bigint").alias("n_countries"),
-                  F.first("_start").alias("_start")))
-    trips = trips.withColumn("_one", F.lit(1))
-    trips = trips.select("*", F.col("_start.flight_date").alias("_start_date"))
-    numbered = count_before(trips, ["passenger_id"], [["_start_date"], ["_start"]],
-                            "_one", "_prior")
-    return numbered.select(
-        "passenger_id", (F.col("_prior") + 1).cast("bigint").alias("trip_no"), "depart_date",
-        F.when(F.col("_closed") == 1, F.col("_ret")).alias("return_date"),
-        "n_legs", "n_countries")
+    earlier, so_far = (_in_day().rowsBetween(Window.unboundedPreceding, last) for last in (-1, Window.currentRow))
+    earlier_days = _over_days().rowsBetween(Window.unboundedPreceding, -1)
+    rows = _by_day(normalized_legs(legs)).withColumn("_open_after", F.when(F.col("destination") == home, False)
+                                                     .when(F.col("origin") == home, True))
+    departs = F.coalesce("_open_after", F.lit(False))
+    open_today = F.last("_open_after", ignorenulls=True).over(earlier)
+    place = F.when(F.col("_open_after").isNotNull(), F.struct("flight_id", "destination", "origin"))
+    days = (rows.withColumn("_open_today", open_today).groupBy("passenger_id", "_day")
+            .agg(F.count_if(departs & ~F.coalesce("_open_today", F.lit(False))).alias("_starts"),
+                 F.max(departs & F.col("_open_today").isNull()).alias("_departs_first"),
+                 F.max_by("_open_after", place).alias("_open_at_end")))
+    days = days.withColumn("_open_before", F.coalesce(
+        F.last("_open_at_end", ignorenulls=True).over(earlier_days), F.lit(False)))
+    went_on = (F.col("_open_before") & F.col("_departs_first")).cast("int")
+    days = days.withColumn("_starts", F.col("_starts") - went_on).select(
+        "passenger_id", "_day", "_open_before", F.coalesce(F.sum("_starts").over(earlier_days), F.lit(0)).alias("_trips_before"))
+    seen = rows.join(days, ["passenger_id", "_day"]).withColumn("_on_trip", F.coalesce(open_today, "_open_before"))
+    seen = seen.withColumn("_starts", departs & ~F.col("_on_trip"))
+    trip_no = F.col("_trips_before") + F.sum(F.col("_starts").cast("int")).over(so_far)
+    return (seen.withColumn("trip_no", trip_no).where(F.col("_on_trip") | F.col("_starts"))
+            .groupBy("passenger_id", "trip_no")
+            .agg(F.max(F.when(F.col("_starts"), F.col("flight_date"))).alias("depart_date"),
+                 F.max(F.when(~F.col("_open_after"), F.col("flight_date"))).alias("return_date"),
+                 F.count(F.lit(1)).alias("n_legs"),
+                 F.count_distinct(F.when(F.col("destination") != home, F.col("destination"))).alias("n_countries")))
 
 
 def itinerary_breaks(legs: DataFrame) -> DataFrame:
     """Legs that do not start where the passenger's previous leg ended.
 
     Codes are normalized and repeated rows kept once; legs are numbered per
-    passenger in itinerary order (leg_no from 1) and each leg is matched to
-    the leg numbered one lower by an equi-join on (passenger, leg number).
+    passenger in itinerary order (leg_no from 1). The previous leg is the one
+    before in the day; a day's first leg follows the last leg of the latest
+    day before, which one row per passenger and day carries over.
     """
-    rows = normalized_legs(legs).distinct().withColumn("_one", F.lit(1))
-    numbered = count_before(rows, ["passenger_id"], leg_order(), "_one", "_prior")
-    numbered = numbered.select("*", (F.col("_prior") + 1).cast("bigint").alias("leg_no"))
-    prev = numbered.select("passenger_id", (F.col("leg_no") + 1).alias("leg_no"),
-                           F.col("destination").alias("previous_destination"))
-    return (numbered.join(prev, ["passenger_id", "leg_no"], "inner")
+    whole = F.struct("flight_id", "destination", "origin")
+    in_day, over_days = _in_day(), _over_days()
+    earlier_days = over_days.rowsBetween(Window.unboundedPreceding, -1)
+    rows = _by_day(normalized_legs(legs))
+    rows = rows.withColumn("_repeats", F.lag(whole).over(in_day).eqNullSafe(whole)).where(~F.col("_repeats"))
+    days = (rows.groupBy("passenger_id", "_day")
+            .agg(F.count(F.lit(1)).alias("_legs"), F.max_by("destination", whole).alias("_last"))
+            .select("passenger_id", "_day", F.coalesce(F.sum("_legs").over(earlier_days), F.lit(0)).alias("_legs_before"),
+                    F.lag("_last").over(over_days).alias("_last_before")))
+    return (rows.join(days, ["passenger_id", "_day"])
+            .withColumn("leg_no", F.col("_legs_before") + F.row_number().over(in_day))
+            .withColumn("previous_destination", F.coalesce(F.lag("destination").over(in_day), "_last_before"))
             .where(F.col("origin") != F.col("previous_destination"))
             .select("passenger_id", "leg_no", "flight_id", "flight_date", "origin",
                     "previous_destination"))
@@ -200,7 +216,7 @@ def legs_before_home_file_order(conformed: DataFrame, home: str = "uk") -> DataF
     rows = file_ordered_rows(conformed)
     kept = rows.where(F.col("origin").isNotNull() & F.col("destination").isNotNull()
                       & (F.col("origin") != F.col("destination")))
-    return _legs_before_first(kept, order_key(file_order()), is_home("destination", home))
+    return _legs_before_first(kept, file_order(), home)
 
 
 def longest_run_abroad_file_order(conformed: DataFrame, home: str = "uk") -> DataFrame:

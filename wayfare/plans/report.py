@@ -15,10 +15,11 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wayfare.operators import activity, companions, itinerary
-from wayfare.sources.csv_files import write_csv_report
+from wayfare.sources.conform import conform_leg_rows
+from wayfare.sources.csv_files import count_report_rows, read_passengers_csv, write_csv_report
+from wayfare.sources.flight_files import read_flight_files
 
 # Headers of the written reports.
 MONTH_HEADER = ["Month", "Number Of Flights"]
@@ -52,15 +53,11 @@ class ReportParams:
     end: str | _dt.date = "2017-03-31"
 
 
-def _written_rows(spark: SparkSession, folder: str) -> int:
-    return spark.read.option("header", "true").csv(folder).count()
-
-
 def _write_all(spark: SparkSession, reports: list[tuple[str, DataFrame, str, list[str]]]) -> DataFrame:
     counts = []
     for name, df, folder, header in reports:
         write_csv_report(df, folder, header)
-        counts.append((name, _written_rows(spark, folder)))
+        counts.append((name, count_report_rows(spark, folder)))
     return spark.createDataFrame(counts, "report string, n_rows bigint")
 
 
@@ -125,6 +122,14 @@ def file_order_runs(legs: DataFrame, home: str) -> DataFrame:
 file_order_runs.report_name = "legs_before_home_file_order"
 
 
+def run_report_from_files(spark: SparkSession, flights: str, passengers: str, out_dir: str,
+                          params: ReportParams = ReportParams()) -> DataFrame:
+    """The whole job on files: the flight CSV files under ``flights`` and the
+    passenger CSV at ``passengers`` in, five CSV folders under ``out_dir``
+    out. Itineraries follow the order in which the files list the legs."""
+    legs = conform_leg_rows(read_flight_files(spark, flights))
+    return run_report(spark, legs, read_passengers_csv(spark, passengers), out_dir, params, file_order_runs)
+
 
 # Reference SQL (DuckDB dialect): what the jobs return, stated over the
 # reports' own SQL.

@@ -3,6 +3,7 @@ import random
 import pytest
 
 from tests.llm.rows import documents, sentence
+from wayfare.llm import similar_documents
 from wayfare.llm.similar_documents import runs_needed, similar_groups
 
 
@@ -26,8 +27,9 @@ def edited(text, edits, seed):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("small, block", [(256, 1024), (4, 7)])
-def test_matches_brute_force(spark, small, block):
+@pytest.mark.parametrize("small, block, most_sent", [(256, 1024, 2_000_000), (4, 7, 2_000_000), (4, 7, 0)])
+def test_matches_brute_force(spark, monkeypatch, small, block, most_sent):
+    monkeypatch.setattr(similar_documents, "MOST_SENT", most_sent)  # with 0, every join shuffles
     line = sentence(999, 30)  # shared by many otherwise different texts
     texts = [sentence(i, 120) for i in range(20)]
     texts += [edited(texts[i % 4], 1 + i % 3, i) for i in range(60)] + texts[:5] * 3

@@ -36,6 +36,7 @@ from wayfare.plans.storage import store_and_reload
 from wayfare.session import scratch_path
 
 LEVELS = 3
+MOST_SENT = 2_000_000
 
 
 def runs_needed(threshold: float, recall: float) -> int:
@@ -105,6 +106,13 @@ def store_sets(spark: SparkSession, docs: DataFrame, n: int, runs: int, path: st
     return spark.read.parquet(path)
 
 
+def sent_if_small(table: DataFrame, numbers: int) -> DataFrame:
+    """``table``, to be sent to every task if it holds at most ``MOST_SENT``
+    numbers (about 100 MB there), so that what it is joined to stays in place;
+    a larger table is joined by shuffling both."""
+    return F.broadcast(table) if numbers <= MOST_SENT else table
+
+
 def split_into_buckets(spark: SparkSession, classes: DataFrame, small: int) -> DataFrame:
     """Rows (bucket, set_id, members): sets that share picks, at the first
     level where they are at most ``small``, or at the last level. Buckets of
@@ -121,9 +129,10 @@ def split_into_buckets(spark: SparkSession, classes: DataFrame, small: int) -> D
         done = sizes if level == LEVELS - 1 else sizes.where(F.col("members") <= small)
         first = store_and_reload(spark, done.groupBy("mark", "members").agg(F.min("bucket").alias("bucket")).drop("mark"),
                                  scratch_path(spark, "buckets"))
-        found.append(rest.join(first, "bucket").select("bucket", "set_id", "members"))
+        found.append(rest.join(sent_if_small(first, 2 * first.count()), "bucket").select("bucket", "set_id", "members"))
         if level < LEVELS - 1:
-            rest = rest.join(sizes.where(F.col("members") > small).select("bucket"), "bucket", "left_semi")
+            large = sizes.where(F.col("members") > small).select("bucket")
+            rest = rest.join(sent_if_small(large, large.count()), "bucket", "left_semi")
             rest = store_and_reload(spark, rest.select("set_id", "path"), scratch_path(spark, "large-buckets"))
     return store_and_reload(spark, found[0].union(found[1]).union(found[2]), scratch_path(spark, "bucket-members"))
 
@@ -176,20 +185,13 @@ def compare_bucket(rows: pd.DataFrame, bucket: int, i: int, j: int, threshold: f
 
 
 def compare_buckets(spark: SparkSession, members: DataFrame, copies: DataFrame, grams: DataFrame, threshold: float,
-                    block_sets: int, most_sent: int = 4_000_000) -> DataFrame:
+                    block_sets: int) -> DataFrame:
     """Rows (set_id, links, group) from every bucket, given rows (set_id,
-    copies) and (set_id, grams).
-
-    Most sets are in no bucket. Where the ids of the others are at most
-    ``most_sent`` (32 MB), they go to every task, so that only those sets are
-    moved; where they are more, all sets are.
-    """
+    copies) and (set_id, grams)."""
     # Each set carries its buckets, so that a pair is counted in the first only.
     own = members.groupBy("set_id").agg(F.array_sort(F.collect_list(F.struct("bucket", "members"))).alias("own"))
     own = store_and_reload(spark, own.join(copies, "set_id"), scratch_path(spark, "bucketed-sets"))
-    if own.count() <= most_sent:
-        grams = grams.join(F.broadcast(own.select("set_id")), "set_id", "left_semi")
-    sets = grams.join(own, "set_id")
+    sets = grams.join(sent_if_small(own, 2 * (own.count() + members.count())), "set_id")
     placed = sets.select("set_id", "copies", "grams", F.col("own.bucket").alias("buckets"), F.explode("own").alias("at"))
     blocks = F.ceil(F.col("at.members") / block_sets)
     placed = placed.withColumn("block", F.pmod(F.xxhash64("set_id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
@@ -228,7 +230,8 @@ def similar_groups(spark: SparkSession, docs: DataFrame, n: int = 5, threshold:
             F.min("row_id").alias("set_id"), F.min("doc_id").alias("first_doc"), F.count("*").alias("copies")),
         scratch_path(spark, "set-contents"))
     sets = stored.withColumnRenamed("row_id", "set_id")
-    members = split_into_buckets(spark, sets.select("set_id", "paths").join(contents.select("set_id"), "set_id"), small)
+    different = sent_if_small(contents.select("set_id"), contents.count())
+    members = split_into_buckets(spark, sets.select("set_id", "paths").join(different, "set_id"), small)
     compared = store_and_reload(spark, compare_buckets(
         spark, members, contents.select("set_id", "copies"), sets.select("set_id", "grams"), threshold, block_sets),
         scratch_path(spark, "compared"))

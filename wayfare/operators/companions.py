@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.operators.activity import date_range_filter
-from wayfare.functions.columns import parse_bound
+from wayfare.functions.columns import normalize_code, parse_bound
 
 PAIR_COLUMNS = ["passenger_1", "passenger_2", "n_flights_together"]
 
@@ -170,6 +170,29 @@ def both_directions(pairs: DataFrame) -> DataFrame:
             .select("_e.passenger_id", "_e.companion_id", "n_flights_together"))
 
 
+def route_pairs_per_month(legs: DataFrame) -> DataFrame:
+    """Pairs travelling together per route and calendar month, and how many of
+    them have by then shared that route on two or more days.
+
+    Route and date are those of the higher id's leg. A pair has shared a route
+    before if its last day there in the month is not its first day ever, so
+    each pair needs one row per route and month.
+    """
+    low = _seated(legs).select("flight_id", "passenger_id").distinct()
+    high = (_seated(legs).select("flight_id", "passenger_id", normalize_code("origin").alias("origin"),
+                                 normalize_code("destination").alias("destination"), "flight_date")
+            .dropna().distinct())
+    month = [F.year("flight_date").cast("bigint").alias("year"), F.month("flight_date").cast("bigint").alias("month")]
+    pair = ["origin", "destination", "passenger_1", "passenger_2"]
+    shared = pair_join(low, high).select(
+        "b.origin", "b.destination", F.col("a.passenger_id").alias("passenger_1"),
+        F.col("b.passenger_id").alias("passenger_2"), "b.flight_date")
+    months = shared.groupBy(*pair, *month).agg(F.min("flight_date").alias("first"), F.max("flight_date").alias("last"))
+    first_ever = F.min("first").over(Window.partitionBy(*pair))
+    return (months.withColumn("repeats", F.col("last") > first_ever).groupBy("origin", "destination", "year", "month")
+            .agg(F.count("*").alias("n_pairs"), F.count_if("repeats").alias("n_repeat_pairs")))
+
+
 def companion_counts(legs: DataFrame, more_than: int = 3) -> DataFrame:
     """Per passenger, the number of companions it flew with more than
     ``more_than`` times and the most flights shared with one of them."""
@@ -290,3 +313,21 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY passenger_id
 SELECT passenger_id, rank::BIGINT AS rank, companion_id, n::BIGINT AS n_flights_together
 FROM ranked WHERE rank <= 5
 """
+
+ROUTE_PAIRS_PER_MONTH_SQL = r"""
+WITH shared AS (
+  SELECT DISTINCT a.passenger_id AS passenger_1, b.passenger_id AS passenger_2, b.flight_date,
+         lower(regexp_replace(b.origin, '^\s+|\s+$', '', 'g')) AS origin,
+         lower(regexp_replace(b.destination, '^\s+|\s+$', '', 'g')) AS destination
+  FROM flight_legs a JOIN flight_legs b ON a.flight_id = b.flight_id AND a.passenger_id < b.passenger_id
+  WHERE b.origin IS NOT NULL AND b.destination IS NOT NULL AND b.flight_date IS NOT NULL),
+months AS (
+  SELECT DISTINCT origin, destination, passenger_1, passenger_2, date_trunc('month', flight_date) AS start FROM shared),
+days AS (
+  SELECT m.*, count(*) AS n
+  FROM months m JOIN shared s USING (origin, destination, passenger_1, passenger_2)
+  WHERE s.flight_date < m.start + INTERVAL 1 MONTH GROUP BY ALL)
+SELECT origin, destination, year(start)::BIGINT AS year, month(start)::BIGINT AS month,
+       count(*)::BIGINT AS n_pairs, count(*) FILTER (n > 1)::BIGINT AS n_repeat_pairs
+FROM days GROUP BY ALL
+"""

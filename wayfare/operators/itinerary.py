@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wayfare.functions.columns import is_home, normalize_code
@@ -54,17 +54,18 @@ def legs_before_home(legs: DataFrame, home: str = "uk",
     return _legs_before_first(crossing_legs(legs), order or leg_order(), home)
 
 
-def _longest_stretch(rows: DataFrame, levels: Sequence[Sequence[str]], origin: str,
-                     destination: str, home: str) -> DataFrame:
-    """Most distinct non-home codes in one stretch, per passenger.
+def _stretches(rows: DataFrame, levels: Sequence[Sequence[str]], home: Column,
+               origin: str = "origin", destination: str = "destination") -> DataFrame:
+    """Rows (passenger_id, _stretch, _n): distinct non-home codes per stretch;
+    0 where nothing lies between two home codes.
 
     Each row contributes its origin, then its destination. A row's flag is
     the number of home codes among the two, so the prefix count of flags
     before a row is the stretch of its origin; its destination's stretch adds
     one when the origin itself is home.
     """
-    origin_home = F.coalesce(is_home(origin, home), F.lit(False)).cast("int")
-    dest_home = F.coalesce(is_home(destination, home), F.lit(False)).cast("int")
+    origin_home = F.coalesce(F.lower(origin) == home, F.lit(False)).cast("int")
+    dest_home = F.coalesce(F.lower(destination) == home, F.lit(False)).cast("int")
     cols = list(dict.fromkeys(["passenger_id", origin, destination]
                               + [c for lvl in levels for c in lvl]))
     flagged = rows.select(*cols, origin_home.alias("_oh"), dest_home.alias("_dh"),
@@ -76,10 +77,15 @@ def _longest_stretch(rows: DataFrame, levels: Sequence[Sequence[str]], origin: s
                             F.col(destination).alias("_code"), F.col("_dh").alias("_home")))
     codes = (staged.select("passenger_id", F.explode(both).alias("_e"))
              .select("passenger_id", "_e._stretch", F.when(F.col("_e._home") == 0, F.lower("_e._code")).alias("_code")))
-    per_stretch = (codes.groupBy("passenger_id", "_stretch")
-                   .agg(F.count_distinct("_code").alias("_n")))
-    return (per_stretch.groupBy("passenger_id").agg(F.max("_n").cast("bigint").alias("longest_run"))
-            .orderBy(F.desc("longest_run"), "passenger_id"))
+    return codes.groupBy("passenger_id", "_stretch").agg(F.count_distinct("_code").alias("_n"))
+
+
+def _longest(stretches: DataFrame) -> DataFrame:
+    return stretches.groupBy("passenger_id").agg(F.max("_n").cast("bigint").alias("longest_run"))
+
+
+def _longest_stretch(rows: DataFrame, levels: Sequence[Sequence[str]], home: str) -> DataFrame:
+    return _longest(_stretches(rows, levels, F.lit(home.lower()))).orderBy(F.desc("longest_run"), "passenger_id")
 
 
 def longest_run_abroad(legs: DataFrame, home: str = "uk") -> DataFrame:
@@ -95,7 +101,30 @@ def longest_run_abroad(legs: DataFrame, home: str = "uk") -> DataFrame:
     ordinary grouped aggregation.
     """
     rows = legs.where(F.col("passenger_id").isNotNull())
-    return _longest_stretch(rows, leg_order(), "origin", "destination", home)
+    return _longest_stretch(rows, leg_order(), home)
+
+
+def stretch_lengths_histogram(legs: DataFrame, home: str = "uk") -> DataFrame:
+    """How many stretches away from home have each number of distinct
+    countries, with the stretches of ``longest_run_abroad``."""
+    rows = legs.where(F.col("passenger_id").isNotNull())
+    return (_stretches(rows, leg_order(), F.lit(home.lower())).where("_n > 0")
+            .groupBy(F.col("_n").alias("n_countries")).agg(F.count("*").alias("n_stretches")).orderBy("n_countries"))
+
+
+def longest_run_from_own_home(legs: DataFrame, homes: DataFrame) -> DataFrame:
+    """``longest_run_abroad`` with each passenger's own home, given rows
+    (passenger_id, home_country), and codes compared in their normal form.
+    Passengers without a home have no row.
+
+    The home reaches the legs by passenger and day, so that the legs of one
+    passenger never have to meet in one task.
+    """
+    rows = _by_day(legs.where(F.col("passenger_id").isNotNull()))
+    days = rows.select("passenger_id", "_day").distinct().join(homes.where(F.col("home_country").isNotNull()), "passenger_id")
+    coded = rows.join(days, ["passenger_id", "_day"]).withColumns(
+        {"_from": normalize_code("origin"), "_to": normalize_code("destination")})
+    return _longest(_stretches(coded, leg_order(), F.col("home_country"), "_from", "_to"))
 
 
 def passenger_itineraries(legs: DataFrame) -> DataFrame:
@@ -222,7 +251,7 @@ def legs_before_home_file_order(conformed: DataFrame, home: str = "uk") -> DataF
 def longest_run_abroad_file_order(conformed: DataFrame, home: str = "uk") -> DataFrame:
     """``longest_run_abroad`` over flight-file rows in file order."""
     rows = file_ordered_rows(conformed)
-    return _longest_stretch(rows, file_order(), "origin", "destination", home)
+    return _longest_stretch(rows, file_order(), home)
 
 
 # Reference SQL (DuckDB dialect, tables as views by name) stating what each
@@ -271,6 +300,22 @@ LONGEST_RUN_ABROAD_SQL = (
     + _STRETCH_SQL.format(k1="flight_date", k2="flight_id", k3="destination", k4="origin",
                           origin="origin", destination="destination", order=_LEG_ORDER))
 
+STRETCH_LENGTHS_HISTOGRAM_SQL = f"""
+WITH numbered AS (
+  SELECT passenger_id, origin, destination,
+         row_number() OVER (PARTITION BY passenger_id ORDER BY {_LEG_ORDER}) AS leg_no
+  FROM flight_legs WHERE passenger_id IS NOT NULL),
+codes AS (
+  SELECT passenger_id, 2 * leg_no AS place, lower(origin) AS code FROM numbered
+  UNION ALL SELECT passenger_id, 2 * leg_no + 1, lower(destination) FROM numbered),
+staged AS (
+  SELECT passenger_id, code, sum((code = 'uk')::INT) OVER (PARTITION BY passenger_id ORDER BY place) AS stretch
+  FROM codes WHERE code IS NOT NULL),
+stretches AS (
+  SELECT count(DISTINCT code)::BIGINT AS n_countries FROM staged WHERE code <> 'uk' GROUP BY passenger_id, stretch)
+SELECT n_countries, count(*)::BIGINT AS n_stretches FROM stretches GROUP BY 1 ORDER BY 1
+"""
+
 PASSENGER_ITINERARIES_SQL = f"""
 SELECT passenger_id, list(destination ORDER BY {_LEG_ORDER}) AS destinations,
        count(*)::BIGINT AS n_legs

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.operators import activity, approx, companions, graph, itinerary, quality
+from wayfare.operators import activity, approx, companions, graph, itinerary, profiles, quality
 from wayfare.plans import report
 from wayfare.plans.storage import store_and_reload
 from wayfare.sources.csv_files import (read_csv_report, read_passengers_csv, write_csv_report,
@@ -273,3 +273,25 @@ def companion_distance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def companion_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.companion_rank(read_flight_legs(spark, tables_dir))
+
+
+def stretch_lengths_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return itinerary.stretch_lengths_histogram(read_flight_legs(spark, tables_dir))
+
+
+def route_pairs_per_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companions.route_pairs_per_month(read_flight_legs(spark, tables_dir))
+
+
+def clean_passengers_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the tidied register as a table (replacing it) and return it as read back."""
+    target = out_path or scratch_path(spark, "clean-passengers")
+    return store_and_reload(spark, profiles.clean_passengers(read_passengers(spark, tables_dir)), target)
+
+
+def passenger_home_countries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.passenger_home_countries(read_flight_legs(spark, tables_dir))
+
+
+def passenger_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.passenger_profiles(read_flight_legs(spark, tables_dir), read_passengers(spark, tables_dir))

@@ -37,6 +37,8 @@ TERMS_SCHEMA = "doc_id long, places binary, terms binary"
 MATCH_SCHEMA = "doc_id long, item_id long, matched double, has_answer boolean, first_word int"
 WINDOW, STRIDE = 64, 32  # words of a passage, and from one passage to the next
 _HITS_AT_ONCE = 1 << 17
+_ENTRIES_AT_ONCE = 1 << 15  # multiplied with a matrix at a time, whatever the length of a text
+_COSINES_AT_ONCE = 1 << 22
 
 
 @dataclass
@@ -92,16 +94,25 @@ class Passages:
     terms: np.ndarray
     values: np.ndarray
 
+    def blocks(self) -> Iterator[tuple[int, int, int, int]]:
+        """First and last passage of each block, then its first and last entry."""
+        firsts = np.flatnonzero(np.diff(self.starts // _ENTRIES_AT_ONCE, prepend=-1)).tolist()
+        entries = self.starts[firsts].tolist()
+        yield from zip(firsts, [*firsts[1:], len(self.starts)], entries, [*entries[1:], len(self.terms)])
+
     def times(self, matrix: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(self.values[:, None] * matrix[self.terms], self.starts, axis=0)
+        return np.concatenate([
+            np.add.reduceat(self.values[first:last, None] * matrix[self.terms[first:last]], self.starts[a:b] - first, axis=0)
+            for a, b, first, last in self.blocks()])
 
     def transposed_times(self, matrix: np.ndarray, terms: int) -> np.ndarray:
         of = np.repeat(np.arange(len(self.starts)), np.diff(self.starts, append=len(self.terms)))
-        order = np.argsort(self.terms, kind="stable")
-        sorted_terms = self.terms[order]
-        first = np.flatnonzero(np.diff(sorted_terms, prepend=-1))
         out = np.zeros((terms, matrix.shape[1]), dtype=np.float32)
-        out[sorted_terms[first]] = np.add.reduceat(self.values[order, None] * matrix[of[order]], first, axis=0)
+        for _, _, first, last in self.blocks():
+            order = first + np.argsort(self.terms[first:last], kind="stable")
+            sorted_terms = self.terms[order]
+            new = np.flatnonzero(np.diff(sorted_terms, prepend=-1))
+            out[sorted_terms[new]] += np.add.reduceat(self.values[order, None] * matrix[of[order]], new, axis=0)
         return out
 
 
@@ -237,7 +248,10 @@ def match_passages(places: list[np.ndarray], terms: list[np.ndarray], items: Ite
     latent = passages.times(directions)
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
     out = []
-    for passage, item in zip(*np.nonzero(latent @ near.T >= rules.cosine)):
+    step = max(1, _COSINES_AT_ONCE // len(near))
+    candidates = ((start + passage, item) for start in range(0, len(latent), step)
+                  for passage, item in zip(*np.nonzero(latent[start:start + step] @ near.T >= rules.cosine)))
+    for passage, item in candidates:
         words, row = items.words[item], passages.row[passage]
         # An item longer than a stride may reach out of the passage on either side.
         more = max(0, len(words) - STRIDE)

@@ -24,6 +24,16 @@ def test_copies_and_paraphrases(spark):
     assert found(spark, docs.union(docs), items_at_once=2) == wanted
 
 
+def test_item_in_a_third_of_all_documents(spark):
+    # Made up: on either side of each copy stands a word that tells far more than the item's own.
+    rare = [" ".join(f"rare{i}x{j}" for j in range(4)) + " " + sentence(300 + i, 12) for i in range(25)]
+    texts = [sentence(400 + i, 120) for i in range(300)]
+    for i in range(100):
+        word = f"rare{i // 4}x{i % 4}"
+        texts[3 * i] += f" {word} {ITEMS[1]} {word} " + sentence(800 + i, 40)
+    assert found(spark, documents(spark, texts, extra="item_id"), [ITEMS[1], *rare]) == {(3 * i, 0) for i in range(100)}
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["some text", None])
     assert found(spark, docs.limit(0)) == set() == found(spark, docs, [""])

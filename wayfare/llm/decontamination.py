@@ -6,7 +6,10 @@ once and reduced to those words and their places. From there:
 1. overlapping passages become TF-IDF vectors over the benchmark's words;
 2. a randomised singular value decomposition, summed over all passages of all
    documents, finds the directions in which passages vary most;
-3. in those directions, passages close to an item by cosine are candidates;
+3. in those directions, passages close to an item by cosine are candidates.
+   So are passages that hold an item's answer, or as many of its rarest words
+   as any copy must: these miss no match, however often an item is copied and
+   however many items there are;
 4. a candidate is confirmed by the longest common subsequence of words, or by
    a shorter one together with the item's answer, its last words in a row.
 
@@ -18,7 +21,7 @@ that repeat a document id are reported once per item, with the best match.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.llm.files import remove_folder
-from wayfare.llm.words import word_slices
+from wayfare.llm.words import mix, sequence_hashes, word_slices
 from wayfare.plans.storage import store_and_reload
 from wayfare.session import scratch_path
 
@@ -39,6 +42,7 @@ WINDOW, STRIDE = 64, 32  # words of a passage, and from one passage to the next
 _HITS_AT_ONCE = 1 << 17
 _ENTRIES_AT_ONCE = 1 << 15  # multiplied with a matrix at a time, whatever the length of a text
 _COSINES_AT_ONCE = 1 << 22
+_ITEMS_COUNTED_AT_ONCE = 128
 
 
 @dataclass
@@ -147,12 +151,8 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield part, *([np.frombuffer(x, "<i4") for x in part.column(c).to_pylist()] for c in (1, 2))
 
 
-def term_weights(found: DataFrame, items: Items, documents: int, common: float, least_terms: int = 4) -> np.ndarray:
-    """Squared inverse document frequency of each term; 0 for terms in more than the
-    share ``common`` of all documents, which tell passages apart the least.
-    Each item keeps its ``least_terms`` rarest terms in any case, so that an
-    item in very many documents can still be found."""
-    terms = len(items.vocabulary)
+def term_frequencies(found: DataFrame, terms: int) -> np.ndarray:
+    """In how many documents each term occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(terms, dtype=np.int64)
@@ -165,6 +165,14 @@ def term_weights(found: DataFrame, items: Items, documents: int, common: float,
     counted = found.mapInArrow(count, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
     frequency = np.zeros(terms)
     frequency[counted["term"]] = counted["n"]
+    return frequency
+
+
+def term_weights(frequency: np.ndarray, items: Items, documents: int, common: float, least_terms: int = 4) -> np.ndarray:
+    """Squared inverse document frequency of each term; 0 for terms in more than the
+    share ``common`` of all documents, which tell passages apart the least.
+    Each item keeps its ``least_terms`` rarest terms in any case, so that an
+    item in very many documents can still be found."""
     telling = frequency <= common * documents
     for words in items.words:
         own = np.unique(words)
@@ -238,30 +246,144 @@ class Rules:
     answer_words: int = 5
 
 
-def match_passages(places: list[np.ndarray], terms: list[np.ndarray], items: Items, weights: np.ndarray,
-                   directions: np.ndarray, near: np.ndarray, rules: Rules) -> list[tuple]:
-    """Confirmed matches (row, item, share of words matched, answer found,
-    first word) of some documents."""
+def _strides_beyond(length: int) -> int:
+    """Strides by which an item may reach out of its passage on either side."""
+    return -(-max(0, length - STRIDE) // STRIDE)
+
+
+@dataclass
+class RareWords:
+    """The rarest words of some items of like length. A copy lacks few of an
+    item's words, so it holds at least ``needed`` of these. Entries from
+    ``starts[t]`` on say which items have term ``t`` among them, and how often."""
+
+    items: np.ndarray
+    beyond: int
+    needed: np.ndarray
+    starts: np.ndarray
+    item: np.ndarray
+    times: np.ndarray
+
+    @staticmethod
+    def of(items: Items, frequency: np.ndarray, copied: float) -> list[RareWords]:
+        alike: dict[int, list[int]] = {}
+        for i, words in enumerate(items.words):
+            alike.setdefault(_strides_beyond(len(words)), []).append(i)
+        out = []
+        for beyond, members in alike.items():
+            for first in range(0, len(members), _ITEMS_COUNTED_AT_ONCE):
+                own = members[first:first + _ITEMS_COUNTED_AT_ONCE]
+                needed, entries = [], []
+                for i, number in enumerate(own):
+                    words = items.words[number]
+                    lacking = len(words) - int(np.ceil(copied * len(words) - 1e-9))
+                    rarest = words[np.argsort(frequency[words], kind="stable")[:2 * lacking + 4]]
+                    needed.append(len(rarest) - lacking)
+                    term, times = np.unique(rarest, return_counts=True)
+                    entries.append(np.stack([term, np.full(len(term), i), times]))
+                term, item, times = np.concatenate(entries, axis=1)
+                order = np.argsort(term, kind="stable")
+                starts = np.searchsorted(term[order], np.arange(len(frequency) + 1))
+                out.append(RareWords(np.array(own), beyond, np.array(needed), starts, item[order], times[order]))
+        return out
+
+    def likely(self, blocks: np.ndarray, terms: np.ndarray, row_starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Passages and items with enough words in common. ``blocks`` are the
+        strides, numbered over all rows, that hold ``terms``, in order."""
+        sizes = self.starts[terms + 1] - self.starts[terms]
+        held, at = np.unique(blocks[sizes > 0], return_inverse=True)
+        if not len(held):
+            return
+        begins, sizes = self.starts[terms[sizes > 0]], sizes[sizes > 0]
+        entry = np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        cells = np.repeat(at, sizes) * len(self.items) + self.item[entry]
+        counts = np.bincount(cells, self.times[entry], len(held) * len(self.items)).astype(np.int32).reshape(len(held), -1)
+        sums = np.concatenate([np.zeros((1, len(self.items)), np.int32), np.cumsum(counts, axis=0, dtype=np.int32)])
+        row = np.searchsorted(row_starts, held, side="right") - 1
+        near = held[:, None] + np.arange(-1 - self.beyond, self.beyond + 1)
+        passages = np.unique(near[(near >= row_starts[row, None]) & (near < row_starts[row + 1, None])])
+        row = np.searchsorted(row_starts, passages, side="right") - 1
+        low = np.searchsorted(held, np.maximum(passages - self.beyond, row_starts[row]))
+        high = np.searchsorted(held, np.minimum(passages + self.beyond + 2, row_starts[row + 1]))
+        step = _COSINES_AT_ONCE // _ITEMS_COUNTED_AT_ONCE
+        for first in range(0, len(passages), step):
+            passage, item = np.nonzero(sums[high[first:first + step]] - sums[low[first:first + step]] >= self.needed)
+            yield passages[first + passage], self.items[item]
+
+
+@dataclass
+class Signs:
+    """What tells that a passage may hold an item, besides its direction: rare
+    words for copies, and for paraphrases the answers, by length and hash."""
+
+    rare: list[RareWords]
+    answers: dict[int, dict[int, list[int]]]
+
+    @staticmethod
+    def of(items: Items, frequency: np.ndarray, rules: Rules) -> Signs:
+        answers: dict[int, dict[int, list[int]]] = {}
+        for i, words in enumerate(items.words):
+            if len(answer := words[-rules.answer_words:]):
+                hashed = int(sequence_hashes(mix(answer.astype(np.uint64)), len(answer))[0])
+                answers.setdefault(len(answer), {}).setdefault(hashed, []).append(i)
+        return Signs(RareWords.of(items, frequency, rules.copied), answers)
+
+    def candidates(self, places: list[np.ndarray], terms: list[np.ndarray], items: Items) -> Iterator[tuple[int, int, int]]:
+        """Row, passage number and item."""
+        rows = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
+        place, term = np.concatenate(places).astype(np.int64), np.concatenate(terms).astype(np.int64)
+        row_starts = np.concatenate([[0], np.cumsum([p[-1] // STRIDE + 1 for p in places])]).astype(np.int64)
+        width = int(term.max()) + 1
+        blocks, held = np.divmod(np.unique((row_starts[rows] + place // STRIDE) * width + term), width)
+        for rare in self.rare:
+            for passage, item in rare.likely(blocks, held, row_starts):
+                row = np.searchsorted(row_starts, passage, side="right") - 1
+                yield from zip(row.tolist(), (passage - row_starts[row]).tolist(), item.tolist())
+        hashes = mix(term.astype(np.uint64))
+        for length, known in self.answers.items():
+            runs = sequence_hashes(hashes, length)
+            for at in np.flatnonzero(np.isin(runs, np.array(list(known), np.uint64))).tolist():
+                if rows[at] != rows[at + length - 1]:
+                    continue
+                for item in known[int(runs[at])]:
+                    beyond = _strides_beyond(len(items.words[item]))
+                    first = max(0, int(place[at + length - 1]) // STRIDE - 1 - beyond)
+                    for number in range(first, int(place[at]) // STRIDE + beyond + 1):
+                        yield int(rows[at]), number, item
+
+
+def close_passages(places: list[np.ndarray], terms: list[np.ndarray], weights: np.ndarray, directions: np.ndarray,
+                   near: np.ndarray, cosine: float) -> Iterator[tuple[int, int, int]]:
+    """Row, passage number and item where the passage points the item's way."""
     passages = passages_of(places, terms, weights)
     if passages is None:
-        return []
+        return
     latent = passages.times(directions)
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    out = []
     step = max(1, _COSINES_AT_ONCE // len(near))
-    candidates = ((start + passage, item) for start in range(0, len(latent), step)
-                  for passage, item in zip(*np.nonzero(latent[start:start + step] @ near.T >= rules.cosine)))
-    for passage, item in candidates:
-        words, row = items.words[item], passages.row[passage]
+    for start in range(0, len(latent), step):
+        passage, item = np.nonzero(latent[start:start + step] @ near.T >= cosine)
+        yield from zip(passages.row[start + passage].tolist(), passages.number[start + passage].tolist(), item.tolist())
+
+
+def match_passages(places: list[np.ndarray], terms: list[np.ndarray], items: Items, rules: Rules,
+                   candidates: Iterable[tuple[int, int, int]]) -> list[tuple]:
+    """Confirmed matches (row, item, share of words matched, answer found,
+    first word) among candidates (row, passage number, item)."""
+    out = []
+    masks_of: dict[int, dict[int, int]] = {}
+    for row, number, item in candidates:
+        words = items.words[item]
         # An item longer than a stride may reach out of the passage on either side.
         more = max(0, len(words) - STRIDE)
-        first = int(passages.number[passage]) * STRIDE
+        first = number * STRIDE
         a, b = np.searchsorted(places[row], [first - more, first + WINDOW + more])
         own = terms[row][a:b].tolist()
-        masks: dict[int, int] = {}
-        for i, word in enumerate(words.tolist()):
-            masks[word] = masks.get(word, 0) | 1 << i
-        matched = common_subsequence(masks, len(words), own) / len(words)
+        if item not in masks_of:
+            masks = masks_of[item] = {}
+            for i, word in enumerate(words.tolist()):
+                masks[word] = masks.get(word, 0) | 1 << i
+        matched = common_subsequence(masks_of[item], len(words), own) / len(words)
         if matched >= rules.paraphrased:
             answer = words[-rules.answer_words:].astype("<i4").tobytes()
             # Both are 4 bytes a word; a find between words is ruled out by looking on.
@@ -269,7 +391,7 @@ def match_passages(places: list[np.ndarray], terms: list[np.ndarray], items: Ite
             while (at := region.find(answer, at + 1)) % 4 and at >= 0:
                 pass
             if matched >= rules.copied or at >= 0:
-                out.append((int(row), int(item), matched, at >= 0, max(first, 0)))
+                out.append((row, item, matched, at >= 0, first))
     return out
 
 
@@ -296,14 +418,18 @@ def _find_items(spark: SparkSession, docs: DataFrame, items: Items, n_docs: int,
     path = scratch_path(spark, "benchmark-terms")
     find_terms(docs, items.vocabulary).write.option("compression", "zstd").parquet(path)
     found = spark.read.parquet(path)
-    weights = term_weights(found, items, n_docs, common)
+    frequency = term_frequencies(found, len(items.vocabulary))
+    weights = term_weights(frequency, items, n_docs, common)
+    signs = Signs.of(items, frequency, rules)
     directions = latent_directions(found, weights, rank)
     near = item_vectors(items, weights) @ directions
     near /= np.maximum(np.linalg.norm(near, axis=1, keepdims=True), 1e-9)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, places, terms in _groups(batches):
-            if rows := match_passages(places, terms, items, weights, directions, near, rules):
+            candidates = {*close_passages(places, terms, weights, directions, near, rules.cosine),
+                          *signs.candidates(places, terms, items)}
+            if rows := match_passages(places, terms, items, rules, sorted(candidates)):
                 row, item, matched, answer, first = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(row)), pa.array([items.item_ids[i] for i in item], pa.int64()),

@@ -18,7 +18,6 @@ def test_ids_match_the_tokenizer(spark):
     texts = TRICKY + [sentence(i, 30) for i in range(50)]
     docs = documents(spark, texts, extra="start").repartition(5)
     tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
     found = {r["doc_id"]: r for r in token_file_digest(spark, docs, PATH).collect()}
     start = 0
     for doc_id, text in enumerate(texts):

@@ -49,16 +49,16 @@ _PIECES_KEPT = 1_000_000
 class PieceEncoder:
     """Encodes texts with a tokenizer, remembering pieces met before.
 
-    Words recur, so most of a text is looked up. Texts with letters beyond
-    Latin-1, where the piece pattern could cut a word, go to the tokenizer
-    whole.
+    Words recur, so most of a text is looked up. Texts that the piece pattern
+    could cut wrongly go to the tokenizer whole: those with letters beyond
+    Latin-1, and those with the string of an added token.
     """
 
     def __init__(self, tokenizer_path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True  # in a text, their strings are text
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.id_type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
 
@@ -66,12 +66,17 @@ class PieceEncoder:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype=self.id_type).tobytes() for e in encoded]
 
+    def _pieces(self, text: str) -> list[str]:
+        if _OTHER_LETTERS.search(text) or any(string in text for string in self.added):
+            return [text]
+        return _PIECES.findall(text)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes."""
         if len(self.known) > _PIECES_KEPT:
             self.known.clear()
         known = self.known
-        pieces = [[text] if _OTHER_LETTERS.search(text) else _PIECES.findall(text) for text in texts]
+        pieces = [self._pieces(text) for text in texts]
         new = list(set().union(*pieces).difference(known))
         known.update(zip(new, self._encode(new)))
         return [b"".join([known[p] for p in ps]) for ps in pieces]

@@ -24,21 +24,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.where("score < 0.5").select("row.*")
 
 
+def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Rows (row, number), stored so that the numbers stay; document ids may
+    be missing or repeated."""
+    numbered = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number"))
+    return store_and_reload(spark, numbered, scratch_path(spark, "numbered-documents"))
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each near-duplicate group."""
-    numbered = store_and_reload(spark, docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")),
-                                scratch_path(spark, "numbered-documents"))
+    numbered = number_rows(spark, docs)
     groups = similar_groups(spark, numbered.select(F.col("number").alias("doc_id"), "row.text"))
     kept = groups.where("doc_id = class_id").select(F.col("doc_id").alias("number"))
     return numbered.join(kept, "number", "left_semi").select("row.*")
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item; rows that share an id, or have
-    none, stay or go together."""
-    found = find_benchmark_items(spark, docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    found = found.select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left_anti")
+    """Documents that hold no benchmark item."""
+    numbered = number_rows(spark, docs)
+    found = find_benchmark_items(spark, numbered.select(F.col("number").alias("doc_id"), "row.text"),
+                                 spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return numbered.join(found.select(F.col("doc_id").alias("number")), "number", "left_anti").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -34,6 +34,12 @@ def test_item_in_a_third_of_all_documents(spark):
     assert found(spark, documents(spark, texts, extra="item_id"), [ITEMS[1], *rare]) == {(3 * i, 0) for i in range(100)}
 
 
+def test_thousands_of_items(spark):
+    items = [sentence(1000 + i, 15 + i % 30) for i in range(2000)]
+    texts = [" ".join(f"{items[i]} {sentence(5000 + i, 20)}" for i in range(first, 2000, 200)) for first in range(100)]
+    assert found(spark, documents(spark, texts, extra="item_id"), items) == {(i % 200, i) for i in range(2000) if i % 200 < 100}
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["some text", None])
     assert found(spark, docs.limit(0)) == set() == found(spark, docs, [""])

@@ -236,20 +236,3 @@ def fold_proof(leaf: Column, proof: Column) -> Column:
 def proof_digest(proof: Column) -> Column:
     """SHA-256 over all digests of a proof in order."""
     return F.sha2(F.array_join(F.transform(proof, lambda level: F.concat(level["before"], level["after"])), ""), 256)
-
-
-def proved_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The manifest of all documents, and whether each document still belongs
-    to it after every fifth one, by a hash of its id, lost its capitals."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
-    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    rows = docs.select("source", F.col("doc_id").alias("id"), row_digest(*others, F.col("text")).alias("leaf"),
-                       F.when(changed, row_digest(*others, lowered)).alias("tampered"))
-    # Stored once: the texts are read once for all passes over the digests.
-    rows = store_and_reload(spark, rows, scratch_path(spark, "row-digests"))
-    return (prove(spark, rows)
-            .select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"),
-                    fold_proof(F.coalesce("tampered", "leaf"), F.col("proof")).alias("folded_root"), "source")
-            .withColumn("verified", F.col("folded_root") == F.col("root")))

@@ -1,15 +1,16 @@
 """Grouping spelling variants: words one edit apart, by how often they occur.
 
-Two words one edit apart share at least one of any two disjoint bigrams of
-either word, for one edit can touch only one of them, and the word is the same
-on one side of the bigram that stays. So:
+One edit touches at most one of two disjoint bigrams of a word. If it spares the
+first, and all letters before, the other word has these too; otherwise it spares
+the second and all letters after. So:
 
-1. bigrams are ranked by how many words hold them, rare ones first; a word's
+1. bigrams are ranked by how many places hold them, rare ones first; a word's
    prefix is its three rarest bigrams, and two disjoint ones of these, the
    rarest pair that dynamic programming finds, are its pivots;
 2. of two similar words, the one whose prefix ends earlier in the ranking has a
    pivot inside the other's prefix. Pivots are joined to prefixes on the bigram
-   together with the side that stays, which fixes its position, and the length;
+   together with the letters on the side that stays, which fixes its position,
+   and on the length;
 3. pairs whose letters differ in more than two are dropped, the others are
    verified by their edit distance.
 
@@ -20,22 +21,22 @@ has no words; an empty table gives an empty result.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.llm.words import mix
+from wayfare.llm.words import BASE, INVERSE, mix, powers
 from wayfare.plans.storage import store_and_reload
 from wayfare.session import scratch_path
 
 WORD_PATTERN = r"[A-Za-zÀ-ÿ]+"
 _SLOTS = 1 << 16  # bigrams are counted by a hash of this size, whatever the alphabet
 _PREFIX = 3  # bigrams that one edit can touch (2), and one more
-_KEYS = "id long, letters long, piece long, length int, last long, pivot boolean"
+_KEYS = "id long, letters int, last int, key long, pivot int"
 
 
 def word_runs(text: Column) -> Column:
@@ -44,17 +45,25 @@ def word_runs(text: Column) -> Column:
     return F.regexp_extract_all(lower, F.lit(WORD_PATTERN), F.lit(0))
 
 
-def letter_codes(word: str) -> np.ndarray:
-    return np.frombuffer(word.encode("utf-32-le"), "<u4").astype(np.int64)
+@dataclass
+class Bigrams:
+    """The neighbouring letters of many words: ``words`` and ``places`` say
+    where each pair lies, ``slots`` which pair it is, by a 16-bit hash."""
 
+    letters: np.ndarray
+    starts: np.ndarray
+    words: np.ndarray
+    places: np.ndarray
+    slots: np.ndarray
 
-def bigram_codes(letters: np.ndarray) -> np.ndarray:
-    """A number for each pair of neighbouring letters."""
-    return letters[:-1] << 21 | letters[1:]
 
-
-def _slots(codes: np.ndarray) -> np.ndarray:
-    return (codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)).astype(np.int64)
+def bigrams(words: Sequence[str]) -> Bigrams:
+    letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.uint64)
+    starts = np.concatenate([[0], np.cumsum([len(word) for word in words], dtype=np.int64)])
+    word = np.repeat(np.arange(len(words)), np.diff(starts))
+    first = np.flatnonzero(word[1:] == word[:-1])
+    pairs = letters[first] << np.uint64(21) | letters[first + 1]
+    return Bigrams(letters, starts, word[first], first - starts[word[first]], (mix(pairs) >> np.uint64(48)).astype(np.int64))
 
 
 def rank_bigrams(words: DataFrame) -> np.ndarray:
@@ -64,8 +73,7 @@ def rank_bigrams(words: DataFrame) -> np.ndarray:
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(_SLOTS, dtype=np.int64)
         for frame in frames:
-            for word in frame["word"]:
-                np.add.at(total, _slots(bigram_codes(letter_codes(word))), 1)
+            total += np.bincount(bigrams(frame["word"].tolist()).slots, minlength=_SLOTS)
         used = np.flatnonzero(total)
         yield pd.DataFrame({"slot": used, "n": total[used]})
 
@@ -90,43 +98,50 @@ def choose_pivots(places: list[int], weights: list[int], wanted: int = 2) -> tup
     return best[-1][1]
 
 
-@lru_cache(maxsize=8)
-def _weights(n: int) -> np.ndarray:
-    with np.errstate(over="ignore"):
-        return np.cumprod(np.full(n, 0x9E3779B97F4A7C15, dtype=np.uint64), dtype=np.uint64)
-
-
-def start_hashes(letters: np.ndarray) -> np.ndarray:
-    """A hash of the first 1, 2, ... letters."""
-    weights = _weights(1 << len(letters).bit_length())
-    return mix(np.cumsum(letters.astype(np.uint64) * weights[:len(letters)], dtype=np.uint64))
-
-
-def odd_letters(letters: np.ndarray) -> int:
-    """Which letters occur an odd number of times, in 64 bits; one edit changes
-    two of them at most."""
-    return int(np.bitwise_xor.reduce(np.int64(1) << (letters & 63)))
+def span_hashes(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the letters between each start and end, wherever they lie."""
+    sums = np.zeros(len(letters) + 1, dtype=np.uint64)
+    np.cumsum(letters * powers(BASE, len(letters))[:-1], out=sums[1:])
+    return (sums[ends] - sums[starts]) * powers(INVERSE, len(letters))[starts]
 
 
-def word_keys(letters: np.ndarray, slot_ranks: np.ndarray) -> Iterator[tuple[int, int, int, bool]]:
-    """Rows (piece, length, last, pivot) under which a word is found.
+def word_keys(words: Sequence[str], slot_ranks: np.ndarray) -> dict[str, np.ndarray]:
+    """The keys under which words are found, as columns: the number of the
+    word, ``key``, ``last`` (where its prefix ends) and ``pivot``.
 
-    A piece stands for a bigram with all letters before it, or with all after
-    it. Pivots are also listed under the lengths that one edit leads to.
+    A key stands for a bigram, all letters on one side of it and the word's
+    length. Pivots are listed under the lengths that one edit leads to.
     """
-    codes = bigram_codes(letters)
-    ranks = slot_ranks[_slots(codes)] << 42 | codes
-    last = int(np.sort(ranks)[_PREFIX - 1])
-    prefix = np.flatnonzero(ranks <= last)  # with all repeats of the last one
-    pivots = choose_pivots(prefix.tolist(), ranks[prefix].tolist())
-    before = start_hashes(letters)[prefix + 1].view(np.int64)
-    after = ~start_hashes(letters[::-1])[len(letters) - 1 - prefix].view(np.int64)
-    for at, *pieces in zip(prefix.tolist(), before.tolist(), after.tolist()):
-        for piece in pieces:
-            yield piece, len(letters), last, False
-            if at in pivots:
-                for change in (-1, 0, 1):
-                    yield piece, len(letters) + change, last, True
+    grams = bigrams(words)
+    ranks = slot_ranks[grams.slots]
+    first_gram = np.searchsorted(grams.words, np.arange(len(words)))
+    last = ranks[np.lexsort((ranks, grams.words))][first_gram + _PREFIX - 1]
+    prefix = np.flatnonzero(ranks <= last[grams.words])  # with all repeats of the last one
+    word, place = grams.words[prefix], grams.places[prefix]
+    bounds = np.searchsorted(word, np.arange(len(words) + 1)).tolist()
+    places, weights = place.tolist(), ranks[prefix].tolist()
+    pivots = np.array([choose_pivots(places[a:b], weights[a:b]) for a, b in zip(bounds, bounds[1:])])
+
+    def keys(word: np.ndarray, place: np.ndarray, change: int, before: bool) -> np.ndarray:
+        start, end = grams.starts[word], grams.starts[word + 1]
+        spans = (start, start + place + 2) if before else (start + place, end)
+        side = (end - start + change) * 2 + before
+        return mix(mix(span_hashes(grams.letters, *spans)) + side.astype(np.uint64)).view(np.int64)
+
+    every = np.arange(len(words))
+    parts = [(word, keys(word, place, 0, before), 0) for before in (True, False)]
+    parts += [(every, keys(every, pivots[:, 0 if before else 1], change, before), 1) for before in (True, False) for change in (-1, 0, 1)]
+    number = np.concatenate([part[0] for part in parts])
+    return {"word": number, "last": last[number], "key": np.concatenate([part[1] for part in parts]),
+            "pivot": np.concatenate([np.full(len(part[0]), part[2]) for part in parts])}
+
+
+def odd_letters(words: Sequence[str]) -> np.ndarray:
+    """Which letters, by their last 5 bits, occur an odd number of times; one
+    edit changes two of them at most."""
+    letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+    starts = np.cumsum([0, *(len(word) for word in words[:-1])])
+    return np.bitwise_xor.reduceat(np.uint32(1) << (letters & np.uint32(31)), starts).view(np.int32)
 
 
 def near_words(spark: SparkSession, words: DataFrame) -> DataFrame:
@@ -137,19 +152,17 @@ def near_words(spark: SparkSession, words: DataFrame) -> DataFrame:
 
     def index(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for start in range(0, len(frame), 2000):
-                rows = []
-                for number, word in frame.iloc[start:start + 2000].itertuples(index=False, name=None):
-                    letters = letter_codes(word)
-                    odd = odd_letters(letters)
-                    rows += [(number, odd, *key) for key in word_keys(letters, ranks)]
-                yield pd.DataFrame(rows, columns=["id", "letters", "piece", "length", "last", "pivot"])
+            ids, texts = frame["id"].to_numpy(), frame["word"].tolist()
+            columns = word_keys(texts, ranks)
+            number = columns.pop("word")
+            yield pd.DataFrame({"id": ids[number], "letters": odd_letters(texts)[number], **columns})
 
     # Keys hold a hash of the word; two words with equal hashes are told apart below.
     named = words.select(F.xxhash64("word").alias("id"), "word", "n")
-    keys = store_and_reload(spark, named.select("id", "word").mapInPandas(index, _KEYS), scratch_path(spark, "word-pieces"))
-    a, b = keys.where("pivot").alias("a"), keys.where("not pivot").alias("b")
-    pairs = a.join(b, (F.col("a.piece") == F.col("b.piece")) & (F.col("a.length") == F.col("b.length"))
+    keys = named.select("id", "word").mapInPandas(index, _KEYS)
+    # Both sides are one table, moved once: pivots are told from prefixes as they meet.
+    a, b = keys.alias("a"), keys.alias("b")
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.pivot") > F.col("b.pivot"))
                    & (F.col("a.last") <= F.col("b.last")) & (F.col("a.id") != F.col("b.id"))
                    & (F.bit_count(F.col("a.letters").bitwiseXOR(F.col("b.letters"))) <= 2))
     ids = pairs.select(F.least("a.id", "b.id").alias("one"), F.greatest("a.id", "b.id").alias("other")).distinct()

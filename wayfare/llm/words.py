@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so powers can be inverted modulo 2**64
-_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
+BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so powers can be inverted modulo 2**64
+INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 _SLICE_BYTES = 1 << 21
 _WITHOUT_PUNCTUATION = np.array([i if i > 127 or chr(i).isalnum() else 32 for i in range(256)], dtype=np.uint8)
 
@@ -45,7 +45,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
+def powers(base: np.uint64, n: int) -> np.ndarray:
+    """The powers of ``base`` from 0 to ``n``, modulo 2**64."""
     out = np.full(n + 1, base, dtype=np.uint64)
     out[0] = 1
     with np.errstate(over="ignore"):
@@ -80,10 +81,10 @@ def _hash_slice(row: int, data: np.ndarray, offsets: np.ndarray) -> WordSlice:
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
     with np.errstate(over="ignore"):
-        powers = _powers(_BASE, len(data))
+        powers = powers(BASE, len(data))
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:-1], out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data))[starts])
+        hashes = mix((sums[ends] - sums[starts]) * powers(INVERSE, len(data))[starts])
     return WordSlice(row, data, hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
@@ -95,5 +96,5 @@ def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
         return np.zeros(0, dtype=np.uint64)
     with np.errstate(over="ignore"):
         sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
-        np.cumsum(hashes * _powers(_BASE, len(hashes))[:-1], out=sums[1:])
-        return mix((sums[length:] - sums[:-length]) * _powers(_INVERSE, n)[:n])
+        np.cumsum(hashes * powers(BASE, len(hashes))[:-1], out=sums[1:])
+        return mix((sums[length:] - sums[:-length]) * powers(INVERSE, n)[:n])

@@ -36,7 +36,7 @@ from wayfare.session import scratch_path
 WORD_PATTERN = r"[A-Za-zÀ-ÿ]+"
 _SLOTS = 1 << 16  # bigrams are counted by a hash of this size, whatever the alphabet
 _PREFIX = 3  # bigrams that one edit can touch (2), and one more
-_KEYS = "id long, letters int, last int, key long, pivot int"
+_KEYS = "word string, n long, letters int, last int, key long, pivot int"
 
 
 def word_runs(text: Column) -> Column:
@@ -110,30 +110,33 @@ def word_keys(words: Sequence[str], slot_ranks: np.ndarray) -> dict[str, np.ndar
     word, ``key``, ``last`` (where its prefix ends) and ``pivot``.
 
     A key stands for a bigram, all letters on one side of it and the word's
-    length. Pivots are listed under the lengths that one edit leads to.
+    length. Pivots are listed under the lengths that one edit leads to. Of a
+    bigram that recurs in a word, the first place goes with the letters before
+    and the last place with those after, in both words alike.
     """
     grams = bigrams(words)
-    ranks = slot_ranks[grams.slots]
-    first_gram = np.searchsorted(grams.words, np.arange(len(words)))
+    ranks, every = slot_ranks[grams.slots], np.arange(len(words))
+    first_gram = np.searchsorted(grams.words, every)
     last = ranks[np.lexsort((ranks, grams.words))][first_gram + _PREFIX - 1]
-    prefix = np.flatnonzero(ranks <= last[grams.words])  # with all repeats of the last one
-    word, place = grams.words[prefix], grams.places[prefix]
-    bounds = np.searchsorted(word, np.arange(len(words) + 1)).tolist()
-    places, weights = place.tolist(), ranks[prefix].tolist()
-    pivots = np.array([choose_pivots(places[a:b], weights[a:b]) for a, b in zip(bounds, bounds[1:])])
-
-    def keys(word: np.ndarray, place: np.ndarray, change: int, before: bool) -> np.ndarray:
-        start, end = grams.starts[word], grams.starts[word + 1]
-        spans = (start, start + place + 2) if before else (start + place, end)
-        side = (end - start + change) * 2 + before
-        return mix(mix(span_hashes(grams.letters, *spans)) + side.astype(np.uint64)).view(np.int64)
-
-    every = np.arange(len(words))
-    parts = [(word, keys(word, place, 0, before), 0) for before in (True, False)]
-    parts += [(every, keys(every, pivots[:, 0 if before else 1], change, before), 1) for before in (True, False) for change in (-1, 0, 1)]
-    number = np.concatenate([part[0] for part in parts])
-    return {"word": number, "last": last[number], "key": np.concatenate([part[1] for part in parts]),
-            "pivot": np.concatenate([np.full(len(part[0]), part[2]) for part in parts])}
+    prefix = np.flatnonzero(ranks <= last[grams.words])
+    places, weights = grams.places[prefix], ranks[prefix].tolist()
+    bounds, listed = np.searchsorted(grams.words[prefix], np.arange(len(words) + 1)).tolist(), places.tolist()
+    pivots = np.array([choose_pivots(listed[a:b], weights[a:b]) for a, b in zip(bounds, bounds[1:])])
+
+    parts = []
+    for before in (True, False):
+        way = 1 if before else -1
+        _, at, same = np.unique((grams.words * _SLOTS + grams.slots)[prefix][::way], return_index=True, return_inverse=True)
+        kept = prefix[::way][at]  # one place for each different bigram of a word
+        pivot = kept[same[::way][np.searchsorted(prefix, first_gram + pivots[:, 0 if before else 1])]]
+        for gram, change, is_pivot in [(kept, 0, 0), (pivot, -1, 1), (pivot, 0, 1), (pivot, 1, 1)]:
+            word = grams.words[gram]
+            start, end = grams.starts[word], grams.starts[word + 1]
+            place = start + grams.places[gram]
+            spans = span_hashes(grams.letters, start, place + 2) if before else span_hashes(grams.letters, place, end)
+            side = ((end - start + change) * 2 + before).astype(np.uint64)
+            parts.append((word, last[word], mix(mix(spans) + side).view(np.int64), np.full(len(word), is_pivot)))
+    return dict(zip(("word", "last", "key", "pivot"), map(np.concatenate, zip(*parts))))
 
 
 def odd_letters(words: Sequence[str]) -> np.ndarray:
@@ -152,26 +155,20 @@ def near_words(spark: SparkSession, words: DataFrame) -> DataFrame:
 
     def index(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            ids, texts = frame["id"].to_numpy(), frame["word"].tolist()
+            texts = frame["word"].tolist()
             columns = word_keys(texts, ranks)
             number = columns.pop("word")
-            yield pd.DataFrame({"id": ids[number], "letters": odd_letters(texts)[number], **columns})
+            yield frame.iloc[number].reset_index(drop=True).assign(letters=odd_letters(texts)[number], **columns)
 
-    # Keys hold a hash of the word; two words with equal hashes are told apart below.
-    named = words.select(F.xxhash64("word").alias("id"), "word", "n")
-    keys = named.select("id", "word").mapInPandas(index, _KEYS)
-    # Both sides are one table, moved once: pivots are told from prefixes as they meet.
+    keys = words.select("word", "n").mapInPandas(index, _KEYS)
+    # Both sides are one table, moved once: pivots are told from prefixes as
+    # they meet, and only verified pairs leave the join.
     a, b = keys.alias("a"), keys.alias("b")
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.pivot") > F.col("b.pivot"))
-                   & (F.col("a.last") <= F.col("b.last")) & (F.col("a.id") != F.col("b.id"))
-                   & (F.bit_count(F.col("a.letters").bitwiseXOR(F.col("b.letters"))) <= 2))
-    ids = pairs.select(F.least("a.id", "b.id").alias("one"), F.greatest("a.id", "b.id").alias("other")).distinct()
-    both = (ids.join(named.select(F.col("id").alias("one"), F.struct("word", "n").alias("a")), "one")
-            .join(named.select(F.col("id").alias("other"), F.struct("word", "n").alias("b")), "other")
-            .where(F.levenshtein("a.word", "b.word", 1) == 1))
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.pivot") > F.col("b.pivot")) & (F.col("a.last") <= F.col("b.last"))
+                   & (F.bit_count(F.col("a.letters").bitwiseXOR(F.col("b.letters"))) <= 2) & (F.levenshtein("a.word", "b.word", 1) == 1))
     ways = [F.struct(F.col(f"{x}.word").alias("word"), F.col(f"{x}.n").alias("n"), F.col(f"{y}.word").alias("near"),
                      F.col(f"{y}.n").alias("near_n")) for x, y in ("ab", "ba")]
-    return both.select(F.explode(F.array(*ways)).alias("pair")).select("pair.*")
+    return pairs.select(F.explode(F.array(*ways)).alias("pair")).select("pair.*").distinct()
 
 
 def follow_forms(spark: SparkSession, forms: DataFrame) -> DataFrame:

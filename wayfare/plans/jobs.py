@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.operators import activity, approx, companions, graph, itinerary, profiles, quality
+from wayfare.operators import activity, approx, companions, contacts, graph, itinerary, profiles, quality
 from wayfare.plans import report
 from wayfare.plans.storage import store_and_reload
 from wayfare.sources.csv_files import (read_csv_report, read_passengers_csv, write_csv_report,
@@ -120,6 +120,10 @@ def top_companions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return companions.top_companions(read_flight_legs(spark, tables_dir))
 
 
+def exposure_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contacts.exposure_dates(spark, read_flight_legs(spark, tables_dir))
+
+
 def legs_before_home_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return itinerary.legs_before_home(read_flight_legs(spark, tables_dir))
 

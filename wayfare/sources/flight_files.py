@@ -34,6 +34,21 @@ def bound_field(header, fields, name: str):
     return F.when(pos > 0, F.get(fields, pos.cast("int") - 1)).otherwise(missing)
 
 
+def file_headers(lines: DataFrame) -> DataFrame:
+    """The column names of each file, from its numbered lines."""
+    names = F.transform(csv_fields(F.col("value")), lambda f: F.trim(f))
+    return lines.where(F.col("line_no") == 1).select("file_path", names.alias("_header"))
+
+
+def bind_rows(lines: DataFrame, headers: DataFrame, folder: str) -> DataFrame:
+    """The data lines of the files in ``headers``, fields bound by name."""
+    data = lines.where(F.col("line_no") > 1).select("file_path", "line_no",
+                                                    csv_fields(F.col("value")).alias("_fields"))
+    bound = data.join(headers, "file_path", "inner")
+    return bound.select(relative_path(F.col("file_path"), folder).alias("source_file"),
+                        "line_no", *[bound_field(F.col("_header"), F.col("_fields"), n).alias(n) for n in FLIGHT_FILE_COLUMNS])
+
+
 def read_flight_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
     """Every data line of the flight files under ``folder``, fields bound by
     the header names of its own file.
@@ -41,15 +56,8 @@ def read_flight_files(spark: SparkSession, folder: str, glob: str = "*.csv") ->
     Columns: source_file (path relative to ``folder``), line_no (the header
     is line 1), passengerId, flightId, from, to, date, all text. Header text
     repeated inside a file is an ordinary data line. An empty field reads as
-    null.
+    null. One file that lacks a column stops the whole read; to load the others
+    use ``wayfare.plans.intake``.
     """
     lines = read_numbered_lines(spark, folder, glob=glob)
-    headers = (lines.where(F.col("line_no") == 1)
-               .select("file_path", F.transform(csv_fields(F.col("value")),
-                                                lambda f: F.trim(f)).alias("_header")))
-    data = lines.where(F.col("line_no") > 1).select("file_path", "line_no",
-                                                    csv_fields(F.col("value")).alias("_fields"))
-    bound = data.join(headers, "file_path", "inner")
-
-    return bound.select(relative_path(F.col("file_path"), folder).alias("source_file"),
-                        "line_no", *[bound_field(F.col("_header"), F.col("_fields"), n).alias(n) for n in FLIGHT_FILE_COLUMNS])
+    return bind_rows(lines, file_headers(lines), folder)

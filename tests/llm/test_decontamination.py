@@ -5,7 +5,7 @@ ITEMS = [sentence(i, n) for i, n in enumerate([16, 40, 70, 25, 33])]
 
 
 def found(spark, docs, items=None, **settings):
-    benchmark = spark.createDataFrame([(i, t, 0) for i, t in enumerate(items or ITEMS)] + [(90, None, 0), (91, "  ", 0)],
+    benchmark = spark.createDataFrame([(i, t, 0) for i, t in enumerate(items or ITEMS)] + [(90, None, 0), (91, "  ", 0), (92, "?! ... -", 0)],
                                       "item_id long, text string, doc_id int")
     return {(r["doc_id"], r["item_id"]) for r in find_benchmark_items(spark, docs, benchmark, **settings).collect()}
 
@@ -16,7 +16,7 @@ def test_copies_and_paraphrases(spark):
     # Every fifth word changed, the end kept: made up to stand for a paraphrase.
     words = ITEMS[1].split()
     rewritten = " ".join(f"other{i}" if i % 5 == 2 and i < 35 else w for i, w in enumerate(words))
-    texts = clean + [put(0, ITEMS[0], 17), put(1, ITEMS[2].upper() + "!", 50), put(2, rewritten, 130), ITEMS[3], None, "",
+    texts = clean + [put(0, ITEMS[0] + " ?! ... -", 17), put(1, ITEMS[2].upper() + "!", 50), put(2, rewritten, 130), ITEMS[3], None, "",
                      put(4, ITEMS[4], 31) + " " + ITEMS[0], put(5, " ".join(ITEMS[1].split()[:12]), 9)]
     docs = documents(spark, texts, extra="item_id").repartition(3)
     wanted = {(80, 0), (81, 2), (82, 1), (83, 3), (86, 4), (86, 0)}

@@ -1,9 +1,10 @@
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.llm.rows import documents, sentence
-from wayfare.llm.repeated_passages import without_repeats
+from wayfare.llm.repeated_passages import repeated_spans, without_repeats
 
 
 def expected(texts, window):
@@ -33,3 +34,17 @@ def test_nothing_repeated_and_empty_table(spark):
     docs = documents(spark, ["a b c", None])
     assert sorted(r["n_removed"] for r in without_repeats(spark, docs).collect()) == [0, 0]
     assert without_repeats(spark, docs.limit(0)).count() == 0
+
+
+def test_more_words_than_letters():
+    rng = np.random.default_rng(1)
+    shared = rng.integers(0, 2**32, 12, dtype=np.uint32)
+    stretches = [np.concatenate([rng.integers(0, 2**32, n, dtype=np.uint32), shared]) for n in (30, 0, 41)]
+    expected = [[(30, 41)], [(0, 11)], [(41, 52)]]
+    assert repeated_spans(stretches, 10) == expected
+    assert repeated_spans(stretches, 10, letters=20) == expected
+
+
+def test_very_varied_surroundings_of_one_phrase():
+    words = np.arange(1_200_000, dtype=np.uint32)
+    assert repeated_spans([words, words[5:45]], 35) == [[(5, 44)], [(0, 39)]]

@@ -15,7 +15,8 @@ once and reduced to those words and their places. From there:
 
 The benchmark is the stated query set: it is taken ``items_at_once`` items at
 a time, and only that many are held by each task. Case and ASCII punctuation
-are ignored. Null and empty texts, of documents or items, match nothing. Rows
+are ignored. Null and empty texts, and those without
+words, match nothing, whether of documents or items. Rows
 that repeat a document id are reported once per item, with the best match.
 """
 
@@ -59,6 +60,9 @@ class Items:
         hashes: list[np.ndarray] = []
         for piece in word_slices(pa.array(texts, pa.string()), plain=True):
             hashes += [piece.hashes[a:b] for a, b in zip(piece.bounds[:-1], piece.bounds[1:])]
+        # An item of nothing but punctuation has no words to look for.
+        item_ids = [item for item, own in zip(item_ids, hashes) if len(own)]
+        hashes = [own for own in hashes if len(own)]
         vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]))
         return Items(item_ids, [np.searchsorted(vocabulary, h) for h in hashes], vocabulary)
 

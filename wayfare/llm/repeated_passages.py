@@ -35,6 +35,7 @@ from wayfare.session import scratch_path
 
 PHRASE_WORDS = 8
 _SHARD_WORDS = 400_000
+_LETTERS = 0x10FFFF - 0x800  # what Unicode has beside the surrogates and 0
 _PICK = "struct<phrase:long,first:int,last:int,times:int>"
 
 
@@ -122,13 +123,20 @@ def stretches(stored: DataFrame, picks: DataFrame, window: int) -> DataFrame:
     return stored.select("row_id", "packed").join(picks, "row_id").mapInArrow(cut, "phrase long, row_id long, first int, words binary")
 
 
-def _as_letters(words: np.ndarray) -> str:
-    """One letter per different word, leaving out the surrogates' range."""
-    numbers = np.unique(words, return_inverse=True)[1].astype("<u4") + 1
-    return np.where(numbers < 0xD800, numbers, numbers + 0x800).astype("<u4").tobytes().decode("utf-32-le")
+def _as_letters(words: np.ndarray, letters: int = _LETTERS) -> tuple[str, int]:
+    """Different words as different letters, leaving out the surrogates' range,
+    and the letters of a word: two, a first and a second one, if there are more
+    words than letters. Both kinds differ, so a find never starts inside a word."""
+    numbers = np.unique(words, return_inverse=True)[1].astype("<u4")
+    width = 1
+    if len(numbers) and numbers.max() >= letters:
+        half, width = letters // 2, 2
+        numbers = np.stack([numbers // half, half + numbers % half], axis=1).ravel()
+    numbers += 1
+    return np.where(numbers < 0xD800, numbers, numbers + 0x800).astype("<u4").tobytes().decode("utf-32-le"), width
 
 
-def repeated_spans(words: list[np.ndarray], window: int) -> list[list[tuple[int, int]]]:
+def repeated_spans(words: list[np.ndarray], window: int, letters: int = _LETTERS) -> list[list[tuple[int, int]]]:
     """First and last words, in each stretch, of what repeated windows cover.
 
     Windows found more than once among all ``words`` are confirmed; where
@@ -148,17 +156,17 @@ def repeated_spans(words: list[np.ndarray], window: int) -> list[list[tuple[int,
         return [[]] * len(words)
     cuts = np.flatnonzero((np.diff(confirmed) > 1) | (np.diff(stretch[confirmed]) > 0))
     begins, ends = confirmed[np.append(0, cuts + 1)], confirmed[np.append(cuts, len(confirmed) - 1)] + window
-    letters = _as_letters(text)
+    coded, width = _as_letters(text, letters)
     automaton = ahocorasick.Automaton()
-    for phrase in {letters[a:b] for a, b in zip(begins.tolist(), ends.tolist())}:
-        automaton.add_word(phrase, len(phrase))
+    for phrase in {coded[a * width:b * width] for a, b in zip(begins.tolist(), ends.tolist())}:
+        automaton.add_word(phrase, len(phrase) // width)
     automaton.make_automaton()
     known: dict[str, list[tuple[int, int]]] = {}
     out = []
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-        own = letters[a:b]
+        own = coded[a * width:b * width]
         if own not in known:
-            known[own] = _merged((end - length + 1, end) for end, length in automaton.iter(own))
+            known[own] = _merged((end // width - length + 1, end // width) for end, length in automaton.iter(own))
         out.append(known[own])
     return out
 

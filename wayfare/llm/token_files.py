@@ -44,6 +44,7 @@ _LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
 _PIECES = re.compile(rf" ?[{_LETTERS}]+|[^{_LETTERS}]*?[^{_LETTERS}\s'](?= ?[{_LETTERS}])|[^{_LETTERS}]+[{_LETTERS}]*")
 _OTHER_LETTERS = re.compile(r"[^\x00-\xff‐-‧]")
 _PIECES_KEPT = 1_000_000
+_WORDS_AT_ONCE = 500
 
 
 class PieceEncoder:
@@ -60,6 +61,8 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.id_type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        # A byte-level token has one character for each of its bytes.
+        self.token_bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -71,15 +74,46 @@ class PieceEncoder:
             return [text]
         return _PIECES.findall(text)
 
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of words that begin with a space, encoded as one text: the
+        tokenizer splits it at the same spaces, and the bytes of its tokens say
+        where. Nothing if they don't."""
+        [encoded] = self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
+        ids = np.array(encoded.ids, dtype=self.id_type)
+        ends, wanted = np.cumsum(self.token_bytes[ids]), np.cumsum([len(word.encode()) for word in words])
+        last = np.minimum(np.searchsorted(ends, wanted), len(ids) - 1)
+        if not np.array_equal(ends[last], wanted):
+            return {}
+        data, cuts = ids.tobytes(), ((last + 1) * ids.itemsize).tolist()
+        return dict(zip(words, [data[a:b] for a, b in zip([0, *cuts], cuts)]))
+
+    def _encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
+        """The ids of pieces not met before."""
+        words = [piece for piece in pieces if piece[0] == " " and piece[1:].isalpha()]
+        out: dict[str, bytes] = {}
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            out |= self._encode_words(words[first:first + _WORDS_AT_ONCE])
+        others = list(pieces.difference(out))
+        return out | dict(zip(others, self._encode(others)))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes."""
-        if len(self.known) > _PIECES_KEPT:
-            self.known.clear()
-        known = self.known
         pieces = [self._pieces(text) for text in texts]
-        new = list(set().union(*pieces).difference(known))
-        known.update(zip(new, self._encode(new)))
-        return [b"".join([known[p] for p in ps]) for ps in pieces]
+        ids = [list(map(self.known.get, own)) for own in pieces]
+        gaps = [(i, at) for i, own in enumerate(ids) for at in _places_of_none(own)]
+        new = self._encode_pieces({pieces[i][at] for i, at in gaps})
+        for i, at in gaps:
+            ids[i][at] = new[pieces[i][at]]
+        if len(self.known) < _PIECES_KEPT:  # frequent pieces are met early
+            self.known.update(new)
+        return [b"".join(own) for own in ids]
+
+
+def _places_of_none(values: list) -> Iterator[int]:
+    at = -1
+    for _ in range(values.count(None)):
+        at = values.index(None, at + 1)
+        yield at
 
 
 @lru_cache(maxsize=1)

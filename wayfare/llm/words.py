@@ -81,9 +81,9 @@ def _hash_slice(row: int, data: np.ndarray, offsets: np.ndarray) -> WordSlice:
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
     with np.errstate(over="ignore"):
-        powers = powers(BASE, len(data))
+        weights = powers(BASE, len(data))
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:-1], out=sums[1:])
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * weights[:-1], out=sums[1:])
         hashes = mix((sums[ends] - sums[starts]) * powers(INVERSE, len(data))[starts])
     return WordSlice(row, data, hashes, starts, ends, np.searchsorted(starts, offsets))
 

@@ -18,33 +18,31 @@ from wayfare.session import scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a toxicity score below a half."""
+    """Documents with a toxicity score below a half; null texts count as empty."""
     lexicon = learn_lexicon(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     scored = score_texts(docs.select(F.struct("*").alias("row"), "text"), lexicon)
     return scored.where("score < 0.5").select("row.*")
 
 
-def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Rows (row, number), stored so that the numbers stay; document ids may
-    be missing or repeated."""
-    numbered = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number"))
-    return store_and_reload(spark, numbered, scratch_path(spark, "numbered-documents"))
-
-
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each near-duplicate group."""
-    numbered = number_rows(spark, docs)
+    """The first document of each near-duplicate group; null and empty texts
+    are like no other. Rows are numbered in a stored table, so that the numbers
+    stay, for document ids may be missing or repeated."""
+    numbered = store_and_reload(spark, docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")),
+                                scratch_path(spark, "numbered-documents"))
     groups = similar_groups(spark, numbered.select(F.col("number").alias("doc_id"), "row.text"))
     kept = groups.where("doc_id = class_id").select(F.col("doc_id").alias("number"))
     return numbered.join(kept, "number", "left_semi").select("row.*")
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    numbered = number_rows(spark, docs)
-    found = find_benchmark_items(spark, numbered.select(F.col("number").alias("doc_id"), "row.text"),
+    """Documents that hold no benchmark item; null and empty texts hold none.
+    Texts decide, not ids: equal texts go or stay together."""
+    text_hash = F.xxhash64("text")
+    found = find_benchmark_items(spark, docs.select(text_hash.alias("doc_id"), "text"),
                                  spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return numbered.join(found.select(F.col("doc_id").alias("number")), "number", "left_anti").select("row.*")
+    return docs.join(found.select("doc_id").distinct().withColumnRenamed("doc_id", "_found"),
+                     text_hash == F.col("_found"), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -59,9 +59,12 @@ def frequent_flyers(legs: DataFrame, passengers: DataFrame, k: int = 100) -> Dat
     two rows. The top k is a bounded top-k (each task keeps its own k best),
     so only k rows are broadcast to the passenger scan.
     """
-    top = (legs_per_passenger(legs)
-           .orderBy(F.desc("n_flights"), F.asc("passenger_id"))
-           .limit(k))
+    return name_most_frequent(legs_per_passenger(legs), passengers, k)
+
+
+def name_most_frequent(counts: DataFrame, passengers: DataFrame, k: int) -> DataFrame:
+    """``frequent_flyers`` from legs counted per passenger."""
+    top = counts.orderBy(F.desc("n_flights"), F.asc("passenger_id")).limit(k)
     named = F.broadcast(top).join(passengers, "passenger_id", "inner")
     return (named.select("passenger_id", "n_flights", "first_name", "last_name")
             .orderBy(*_name_order()))

@@ -70,13 +70,18 @@ def _most_first(pairs: DataFrame) -> DataFrame:
     return pairs.orderBy(F.desc("n_flights_together"), "passenger_1", "passenger_2")
 
 
+def most_together(pairs: DataFrame, more_than: int) -> DataFrame:
+    """Counted pairs above a number, most first."""
+    return _most_first(pairs.where(F.col("n_flights_together") > more_than).select(*PAIR_COLUMNS))
+
+
 def flown_together(legs: DataFrame, more_than: int = 3) -> DataFrame:
     """Pairs with more than ``more_than`` co-travel rows, most first."""
-    pairs = shared_flight_counts(legs).where(F.col("n_flights_together") > more_than)
-    return _most_first(pairs.select(*PAIR_COLUMNS))
+    return most_together(shared_flight_counts(legs), more_than)
 
 
-def _echo_bounds(pairs: DataFrame, start, end) -> DataFrame:
+def echo_bounds(pairs: DataFrame, start: str | _dt.date, end: str | _dt.date) -> DataFrame:
+    """Add a range's bounds, as text."""
     lo, hi = parse_bound(start), parse_bound(end)
     return pairs.select(*PAIR_COLUMNS,
                         F.lit(lo.strftime("%Y-%m-%d")).alias("from_date"),
@@ -97,8 +102,8 @@ def flown_together_between(legs: DataFrame, more_than: int = 5,
     in_range = date_range_filter("flight_date", start, end, include_start)
     high = seat_copies(legs.where(in_range))
     low = seat_copies(legs.where(in_range)) if both_in_range else seat_copies(legs)
-    pairs = _pair_counts(low, high).where(F.col("n_flights_together") > more_than)
-    return _most_first(_echo_bounds(pairs, start, end))
+    pairs = _pair_counts(low, high)
+    return echo_bounds(most_together(pairs, more_than), start, end)
 
 
 def flown_together_half_open(legs: DataFrame, more_than: int = 5,

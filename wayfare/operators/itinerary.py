@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from wayfare.functions.columns import is_home, normalize_code
 from wayfare.operators.ordered import count_before, file_order, leg_order
+from wayfare.plans.storage import store_and_reload
+from wayfare.session import scratch_path
 
 
 def crossing_legs(legs: DataFrame) -> DataFrame:
@@ -26,23 +28,41 @@ def crossing_legs(legs: DataFrame) -> DataFrame:
                       & (F.col("origin") != F.col("destination")))
 
 
-def _legs_before_first(rows: DataFrame, levels: Sequence[Sequence[str]], home: str) -> DataFrame:
-    outer, inner = levels[0], [c for level in levels[1:] for c in level]
-    so_far = (Window.partitionBy("passenger_id", *outer).orderBy(*inner)
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    parts = (rows.select("passenger_id", *outer, F.max(is_home("destination", home)).over(so_far).alias("_arrived"))
-             .groupBy("passenger_id", *outer)
-             .agg(F.count_if(~F.col("_arrived")).alias("_before"), F.max("_arrived").alias("_arrived")))
-    earlier = (Window.partitionBy("passenger_id").orderBy(*outer)
-               .rowsBetween(Window.unboundedPreceding, -1))
-    return (parts.withColumn("_done", F.coalesce(F.max("_arrived").over(earlier), F.lit(False)))
+def legs_before_arrival(rows: DataFrame, part: str, order: Sequence[str], home: str) -> DataFrame:
+    """Per passenger and ``part`` of its travel (a day, or a file), the legs
+    before the first arrival home in that part, all if there is none, and
+    whether there is one: (passenger_id, part, n_before, arrived).
+
+    Nothing is sorted: first arrivals are minima, stored and joined back to the
+    legs. The counts are grouped by another column than they are joined on, so
+    that Spark can split a passenger of very many legs a day over tasks.
+    """
+    spark = rows.sparkSession
+    keyed = rows.select("passenger_id", part, F.coalesce(F.col(part).cast("string"), F.lit("")).alias("_part"),
+                        F.struct(*order).alias("_place"), is_home("destination", home).alias("_home"))
+    arrivals = keyed.where("_home").groupBy("passenger_id", "_part").agg(F.min("_place").alias("_first"))
+    arrivals = store_and_reload(spark, arrivals, scratch_path(spark, "first-arrivals"))
+    arrived = F.col("_first").isNotNull()
+    return (keyed.join(arrivals, ["passenger_id", "_part"], "left").groupBy("passenger_id", part)
+            .agg(F.count_if(~arrived | (F.col("_place") < F.col("_first"))).alias("n_before"), F.max(arrived).alias("arrived")))
+
+
+def legs_until_home(parts: DataFrame, part: str) -> DataFrame:
+    """``legs_before_home`` from the summaries of ``legs_before_arrival``; a
+    passenger's window holds one row for each part."""
+    earlier = Window.partitionBy("passenger_id").orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    return (parts.withColumn("_done", F.coalesce(F.max("arrived").over(earlier), F.lit(False)))
             .where(~F.col("_done")).groupBy("passenger_id")
-            .agg(F.sum("_before").cast("bigint").alias("longest_run"))
+            .agg(F.sum("n_before").cast("bigint").alias("longest_run"))
             .orderBy(F.desc("longest_run"), "passenger_id"))
 
 
-def legs_before_home(legs: DataFrame, home: str = "uk",
-                     order: Sequence[Sequence[str]] | None = None) -> DataFrame:
+def legs_before_home_by_day(legs: DataFrame, home: str = "uk") -> DataFrame:
+    """``legs_before_arrival`` for each passenger's days."""
+    return legs_before_arrival(crossing_legs(legs), "flight_date", ["flight_id", "destination", "origin"], home)
+
+
+def legs_before_home(legs: DataFrame, home: str = "uk") -> DataFrame:
     """Per passenger, the crossing legs flown before the first one whose
     destination is home (ignoring case, not white space); all of them when
     it never comes home. Revisited countries count again, a first leg home
@@ -51,7 +71,7 @@ def legs_before_home(legs: DataFrame, home: str = "uk",
     Legs are counted within each passenger's day first; only one row per
     passenger and day then meets in the passenger's own window.
     """
-    return _legs_before_first(crossing_legs(legs), order or leg_order(), home)
+    return legs_until_home(legs_before_home_by_day(legs, home), "flight_date")
 
 
 def _stretches(rows: DataFrame, levels: Sequence[Sequence[str]], home: Column,
@@ -245,7 +265,7 @@ def legs_before_home_file_order(conformed: DataFrame, home: str = "uk") -> DataF
     rows = file_ordered_rows(conformed)
     kept = rows.where(F.col("origin").isNotNull() & F.col("destination").isNotNull()
                       & (F.col("origin") != F.col("destination")))
-    return _legs_before_first(kept, file_order(), home)
+    return legs_until_home(legs_before_arrival(kept, "source_file", ["line_no"], home), "source_file")
 
 
 def longest_run_abroad_file_order(conformed: DataFrame, home: str = "uk") -> DataFrame:

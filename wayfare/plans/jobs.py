@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wayfare.operators import activity, approx, companions, contacts, graph, itinerary, profiles, quality
 from wayfare.plans import report
+from wayfare.plans.refresh import ReportStore, refreshed_rows
 from wayfare.plans.storage import store_and_reload
 from wayfare.sources.csv_files import (read_csv_report, read_passengers_csv, write_csv_report,
                                        write_passengers_csv)
@@ -228,6 +229,17 @@ def report_frame_variant_job(spark: SparkSession, tables_dir: str,
                                    read_passengers(spark, tables_dir), target)
 
 
+def refresh_reports_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the flight files' rows to the travel history, write the five reports
+    under ``out_dir`` and return their rows."""
+    store = ReportStore(spark, scratch_path(spark, "report-store"))
+    store.start(read_flight_legs(spark, tables_dir))
+    store.add_files(read_leg_rows(spark, tables_dir))
+    passengers = read_passengers(spark, tables_dir)
+    store.write(passengers, out_dir or scratch_path(spark, "refreshed-report"))
+    return refreshed_rows(store.reports(passengers))
+
+
 def write_report_csv_job(spark: SparkSession, tables_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """flown_together written as one CSV file, then read back with each data

@@ -53,6 +53,11 @@ class ReportParams:
     end: str | _dt.date = "2017-03-31"
 
 
+# Headers by report; each report's folder has its name.
+HEADERS = {"flights_per_month": MONTH_HEADER, "frequent_flyers": FLYERS_HEADER, "legs_before_home": RUN_HEADER,
+           "legs_before_home_file_order": RUN_HEADER, "flown_together": PAIRS_HEADER, "flown_together_between": RANGE_HEADER}
+
+
 def _write_all(spark: SparkSession, reports: list[tuple[str, DataFrame, str, list[str]]]) -> DataFrame:
     counts = []
     for name, df, folder, header in reports:
@@ -61,6 +66,11 @@ def _write_all(spark: SparkSession, reports: list[tuple[str, DataFrame, str, lis
     return spark.createDataFrame(counts, "report string, n_rows bigint")
 
 
+def write_reports(spark: SparkSession, reports: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write each report as a CSV folder of its name under ``out_dir``."""
+    return _write_all(spark, [(name, df, f"{out_dir.rstrip('/')}/{name}", HEADERS[name]) for name, df in reports.items()])
+
+
 def run_report(spark: SparkSession, legs: DataFrame, passengers: DataFrame, out_dir: str,
                params: ReportParams = ReportParams(),
                itinerary_report=None) -> DataFrame:
@@ -70,23 +80,17 @@ def run_report(spark: SparkSession, legs: DataFrame, passengers: DataFrame, out_
     ``itinerary_report`` replaces the legs-before-home measure (for example
     the file-order variant); it gets the persisted legs and the home code.
     """
-    out = out_dir.rstrip("/")
     shared = legs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         runs = (itinerary_report(shared, params.home) if itinerary_report
                 else itinerary.legs_before_home(shared, params.home))
-        run_name = getattr(itinerary_report, "report_name", "legs_before_home")
-        reports = [
-            ("flights_per_month", activity.flights_per_month(shared), MONTH_HEADER),
-            ("frequent_flyers", activity.frequent_flyers(shared, passengers, params.k),
-             FLYERS_HEADER),
-            (run_name, runs, RUN_HEADER),
-            ("flown_together", companions.flown_together(shared, params.more_than), PAIRS_HEADER),
-            ("flown_together_between",
-             companions.flown_together_between(shared, params.range_more_than, params.start,
-                                               params.end), RANGE_HEADER),
-        ]
-        return _write_all(spark, [(n, df, f"{out}/{n}", h) for n, df, h in reports])
+        return write_reports(spark, {
+            "flights_per_month": activity.flights_per_month(shared),
+            "frequent_flyers": activity.frequent_flyers(shared, passengers, params.k),
+            getattr(itinerary_report, "report_name", "legs_before_home"): runs,
+            "flown_together": companions.flown_together(shared, params.more_than),
+            "flown_together_between": companions.flown_together_between(shared, params.range_more_than, params.start, params.end),
+        }, out_dir)
     finally:
         shared.unpersist()
 

@@ -84,7 +84,8 @@ def travel_groups(legs: DataFrame, more_than: int = 3) -> DataFrame:
     """Connected components of the companion graph: each node with its
     group id (smallest member id) and group size."""
     parts = connected_components(companion_edges(legs, more_than))
-    sizes = parts.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    # Kept before the join, so that a giant group can be split.
+    sizes = _keep(parts.groupBy("component").agg(F.count(F.lit(1)).alias("group_size")))
     return (parts.join(sizes, "component")
             .select(F.col("node").alias("passenger_id"), F.col("component").alias("group_id"),
                     F.col("group_size").cast("bigint")))
@@ -137,7 +138,8 @@ def companion_rank(legs: DataFrame, more_than: int = 3, damping: float = 0.85,
     directed = (edges.select(F.col("passenger_1").alias("u"), F.col("passenger_2").alias("v"), "weight")
                 .unionByName(edges.select(F.col("passenger_2").alias("u"),
                                           F.col("passenger_1").alias("v"), "weight")))
-    out_weight = directed.groupBy("u").agg(F.sum("weight").alias("_total"))
+    # Kept before the join, so that a passenger of very many companions can be split.
+    out_weight = _keep(directed.groupBy("u").agg(F.sum("weight").alias("_total")))
     transition = _keep(directed.join(out_weight, "u")
                        .select("u", "v", (F.col("weight") / F.col("_total")).alias("p")))
     n = out_weight.count()

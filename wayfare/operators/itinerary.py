@@ -2,9 +2,10 @@
 
 A passenger's legs are ordered by date, flight id, destination and origin
 (nulls first); rows that tie on all of them are interchangeable. None of
-these reports uses a window over all legs of a passenger: legs are ordered
-within one passenger's day, and what a day carries into the next is worked
-out over one row per passenger and day.
+these reports uses a window over all legs of a passenger: trips, breaks and
+stretches order legs within one passenger's day, legs before home only compare
+them with the day's first arrival, and what a day carries into the next is
+worked out over one row per passenger and day.
 """
 
 from __future__ import annotations

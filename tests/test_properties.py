@@ -3,12 +3,16 @@ repeats, plus small made-up cases for the decisions that the large tables
 do not pin down."""
 
 import datetime as dt
+import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.compare import spark_rows
+from tests.compare import assert_same_rows, rows_of, spark_rows
+from tests.conftest import duck_query
 from wayfare.operators import activity, companions, itinerary, quality
+from wayfare.operators.ordered import count_before, in_blocks
 from wayfare.sources.tables import LEG_SCHEMA, read_flight_legs
 
 
@@ -94,22 +98,49 @@ def test_repeats_multiply_pairs(spark):
     assert companions.flown_together_distinct(legs, 0).collect()[0].n_flights_together == 1
 
 
-@pytest.mark.parametrize("levels", [
-    [["flight_date"], ["flight_id"], ["destination", "origin"]],
-    [["flight_date"], ["flight_id", "destination", "origin"]],
-    [["flight_date", "flight_id", "destination", "origin"]],
-])
-def test_prefix_count_equals_a_plain_window(spark, odd, levels):
-    from pyspark.sql import Window
+@pytest.fixture
+def many_blocks(spark):
+    """Keep Spark from joining small ranges, so that even few rows form several blocks."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
-    from wayfare.operators.ordered import count_before
 
+@pytest.mark.parametrize("order", [["flight_date", "flight_id", "destination", "origin"],
+                                   ["flight_id", "destination", "origin", "flight_date"]])
+def test_prefix_count_equals_a_plain_window(spark, odd, many_blocks, order):
     legs = (read_flight_legs(spark, odd).where(F.col("passenger_id").isNotNull()).distinct()
             .withColumn("flag", F.when(F.lower("destination") == "uk", 2).otherwise(1)))
-    cols = [c for level in levels for c in level]
-    w = (Window.partitionBy("passenger_id").orderBy(*[F.col(c).asc_nulls_first() for c in cols])
+    w = (Window.partitionBy("passenger_id").orderBy(*[F.col(c).asc_nulls_first() for c in order])
          .rowsBetween(Window.unboundedPreceding, -1))
     expected = legs.withColumn("n", F.coalesce(F.sum("flag").over(w), F.lit(0)))
-    got = count_before(legs, ["passenger_id"], levels, "flag", "n")
+    got = count_before(legs, "passenger_id", order, "flag", "n")
     assert got.columns == expected.columns
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def _one_day_of_one_passenger(spark):
+    """Made-up legs, all of one passenger on one day, with nulls, repeats and codes to trim."""
+    pick = random.Random(5)
+    codes = ["uk", " UK", "fr", "de", "es", None]
+    rows = [(7, pick.randrange(900), pick.choice(codes), pick.choice(codes), D(2017, 1, 1)) for _ in range(1500)]
+    return _legs(spark, rows + rows[:200])
+
+
+def test_one_busy_day_is_split_into_blocks(spark, many_blocks):
+    blocks = in_blocks(_one_day_of_one_passenger(spark), "passenger_id", ["flight_date", "flight_id"])
+    sizes = [r["count"] for r in blocks.groupBy("_block").count().collect()]
+    assert len(sizes) >= 6 and max(sizes) < 600
+
+
+@pytest.mark.parametrize("report, sql", [
+    (itinerary.trips_from_home, itinerary.TRIPS_FROM_HOME_SQL),
+    (itinerary.itinerary_breaks, itinerary.ITINERARY_BREAKS_SQL),
+    (itinerary.longest_run_abroad, itinerary.LONGEST_RUN_ABROAD_SQL),
+    (itinerary.stretch_lengths_histogram, itinerary.STRETCH_LENGTHS_HISTOGRAM_SQL),
+])
+@pytest.mark.parametrize("one_day", [True, False])
+def test_ordered_reports_do_not_depend_on_blocks(spark, odd, tmp_path, many_blocks, report, sql, one_day):
+    legs = _one_day_of_one_passenger(spark) if one_day else read_flight_legs(spark, odd)
+    legs.toPandas().to_parquet(tmp_path / "flight_legs.parquet")
+    assert_same_rows(spark_rows(report(legs)), rows_of(duck_query(sql, str(tmp_path))))

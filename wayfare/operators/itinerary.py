@@ -3,23 +3,26 @@
 A passenger's legs are ordered by date, flight id, destination and origin
 (nulls first); rows that tie on all of them are interchangeable. None of
 these reports uses a window over all legs of a passenger: trips, breaks and
-stretches order legs within one passenger's day, legs before home only compare
-them with the day's first arrival, and what a day carries into the next is
-worked out over one row per passenger and day.
+stretches order legs within blocks of limited size and hand on one summary per
+block (see ``ordered``); legs before home only compare legs with the day's first
+arrival, and then look at one row per passenger and day.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.functions.columns import is_home, normalize_code
-from wayfare.operators.ordered import count_before, file_order, leg_order
+from wayfare.operators.ordered import count_before, earlier_blocks, hand_on, in_block, in_blocks, store_blocks
 from wayfare.plans.storage import store_and_reload
 from wayfare.session import scratch_path
 
+LEG_ORDER = ["flight_date", "flight_id", "destination", "origin"]
+FILE_ORDER = ["source_file", "line_no"]
+
 
 def crossing_legs(legs: DataFrame) -> DataFrame:
     """Legs of known passengers whose origin and destination differ by exact,
@@ -75,7 +78,7 @@ def legs_before_home(legs: DataFrame, home: str = "uk") -> DataFrame:
     return legs_until_home(legs_before_home_by_day(legs, home), "flight_date")
 
 
-def _stretches(rows: DataFrame, levels: Sequence[Sequence[str]], home: Column,
+def _stretches(rows: DataFrame, order: Sequence[str], home: Column,
                origin: str = "origin", destination: str = "destination") -> DataFrame:
     """Rows (passenger_id, _stretch, _n): distinct non-home codes per stretch;
     0 where nothing lies between two home codes.
@@ -87,11 +90,10 @@ def _stretches(rows: DataFrame, levels: Sequence[Sequence[str]], home: Column,
     """
     origin_home = F.coalesce(F.lower(origin) == home, F.lit(False)).cast("int")
     dest_home = F.coalesce(F.lower(destination) == home, F.lit(False)).cast("int")
-    cols = list(dict.fromkeys(["passenger_id", origin, destination]
-                              + [c for lvl in levels for c in lvl]))
+    cols = list(dict.fromkeys(["passenger_id", origin, destination, *order]))
     flagged = rows.select(*cols, origin_home.alias("_oh"), dest_home.alias("_dh"),
                           (origin_home + dest_home).alias("_homes"))
-    staged = count_before(flagged, ["passenger_id"], levels, "_homes", "_before")
+    staged = count_before(flagged, "passenger_id", order, "_homes", "_before")
     both = F.array(F.struct(F.col("_before").alias("_stretch"), F.col(origin).alias("_code"),
                             F.col("_oh").alias("_home")),
                    F.struct((F.col("_before") + F.col("_oh")).alias("_stretch"),
@@ -105,8 +107,8 @@ def _longest(stretches: DataFrame) -> DataFrame:
     return stretches.groupBy("passenger_id").agg(F.max("_n").cast("bigint").alias("longest_run"))
 
 
-def _longest_stretch(rows: DataFrame, levels: Sequence[Sequence[str]], home: str) -> DataFrame:
-    return _longest(_stretches(rows, levels, F.lit(home.lower()))).orderBy(F.desc("longest_run"), "passenger_id")
+def _longest_stretch(rows: DataFrame, order: Sequence[str], home: str) -> DataFrame:
+    return _longest(_stretches(rows, order, F.lit(home.lower()))).orderBy(F.desc("longest_run"), "passenger_id")
 
 
 def longest_run_abroad(legs: DataFrame, home: str = "uk") -> DataFrame:
@@ -118,18 +120,18 @@ def longest_run_abroad(legs: DataFrame, home: str = "uk") -> DataFrame:
     code ends a stretch, and the parts before the first and after the last
     home code are stretches too. A passenger who never leaves home scores 0.
     The stretch of each code is the number of home codes before it, found
-    by the level-by-level prefix count; stretches are then counted with
-    ordinary grouped aggregation.
+    by a running count over blocks; stretches are then counted with ordinary
+    grouped aggregation.
     """
     rows = legs.where(F.col("passenger_id").isNotNull())
-    return _longest_stretch(rows, leg_order(), home)
+    return _longest_stretch(rows, LEG_ORDER, home)
 
 
 def stretch_lengths_histogram(legs: DataFrame, home: str = "uk") -> DataFrame:
     """How many stretches away from home have each number of distinct
     countries, with the stretches of ``longest_run_abroad``."""
     rows = legs.where(F.col("passenger_id").isNotNull())
-    return (_stretches(rows, leg_order(), F.lit(home.lower())).where("_n > 0")
+    return (_stretches(rows, LEG_ORDER, F.lit(home.lower())).where("_n > 0")
             .groupBy(F.col("_n").alias("n_countries")).agg(F.count("*").alias("n_stretches")).orderBy("n_countries"))
 
 
@@ -138,14 +140,12 @@ def longest_run_from_own_home(legs: DataFrame, homes: DataFrame) -> DataFrame:
     (passenger_id, home_country), and codes compared in their normal form.
     Passengers without a home have no row.
 
-    The home reaches the legs by passenger and day, so that the legs of one
-    passenger never have to meet in one task.
+    Nothing but the sort into blocks follows the join with the homes, so Spark can
+    split a passenger of very many legs there.
     """
-    rows = _by_day(legs.where(F.col("passenger_id").isNotNull()))
-    days = rows.select("passenger_id", "_day").distinct().join(homes.where(F.col("home_country").isNotNull()), "passenger_id")
-    coded = rows.join(days, ["passenger_id", "_day"]).withColumns(
+    coded = legs.join(homes.where(F.col("home_country").isNotNull()), "passenger_id").withColumns(
         {"_from": normalize_code("origin"), "_to": normalize_code("destination")})
-    return _longest(_stretches(coded, leg_order(), F.col("home_country"), "_from", "_to"))
+    return _longest(_stretches(coded, LEG_ORDER, F.col("home_country"), "_from", "_to"))
 
 
 def passenger_itineraries(legs: DataFrame) -> DataFrame:
@@ -166,27 +166,14 @@ def passenger_itineraries(legs: DataFrame) -> DataFrame:
                            F.size("_legs").cast("bigint").alias("n_legs"))
 
 
-def normalized_legs(legs: DataFrame) -> DataFrame:
-    """Legs with passenger, origin and destination present, codes trimmed and
-    lower-cased."""
-    return (legs.where(F.col("passenger_id").isNotNull() & F.col("origin").isNotNull()
-                       & F.col("destination").isNotNull())
-            .select("passenger_id", "flight_id", normalize_code("origin").alias("origin"),
-                    normalize_code("destination").alias("destination"), "flight_date"))
-
-
-def _by_day(rows: DataFrame) -> DataFrame:
-    """``rows`` with their day as a number that is never null; a missing date
-    is the first day. Windows and joins on it share one partitioning."""
-    return rows.withColumn("_day", F.coalesce(F.unix_date("flight_date"), F.lit(-2**31)))
-
-
-def _in_day() -> WindowSpec:
-    return Window.partitionBy("passenger_id", "_day").orderBy("flight_id", "destination", "origin")
-
-
-def _over_days() -> WindowSpec:
-    return Window.partitionBy("passenger_id").orderBy("_day")
+def _normalized_blocks(legs: DataFrame) -> DataFrame:
+    """Legs with passenger, origin and destination present in blocks by day and
+    flight, codes trimmed and lower-cased. Codes are no range columns: legs that
+    only become equal in normal form share a block."""
+    present = legs.where(F.col("passenger_id").isNotNull() & F.col("origin").isNotNull()
+                         & F.col("destination").isNotNull())
+    return in_blocks(present.select("passenger_id", *LEG_ORDER), "passenger_id", ["flight_date", "flight_id"]).withColumns(
+        {"origin": normalize_code("origin"), "destination": normalize_code("destination")})
 
 
 def trips_from_home(legs: DataFrame, home: str = "uk") -> DataFrame:
@@ -197,33 +184,38 @@ def trips_from_home(legs: DataFrame, home: str = "uk") -> DataFrame:
     open at the end has a null return date.
 
     Whether a trip is open before a leg is what the last departure from or
-    arrival at home before it left behind. Each day is summed up as if no
-    trip were open when it begins; a window over one row per passenger and
-    day then says which days begin on a trip and how many trips began before.
+    arrival at home before it left behind. Trips are first numbered as if none
+    were open when a block begins. Where one is, the block's first departure, if no
+    arrival comes before it, goes on with that trip instead of starting one.
     """
     home = home.lower()
-    earlier, so_far = (_in_day().rowsBetween(Window.unboundedPreceding, last) for last in (-1, Window.currentRow))
-    earlier_days = _over_days().rowsBetween(Window.unboundedPreceding, -1)
-    rows = _by_day(normalized_legs(legs)).withColumn("_open_after", F.when(F.col("destination") == home, False)
-                                                     .when(F.col("origin") == home, True))
-    departs = F.coalesce("_open_after", F.lit(False))
-    open_today = F.last("_open_after", ignorenulls=True).over(earlier)
-    place = F.when(F.col("_open_after").isNotNull(), F.struct("flight_id", "destination", "origin"))
-    days = (rows.withColumn("_open_today", open_today).groupBy("passenger_id", "_day")
-            .agg(F.count_if(departs & ~F.coalesce("_open_today", F.lit(False))).alias("_starts"),
-                 F.max(departs & F.col("_open_today").isNull()).alias("_departs_first"),
-                 F.max_by("_open_after", place).alias("_open_at_end")))
-    days = days.withColumn("_open_before", F.coalesce(
-        F.last("_open_at_end", ignorenulls=True).over(earlier_days), F.lit(False)))
-    went_on = (F.col("_open_before") & F.col("_departs_first")).cast("int")
-    days = days.withColumn("_starts", F.col("_starts") - went_on).select(
-        "passenger_id", "_day", "_open_before", F.coalesce(F.sum("_starts").over(earlier_days), F.lit(0)).alias("_trips_before"))
-    seen = rows.join(days, ["passenger_id", "_day"]).withColumn("_on_trip", F.coalesce(open_today, "_open_before"))
-    seen = seen.withColumn("_starts", departs & ~F.col("_on_trip"))
-    trip_no = F.col("_trips_before") + F.sum(F.col("_starts").cast("int")).over(so_far)
-    return (seen.withColumn("trip_no", trip_no).where(F.col("_on_trip") | F.col("_starts"))
+    in_order, blocks_before = in_block("passenger_id", LEG_ORDER), earlier_blocks("passenger_id")
+    rows = _normalized_blocks(legs).withColumn(
+        "_open_after", F.when(F.col("destination") == home, False).when(F.col("origin") == home, True))
+    rows = rows.withColumn("_open_here", F.last("_open_after", ignorenulls=True).over(
+        in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    departs, open_here = (F.coalesce(c, F.lit(False)) for c in ("_open_after", "_open_here"))
+    rows = store_blocks(rows.withColumn("_starts", F.count_if(departs & ~open_here).over(
+        in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+
+    place = F.when(F.col("_open_after").isNotNull(), F.struct(*LEG_ORDER))
+    sums = (rows.groupBy("passenger_id", "_block")
+            .agg(F.max("_starts").alias("_n"), F.max(departs & F.col("_open_here").isNull()).alias("_departs_first"),
+                 F.max_by("_open_after", place).alias("_open_at_end"))
+            .withColumn("_open_before", F.coalesce(F.last("_open_at_end", ignorenulls=True).over(blocks_before), F.lit(False)))
+            .withColumn("_goes_on", (F.col("_open_before") & F.col("_departs_first")).cast("int")))
+    sums = sums.select("passenger_id", "_block", "_open_before", "_goes_on",
+                       F.sum(F.col("_n") - F.col("_goes_on")).over(blocks_before).alias("_trips_before"))
+
+    met_home = departs | F.col("_open_here").isNotNull()
+    on_trip = F.coalesce("_open_here", "_open_before", F.lit(False))
+    trip_no = (F.col("_starts") + F.coalesce("_trips_before", F.lit(0))
+               - F.when(met_home, F.coalesce("_goes_on", F.lit(0))).otherwise(0))
+    return (hand_on(rows, sums, "passenger_id").where(on_trip | departs)
+            .select("passenger_id", trip_no.alias("trip_no"), "flight_date", "destination", "_open_after",
+                    (departs & ~on_trip).alias("_begins"))
             .groupBy("passenger_id", "trip_no")
-            .agg(F.max(F.when(F.col("_starts"), F.col("flight_date"))).alias("depart_date"),
+            .agg(F.max(F.when(F.col("_begins"), F.col("flight_date"))).alias("depart_date"),
                  F.max(F.when(~F.col("_open_after"), F.col("flight_date"))).alias("return_date"),
                  F.count(F.lit(1)).alias("n_legs"),
                  F.count_distinct(F.when(F.col("destination") != home, F.col("destination"))).alias("n_countries")))
@@ -234,24 +226,23 @@ def itinerary_breaks(legs: DataFrame) -> DataFrame:
 
     Codes are normalized and repeated rows kept once; legs are numbered per
     passenger in itinerary order (leg_no from 1). The previous leg is the one
-    before in the day; a day's first leg follows the last leg of the latest
-    day before, which one row per passenger and day carries over.
+    before in the block; a block's first leg follows the last leg of the block
+    before.
     """
-    whole = F.struct("flight_id", "destination", "origin")
-    in_day, over_days = _in_day(), _over_days()
-    earlier_days = over_days.rowsBetween(Window.unboundedPreceding, -1)
-    rows = _by_day(normalized_legs(legs))
-    rows = rows.withColumn("_repeats", F.lag(whole).over(in_day).eqNullSafe(whole)).where(~F.col("_repeats"))
-    days = (rows.groupBy("passenger_id", "_day")
-            .agg(F.count(F.lit(1)).alias("_legs"), F.max_by("destination", whole).alias("_last"))
-            .select("passenger_id", "_day", F.coalesce(F.sum("_legs").over(earlier_days), F.lit(0)).alias("_legs_before"),
-                    F.lag("_last").over(over_days).alias("_last_before")))
-    return (rows.join(days, ["passenger_id", "_day"])
-            .withColumn("leg_no", F.col("_legs_before") + F.row_number().over(in_day))
-            .withColumn("previous_destination", F.coalesce(F.lag("destination").over(in_day), "_last_before"))
+    whole = F.struct(*LEG_ORDER)
+    in_order, blocks_before = in_block("passenger_id", LEG_ORDER), earlier_blocks("passenger_id")
+    rows = _normalized_blocks(legs)
+    rows = rows.withColumn("_repeats", F.lag(whole).over(in_order).eqNullSafe(whole)).where(~F.col("_repeats"))
+    rows = store_blocks(rows.drop("_repeats").withColumns(
+        {"_leg": F.row_number().over(in_order), "_previous": F.lag("destination").over(in_order)}))
+    sums = rows.groupBy("passenger_id", "_block").agg(F.max("_leg").alias("_n"), F.max_by("destination", "_leg").alias("_last"))
+    sums = sums.select("passenger_id", "_block", F.sum("_n").over(blocks_before).alias("_legs_before"),
+                       F.last("_last").over(blocks_before).alias("_last_before"))
+    return (hand_on(rows, sums, "passenger_id")
+            .withColumn("previous_destination", F.coalesce("_previous", "_last_before"))
             .where(F.col("origin") != F.col("previous_destination"))
-            .select("passenger_id", "leg_no", "flight_id", "flight_date", "origin",
-                    "previous_destination"))
+            .select("passenger_id", (F.col("_leg") + F.coalesce("_legs_before", F.lit(0))).alias("leg_no"),
+                    "flight_id", "flight_date", "origin", "previous_destination"))
 
 
 def file_ordered_rows(conformed: DataFrame) -> DataFrame:
@@ -272,7 +263,7 @@ def legs_before_home_file_order(conformed: DataFrame, home: str = "uk") -> DataF
 def longest_run_abroad_file_order(conformed: DataFrame, home: str = "uk") -> DataFrame:
     """``longest_run_abroad`` over flight-file rows in file order."""
     rows = file_ordered_rows(conformed)
-    return _longest_stretch(rows, file_order(), home)
+    return _longest_stretch(rows, FILE_ORDER, home)
 
 
 # Reference SQL (DuckDB dialect, tables as views by name) stating what each

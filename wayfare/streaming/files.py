@@ -1,58 +1,30 @@
-"""Arriving flight files as a stream of typed, validated legs.
+"""Arriving flight files as a stream of text lines, and each micro-batch's lines
+as rows.
 
-Each file is read whole (one row per file, text), split into lines and
-bound by its own header line, so the stream needs no state to know a line's
-number or its file's column order. A file is one delivery: its size is
-bounded by the source, not by the history.
+Files are scanned like any text, so a large one is split over tasks. Line
+numbers and headers need a look at a whole file, which a stream cannot take but
+each of its micro-batches can: files arrive whole, so a micro-batch holds all
+lines of its files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from wayfare.functions.columns import normalize_code
-from wayfare.operators.quality import validate_leg_rows
-from wayfare.sources.conform import conform_leg_rows
-from wayfare.sources.flight_files import bound_field, csv_fields
-from wayfare.sources.lines import relative_path
-from wayfare.sources.tables import FLIGHT_FILE_COLUMNS
-
-
-def flight_file_stream(spark: SparkSession, root: str, pattern: str,
-                       files_per_trigger: int = 1) -> DataFrame:
-    """Text rows of the flight files matching ``root/pattern`` as they
-    arrive, oldest first, ``files_per_trigger`` files per micro-batch.
-    Columns: source_file (relative to ``root``), line_no and the five text
-    fields bound by the file's header."""
-    files = (spark.readStream.format("text").option("wholetext", "true")
-             .option("maxFilesPerTrigger", files_per_trigger)
-             .load(f"{root.rstrip('/')}/{pattern}")
-             .select(F.col("_metadata.file_path").alias("file_path"), "value"))
-    headers = F.transform(csv_fields(F.element_at(F.split("value", "\r?\n"), 1)), lambda f: F.trim(f))
-    with_header = (files.select("file_path", headers.alias("_header"), "value")
-                   .select("file_path", "_header",
-                           F.posexplode(F.split("value", "\r?\n")).alias("pos", "line"),
-                           F.size(F.split("value", "\r?\n")).alias("n")))
-    # Line 1 is the header; a final line break leaves one empty element.
-    data = with_header.where((F.col("pos") > 0)
-                             & ~((F.col("pos") == F.col("n") - 1) & (F.col("line") == "")))
-    fields = csv_fields(F.col("line"))
-
-    return data.select(relative_path(F.col("file_path"), root).alias("source_file"),
-                       (F.col("pos") + 1).cast("bigint").alias("line_no"),
-                       *[bound_field(F.col("_header"), fields, n).alias(n) for n in FLIGHT_FILE_COLUMNS])
-
-
-def checked_rows(raw: DataFrame) -> DataFrame:
-    """Text rows typed and checked: the conformed columns plus is_valid and
-    reason."""
-    return validate_leg_rows(conform_leg_rows(raw))
-
-
-def valid_leg_stream(raw: DataFrame) -> DataFrame:
-    """Valid rows as typed legs with codes trimmed and lower-cased."""
-    return (checked_rows(raw).where(F.col("is_valid"))
-            .select("source_file", "line_no", "passenger_id", "flight_id",
-                    normalize_code("origin").alias("origin"),
-                    normalize_code("destination").alias("destination"), "flight_date"))
+
+from wayfare.sources.flight_files import bind_rows, file_headers
+from wayfare.sources.lines import number_lines, with_splits
+
+
+def flight_line_stream(spark: SparkSession, root: str, pattern: str, files_per_trigger: int) -> DataFrame:
+    """Lines of the files matching ``root/pattern`` as they arrive, oldest
+    first, at most ``files_per_trigger`` files per micro-batch."""
+    return with_splits(spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+                       .text(f"{root.rstrip('/')}/{pattern}"))
+
+
+def flight_rows(lines: DataFrame, root: str) -> DataFrame:
+    """The rows of one micro-batch of ``flight_line_stream``: source_file
+    (relative to ``root``), line_no and the five text fields bound by the header
+    of their file."""
+    numbered = number_lines(lines)
+    return bind_rows(numbered, file_headers(numbered), root)

@@ -1,26 +1,29 @@
 """Streaming jobs over arriving flight files.
 
-Every job reads the files as they arrive (``flight_file_stream``), keeps its
-running state in the query's checkpoint folder and writes each micro-batch
-idempotently: outputs are keyed by batch id and replaced when a batch is
-replayed after a failure, so a stop and restart at any moment neither loses
-nor repeats rows. ``until_caught_up`` runs a job over everything that has
-arrived and returns; otherwise the running query is returned.
+Every job reads each file once, as it arrives, and stores what the micro-batch
+adds: rows, counts, or summaries that can be merged. Reading a result merges what
+is stored. Everything is stored by batch id and replaced when a batch is replayed
+after a failure, so a stop and restart at any moment neither loses nor repeats
+rows, and readers always find the last complete result. Jobs return once they have
+caught up with all files that have arrived, or with ``until_caught_up=False`` the
+running query.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from wayfare.operators.quality import quarantined_rows, valid_legs
-from wayfare.streaming.files import checked_rows, flight_file_stream, valid_leg_stream
+from wayfare.operators import activity, companions, itinerary
+from wayfare.operators.quality import quarantined_rows, valid_legs, validate_leg_rows
+from wayfare.plans.storage import store_and_reload
+from wayfare.session import scratch_path
+from wayfare.sources.conform import conform_leg_rows
+from wayfare.streaming.files import flight_line_stream, flight_rows
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -43,24 +46,30 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
-def _run(spark: SparkSession, writer, checkpoint: str, until_caught_up: bool,
-         state_partitions: int | None = None) -> StreamingQuery:
-    """Start the query. ``state_partitions`` sets how many partitions the
-    query's state is split into when it first starts (later restarts keep
-    the number recorded in the checkpoint); by default the session's shuffle
-    partition count is used."""
-    writer = writer.option("checkpointLocation", checkpoint)
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    if state_partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        if until_caught_up:
-            query = writer.trigger(availableNow=True).start()
-            query.awaitTermination()
-            return query
+def _for_each_batch(spark: SparkSession, root: str, pattern: str, checkpoint: str, files_per_trigger: int,
+                    until_caught_up: bool, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """Call ``store`` with the text rows and the id of each micro-batch.
+
+    The rows are parsed once, into a scratch table that the next micro-batch
+    replaces. They are read from it in the caller's session: a stream's own session
+    runs without adaptive execution, which splits hot flights and passengers.
+    """
+    parsed = scratch_path(spark, "arrived-rows")
+
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        store(store_and_reload(spark, flight_rows(lines, root), parsed), batch_id)
+
+    writer = (flight_line_stream(spark, root, pattern, files_per_trigger).writeStream
+              .foreachBatch(handle).option("checkpointLocation", checkpoint))
+    if not until_caught_up:
         return writer.trigger(processingTime="10 seconds").start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
+
+
+def _valid(rows: DataFrame) -> DataFrame:
+    return valid_legs(validate_leg_rows(conform_leg_rows(rows)))
 
 
 LEGS_SCHEMA = ("source_file string, line_no bigint, passenger_id bigint, flight_id bigint, "
@@ -76,220 +85,167 @@ def ingest_leg_files(spark: SparkSession, root: str, pattern: str, out_dir: str,
     codes trimmed and lower-cased) and every invalid row, as written, with
     its reason to ``out_dir/quarantine``."""
     out = out_dir.rstrip("/")
-    raw = flight_file_stream(spark, root, pattern, files_per_trigger)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        checked = checked_rows(batch).persist()
+    def store(rows: DataFrame, batch_id: int) -> None:
+        checked = validate_leg_rows(conform_leg_rows(rows))
         write_batch(valid_legs(checked), f"{out}/legs", batch_id)
-        write_batch(quarantined_rows(batch, checked), f"{out}/quarantine", batch_id)
-        checked.unpersist()
+        write_batch(quarantined_rows(rows, checked), f"{out}/quarantine", batch_id)
 
-    return _run(spark, raw.writeStream.foreachBatch(store), checkpoint, until_caught_up)
+    return _for_each_batch(spark, root, pattern, checkpoint, files_per_trigger, until_caught_up, store)
 
 
 def read_ingested_legs(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, f"{out_dir.rstrip('/')}/legs", LEGS_SCHEMA).drop("batch_id")
 
 
+MONTHS_SCHEMA = "month bigint, n_flights bigint"
+
+
 def running_flights_per_month(spark: SparkSession, root: str, pattern: str, out_dir: str,
-                              checkpoint: str, until_caught_up: bool = True,
-                              state_partitions: int | None = None) -> StreamingQuery:
-    """Legs per month of the year over valid rows, as a stateful streaming
-    aggregation; after each file the full updated table replaces
-    ``out_dir``."""
-    legs = valid_leg_stream(flight_file_stream(spark, root, pattern, 1))
-    counts = (legs.groupBy(F.month("flight_date").cast("bigint").alias("month"))
-              .agg(F.count(F.lit(1)).alias("n_flights")))
+                              checkpoint: str, files_per_trigger: int = 1,
+                              until_caught_up: bool = True) -> StreamingQuery:
+    """Legs per month of the year over valid rows; after each file the counts so
+    far of all months are published."""
+    def store(rows: DataFrame, batch_id: int) -> None:
+        before = read_batches(spark, out_dir, MONTHS_SCHEMA).where(F.col("batch_id") < batch_id)
+        new = activity.flights_per_month(_valid(rows))
+        counts = _largest_per_month(before).unionByName(new).groupBy("month").agg(F.sum("n_flights").alias("n_flights"))
+        write_batch(counts.coalesce(1), out_dir, batch_id)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
+    return _for_each_batch(spark, root, pattern, checkpoint, files_per_trigger, until_caught_up, store)
 
-    return _run(spark, counts.writeStream.outputMode("complete").foreachBatch(publish),
-                checkpoint, until_caught_up, state_partitions)
 
+def _largest_per_month(published: DataFrame) -> DataFrame:
+    # Counts only grow, so the latest is the largest.
+    return published.groupBy("month").agg(F.max("n_flights").alias("n_flights"))
 
-def running_frequent_flyers(spark: SparkSession, root: str, pattern: str, out_dir: str,
-                            checkpoint: str, k: int = 100, files_per_trigger: int = 10,
-                            until_caught_up: bool = True,
-                            state_partitions: int | None = None) -> StreamingQuery:
-    """Running top k passengers by valid legs.
-
-    The per-passenger counts are streaming state, emitted in update mode:
-    a batch carries only the passengers whose counts changed. Counts only
-    grow, so the new top k is the top k of the previous top k and the
-    changed counts; each batch's top k is stored under its batch id.
-    """
-    legs = valid_leg_stream(flight_file_stream(spark, root, pattern, files_per_trigger))
-    counts = legs.groupBy("passenger_id").agg(F.count(F.lit(1)).alias("n_legs"))
-    schema = "passenger_id bigint, n_legs bigint"
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        previous = _latest_snapshot(spark, out_dir, schema, before=batch_id)
-        combined = (previous.unionByName(batch.select("passenger_id", "n_legs"))
-                    .groupBy("passenger_id").agg(F.max("n_legs").alias("n_legs")))
-        write_batch(combined.orderBy(F.desc("n_legs"), "passenger_id").limit(k), out_dir, batch_id)
+def flights_per_month_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest published count of each month."""
+    return _largest_per_month(read_batches(spark, out_dir, MONTHS_SCHEMA)).orderBy("month")
 
-    return _run(spark, counts.writeStream.outputMode("update").foreachBatch(publish),
-                checkpoint, until_caught_up, state_partitions)
 
+def running_frequent_flyers(spark: SparkSession, root: str, pattern: str, out_dir: str,
+                            checkpoint: str, files_per_trigger: int = 10,
+                            until_caught_up: bool = True) -> StreamingQuery:
+    """Valid legs per passenger, counted once per micro-batch."""
+    def store(rows: DataFrame, batch_id: int) -> None:
+        write_batch(activity.legs_per_passenger(_valid(rows)), out_dir, batch_id)
 
-def _latest_snapshot(spark: SparkSession, path: str, schema: str,
-                     before: int | None = None) -> DataFrame:
-    stored = read_batches(spark, path, schema)
-    if before is not None:
-        stored = stored.where(F.col("batch_id") < before)
-    latest = stored.agg(F.max("batch_id")).collect()[0][0]
-    if latest is None:
-        return stored.drop("batch_id")
-    return stored.where(F.col("batch_id") == F.lit(latest)).drop("batch_id")
+    return _for_each_batch(spark, root, pattern, checkpoint, files_per_trigger, until_caught_up, store)
 
 
-def frequent_flyers_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest published top k, most legs first."""
-    return (_latest_snapshot(spark, out_dir, "passenger_id bigint, n_legs bigint")
-            .orderBy(F.desc("n_legs"), "passenger_id"))
+def frequent_flyers_so_far(spark: SparkSession, out_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` passengers with most legs so far, most first."""
+    return (read_batches(spark, out_dir, "passenger_id bigint, n_flights bigint")
+            .groupBy("passenger_id").agg(F.sum("n_flights").alias("n_legs"))
+            .orderBy(F.desc("n_legs"), "passenger_id").limit(k))
 
 
 def running_flown_together(spark: SparkSession, root: str, pattern: str, out_dir: str,
                            checkpoint: str, files_per_trigger: int = 10,
-                           until_caught_up: bool = True,
-                           state_partitions: int | None = None) -> StreamingQuery:
+                           until_caught_up: bool = True) -> StreamingQuery:
     """Co-travel counts kept up to date as files arrive.
 
-    A stream-to-stream inner join of the valid legs with themselves on the
-    flight id keeps every flight's legs in the join state, so a leg that
-    arrives late, in any later file, still pairs with the legs already seen.
-    Each batch's new co-travel rows are summed per pair and stored under its
-    batch id; the running result is the sum over batches.
+    ``out_dir/seats`` holds who sat on which flight, with the number of leg rows.
+    A micro-batch's seats meet the seats of all batches up to its own, so a leg that
+    arrives late, in any later file, still pairs with the legs already seen. The new
+    co-travel rows are counted per pair under ``out_dir/pairs``.
     """
-    left = valid_leg_stream(flight_file_stream(spark, root, pattern, files_per_trigger))
-    right = valid_leg_stream(flight_file_stream(spark, root, pattern, files_per_trigger))
-    a = left.select(F.col("flight_id").alias("a_flight"), F.col("passenger_id").alias("passenger_1"))
-    b = right.select(F.col("flight_id").alias("b_flight"), F.col("passenger_id").alias("passenger_2"))
-    pairs = a.join(b, (F.col("a_flight") == F.col("b_flight"))
-                   & (F.col("passenger_1") < F.col("passenger_2")), "inner")
+    out = out_dir.rstrip("/")
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        increments = batch.groupBy("passenger_1", "passenger_2").agg(
-            F.count(F.lit(1)).alias("n_flights_together"))
-        write_batch(increments, out_dir, batch_id)
+    def store(rows: DataFrame, batch_id: int) -> None:
+        write_batch(companions.seat_copies(_valid(rows)), f"{out}/seats", batch_id)
+        seats = read_batches(spark, f"{out}/seats", "flight_id bigint, passenger_id bigint, copies bigint")
+        new = seats.where(F.col("batch_id") == batch_id).alias("new")
+        known = seats.where(F.col("batch_id") <= batch_id).alias("known")
+        one, other = F.col("new.passenger_id"), F.col("known.passenger_id")
+        # Two new seats meet twice, once from each side; the lower id's side counts.
+        once = (one < other) | ((one > other) & (F.col("known.batch_id") < batch_id))
+        met = new.join(known, (F.col("new.flight_id") == F.col("known.flight_id")) & once)
+        pairs = met.groupBy(F.least(one, other).alias("passenger_1"), F.greatest(one, other).alias("passenger_2")).agg(
+            F.sum(F.col("new.copies") * F.col("known.copies")).alias("n_flights_together"))
+        write_batch(pairs, f"{out}/pairs", batch_id)
 
-    return _run(spark, pairs.writeStream.outputMode("append").foreachBatch(store),
-                checkpoint, until_caught_up, state_partitions)
+    return _for_each_batch(spark, root, pattern, checkpoint, files_per_trigger, until_caught_up, store)
 
 
 def flown_together_so_far(spark: SparkSession, out_dir: str, more_than: int = 3) -> DataFrame:
-    """Pairs with more than ``more_than`` co-travel rows among the stored
-    increments, most first."""
-    increments = read_batches(spark, out_dir, "passenger_1 bigint, passenger_2 bigint, "
-                                              "n_flights_together bigint")
-    return (increments.groupBy("passenger_1", "passenger_2")
-            .agg(F.sum("n_flights_together").cast("bigint").alias("n_flights_together"))
-            .where(F.col("n_flights_together") > more_than)
-            .orderBy(F.desc("n_flights_together"), "passenger_1", "passenger_2"))
-
-
-def _legs_before_home_state(home: str):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        count, reached = state.get if state.exists else (0, False)
-        if reached:
-            return
-        rows = pd.concat(list(batches)).sort_values(["source_file", "line_no"])
-        for destination in rows["destination"]:
-            if destination == home:
-                reached = True
-                break
-            count += 1
-        state.update((count, reached))
-        yield pd.DataFrame({"passenger_id": [key[0]], "longest_run": [count]})
-    return update
+    """Pairs with more than ``more_than`` co-travel rows so far, most first."""
+    pairs = read_batches(spark, f"{out_dir.rstrip('/')}/pairs",
+                         "passenger_1 bigint, passenger_2 bigint, n_flights_together bigint")
+    counts = pairs.groupBy("passenger_1", "passenger_2").agg(F.sum("n_flights_together").alias("n_flights_together"))
+    return companions.most_together(counts, more_than)
 
 
 def running_legs_before_home(spark: SparkSession, root: str, pattern: str, out_dir: str,
                              checkpoint: str, home: str = "uk", files_per_trigger: int = 10,
-                             until_caught_up: bool = True,
-                             state_partitions: int | None = None) -> StreamingQuery:
+                             until_caught_up: bool = True) -> StreamingQuery:
     """Crossing legs before the first arrival home, per passenger, in arrival
-    order. The per-passenger state (count so far, reached home) lives in the
-    checkpoint; once a passenger reaches home its value never changes and
-    its new rows are skipped."""
-    legs = valid_leg_stream(flight_file_stream(spark, root, pattern, files_per_trigger))
-    kept = legs.where(F.col("origin") != F.col("destination")).select(
-        "passenger_id", "source_file", "line_no", "destination")
-    runs = kept.groupBy("passenger_id").applyInPandasWithState(
-        _legs_before_home_state(home.lower()), "passenger_id long, longest_run long",
-        "count long, reached boolean", "update", GroupStateTimeout.NoTimeout)
+    order (micro-batch, file, line).
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_dir, batch_id)
+    Each passenger's legs in a file are summed up as the number before home and
+    whether home was reached; what follows a file that reached home never counts.
+    """
+    def store(rows: DataFrame, batch_id: int) -> None:
+        crossing = itinerary.crossing_legs(_valid(rows))
+        write_batch(itinerary.legs_before_arrival(crossing, "source_file", ["line_no"], home), out_dir, batch_id)
 
-    return _run(spark, runs.writeStream.outputMode("update").foreachBatch(store), checkpoint,
-                until_caught_up, state_partitions)
+    return _for_each_batch(spark, root, pattern, checkpoint, files_per_trigger, until_caught_up, store)
 
 
 def legs_before_home_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest value per passenger (values only grow until home)."""
-    updates = read_batches(spark, out_dir, "passenger_id bigint, longest_run bigint")
-    return (updates.groupBy("passenger_id").agg(F.max("longest_run").alias("longest_run"))
-            .orderBy(F.desc("longest_run"), "passenger_id"))
+    """The value of each passenger so far; it is final once home is reached."""
+    files = read_batches(spark, out_dir, "passenger_id bigint, source_file string, n_before bigint, arrived boolean")
+    return itinerary.legs_until_home(files.withColumn("arrival", F.struct("batch_id", "source_file")), "arrival")
+
+
+DAYS_SCHEMA = "flight_date date, n_legs bigint, n_late_dropped bigint"
 
 
 def daily_legs_watermarked(spark: SparkSession, root: str, pattern: str, out_dir: str,
-                           checkpoint: str, allowance_days: int = 7,
+                           checkpoint: str, allowance_days: int = 7, files_per_trigger: int = 10,
                            until_caught_up: bool = True) -> StreamingQuery:
-    """Legs per flight day, one file per step, with a watermark.
+    """Legs per flight day with a watermark that moves with every file.
 
-    Before each file the watermark is the latest flight date of all earlier
-    files minus ``allowance_days``; the file's rows dated before it are too
-    late: they are not counted but reported per day. Each step's per-day
-    counts are stored under ``out_dir/days`` by step, so a replayed step
-    derives exactly the watermark of the steps before it. A day whose date falls behind the new
+    A file's watermark is the latest flight date of all files before it minus
+    ``allowance_days``; its rows dated before that are too late: they are not counted
+    but reported per day. How many files share a micro-batch makes no difference.
+    Counts are stored under ``out_dir/days``. A day whose date falls behind the
     watermark is final and is published under ``out_dir/closed``.
     """
     out = out_dir.rstrip("/")
-    legs = valid_leg_stream(flight_file_stream(spark, root, pattern, 1))
-
-    days_schema = "flight_date date, n_legs bigint, n_late_dropped bigint"
-    # Latest flight date after each step of this run; after a restart it is
-    # read back from the stored steps, so replays see the same watermark.
-    seen: dict[int, object] = {}
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        if batch_id - 1 in seen:
-            latest_before = seen[batch_id - 1]
-        else:
-            latest_before = (read_batches(spark, f"{out}/days", days_schema)
-                             .where(F.col("batch_id") < batch_id)
-                             .agg(F.max("flight_date")).collect()[0][0])
-        late = (F.lit(False) if latest_before is None
-                else F.col("flight_date") < F.date_sub(F.lit(latest_before), allowance_days))
-        days = (batch.groupBy("flight_date")
-                .agg(F.count_if(~late).alias("n_legs"), F.count_if(late).alias("n_late_dropped"))
-                .persist())
+
+    def store(rows: DataFrame, batch_id: int) -> None:
+        stored = read_batches(spark, f"{out}/days", DAYS_SCHEMA)
+        latest_before = stored.where(F.col("batch_id") < batch_id).agg(F.max("flight_date")).first()[0]
+        per_file = _valid(rows).groupBy("source_file", "flight_date").agg(F.count("*").alias("n"))
+        # One row per file of this micro-batch, so a single window is small.
+        files_before = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+        latest = F.greatest(F.max("latest").over(files_before), F.lit(latest_before).cast("date"))
+        marks = (per_file.groupBy("source_file").agg(F.max("flight_date").alias("latest"))
+                 .select("source_file", F.date_sub(latest, allowance_days).alias("mark")))
+        late = F.coalesce(F.col("flight_date") < F.col("mark"), F.lit(False))
+        days = per_file.join(marks, "source_file").groupBy("flight_date").agg(
+            F.sum(F.when(late, 0).otherwise(F.col("n"))).alias("n_legs"),
+            F.sum(F.when(late, F.col("n")).otherwise(0)).alias("n_late_dropped"))
         write_batch(days, f"{out}/days", batch_id)
-        latest_here = days.agg(F.max("flight_date")).collect()[0][0]
-        days.unpersist()
-        latest_now = max([d for d in (latest_before, latest_here) if d is not None], default=None)
-        seen[batch_id] = latest_now
-        if latest_now is None or latest_now == latest_before:
+
+        stored = read_batches(spark, f"{out}/days", DAYS_SCHEMA).where(F.col("batch_id") <= batch_id)
+        latest_now = stored.agg(F.max("flight_date")).first()[0]
+        if latest_now == latest_before:
             return
         closing = F.col("flight_date") < F.date_sub(F.lit(latest_now), allowance_days)
         if latest_before is not None:
-            closing = closing & (F.col("flight_date")
-                                 >= F.date_sub(F.lit(latest_before), allowance_days))
-        final = (read_batches(spark, f"{out}/days", days_schema)
-                 .where((F.col("batch_id") <= batch_id) & closing)
-                 .groupBy("flight_date").agg(F.sum("n_legs").alias("n_legs")))
-        write_batch(final, f"{out}/closed", batch_id)
+            closing = closing & (F.col("flight_date") >= F.date_sub(F.lit(latest_before), allowance_days))
+        write_batch(stored.where(closing).groupBy("flight_date").agg(F.sum("n_legs").alias("n_legs")),
+                    f"{out}/closed", batch_id)
 
-    return _run(spark, legs.writeStream.foreachBatch(step), checkpoint, until_caught_up)
+    return _for_each_batch(spark, root, pattern, checkpoint, files_per_trigger, until_caught_up, store)
 
 
 def daily_legs_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Counted and dropped rows per flight day over all steps so far."""
-    days = read_batches(spark, f"{out_dir.rstrip('/')}/days",
-                        "flight_date date, n_legs bigint, n_late_dropped bigint")
-    return (days.groupBy("flight_date")
-            .agg(F.sum("n_legs").cast("bigint").alias("n_legs"),
-                 F.sum("n_late_dropped").cast("bigint").alias("n_late_dropped"))
+    """Counted and dropped rows per flight day so far."""
+    return (read_batches(spark, f"{out_dir.rstrip('/')}/days", DAYS_SCHEMA).groupBy("flight_date")
+            .agg(F.sum("n_legs").alias("n_legs"), F.sum("n_late_dropped").alias("n_late_dropped"))
             .orderBy("flight_date"))

@@ -1,5 +1,10 @@
 import base64
+import gzip
 import hashlib
+import os
+import re
+
+from pyspark.sql import functions as F
 
 from wayfare.llm.archives import read_archives, resolve_revisits, write_archives
 from wayfare.session import scratch_path
@@ -46,3 +51,34 @@ def test_empty_table(spark):
     captures = spark.createDataFrame([], SCHEMA)
     folder = scratch_path(spark, "test-archives")
     assert read_archives(write_archives(spark, resolve_revisits(spark, captures), folder), folder).count() == 0
+
+
+def test_records_have_ids_of_their_own(spark):
+    rows = [(1, "u", "a"), (1, "v", "a"), (1, "u", "b"), (1, None, "a"), (1, "", "a"), (1, "u", "a")]
+    folder = scratch_path(spark, "test-archives")
+    captures = spark.createDataFrame([(*r, "clash") for r in rows], SCHEMA)
+    files = write_archives(spark, resolve_revisits(spark, captures), folder)
+    path = folder.removeprefix("file:")
+    text = b"".join(gzip.open(os.path.join(path, r["file"])).read() for r in files.collect()).decode()
+    names = re.findall("WARC-Record-ID: (.*)\r", text)
+    assert len(names) == len(set(names)) == len(rows)
+    assert set(re.findall("WARC-Refers-To: (.*)\r", text)) < set(names)
+
+
+def test_rows_of_a_frequent_payload_are_split(spark):
+    low = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20kb",
+           "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+           "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20kb", "spark.sql.autoBroadcastJoinThreshold": "-1",
+           "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key, None) for key in low}
+    captures = spark.range(0, 40_000, 1, 8).selectExpr(
+        "id capture_id", "'u' url", "if(id % 2 = 0, 'same', cast(id as string)) payload")
+    try:
+        for key, value in low.items():
+            spark.conf.set(key, value)
+        revisits = resolve_revisits(spark, captures).where("record_type = 'revisit'")
+        tasks = [r["count"] for r in revisits.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert sum(tasks) == 19_999 and max(tasks) < 10_000

@@ -1,10 +1,10 @@
 """Web archives in which each payload is stored once.
 
-Captures are compared by the SHA-1 digest of their payloads. Only headers are
-grouped: per digest, the capture with the smallest id is the original. Each
-capture is then joined to its original; the original is written as a response
-with its payload, the others as revisit records that refer to it. All records
-get fresh headers, in gzip members of their own, so a reader can start at any
+Captures are compared by the SHA-1 digest of their payloads. Per digest, the
+capture with the smallest id is the original and keeps the payload. The
+headers of the others are joined to it. The original is written as a response,
+the others as revisit records that refer to it. All records get fresh headers
+and an id of their own, in separate gzip members, so a reader can start at any
 of them.
 
 A null payload is an empty one. Null ids come last; among captures that share
@@ -46,51 +46,63 @@ def resolve_revisits(spark: SparkSession, captures: DataFrame, smallest_revisit:
     """Rows (capture_id, url, payload) as responses and revisits.
 
     Payloads of fewer than ``smallest_revisit`` bytes are all responses. The
-    result keeps the payload of responses only and adds ``refers_to``, the
-    original's id, to revisits; ``copy`` numbers wholly repeated rows.
+    result keeps the payload of responses only and adds ``refers_to`` and
+    ``refers_to_url``, the original's id and address, to revisits; ``copy``
+    numbers wholly repeated rows.
     """
     payload = F.coalesce(F.col("payload").cast("binary"), F.lit("").cast("binary"))
     rank = F.struct(F.col("capture_id").isNull().alias("no_id"), "capture_id",
                     F.col("url").isNull().alias("no_url"), "url")
     rows = captures.select("capture_id", "url", payload.alias("payload")).select(
-        "*", base32_sha1(F.col("payload")).alias("digest"), F.octet_length("payload").cast("long").alias("bytes"),
-        rank.alias("rank"))
-    # Stored before the join, so that a digest of very many captures is split.
+        "*", base32_sha1(F.col("payload")).alias("payload_digest"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"))
+    is_shared = F.col("payload_bytes") >= smallest_revisit
+    # Each task sends one copy of a payload at most, however many it has read.
     originals = store_and_reload(
-        spark, rows.where(F.col("bytes") >= smallest_revisit).groupBy("digest").agg(F.min("rank").alias("original")),
-        scratch_path(spark, "originals"))
-    joined = rows.join(originals, "digest", "left")
-    is_original = F.col("original").isNull() | F.col("rank").eqNullSafe(F.col("original"))
-    return (
-        joined.withColumn("is_original", is_original)
-        .withColumn("payload", F.when(F.col("is_original"), F.col("payload")))
-        .groupBy("capture_id", "url", "digest", "bytes", "original", "is_original")
-        .agg(F.count("*").cast("int").alias("n"), F.first("payload").alias("payload"))
-        .select("*", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("copy"))
-        .withColumn("is_response", F.col("original").isNull() | (F.col("is_original") & (F.col("copy") == 0)))
-        .select("capture_id", "url", "copy",
-                F.when(F.col("is_response"), "response").otherwise("revisit").alias("record_type"),
-                F.when(F.col("is_response"), F.col("payload")).alias("payload"),
-                F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
-                F.when(~F.col("is_response"), F.col("original.capture_id")).alias("refers_to"))
+        spark, rows.where(is_shared).groupBy("payload_digest", "payload_bytes")
+        .agg(F.min(rank).alias("original"), F.first("payload").alias("payload")), scratch_path(spark, "originals"))
+    # Only headers meet their original here, and nothing after the join needs a
+    # digest's rows together, so those of a very frequent one can be split.
+    headers = rows.groupBy("capture_id", "url", "payload_digest", "payload_bytes").agg(
+        F.count("*").cast("int").alias("copies"), F.first(F.when(~is_shared, F.col("payload"))).alias("payload"))
+    others = (
+        headers.join(originals.select("payload_digest", "original"), "payload_digest", "left")
+        .select("*", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
+        .where(~(rank.eqNullSafe(F.col("original")) & (F.col("copy") == 0)))
     )
+    columns = ["payload", "payload_bytes", "payload_digest"]
+    return originals.select(
+        "original.capture_id", "original.url", F.lit(0).alias("copy"), F.lit("response").alias("record_type"), *columns,
+        F.lit(None).cast("long").alias("refers_to"), F.lit(None).cast("string").alias("refers_to_url"),
+    ).union(others.select(
+        "capture_id", "url", "copy", F.when(F.col("original").isNull(), "response").otherwise("revisit"), *columns,
+        "original.capture_id", "original.url"))
 
 
-def _record_name(capture_id: object, copy: int) -> str:
-    return f"<urn:capture:{'' if pd.isna(capture_id) else int(capture_id)}:{copy}>"
+def _record_name(capture_id: object, url: str | None, digest: str, copy: int) -> str:
+    """A record's own id: captures may share their number, not all of these."""
+    rest = hashlib.sha1(f"{digest} {'' if url is None else 'at ' + url}".encode()).hexdigest()
+    return f"<urn:capture:{'' if pd.isna(capture_id) else int(capture_id)}:{rest}:{copy}>"
+
+
+def _address(url: str) -> str:
+    return quote(url, safe=":/?#[]@!$&()*+,;=~")
 
 
 def _record(row: tuple, written_at: str) -> bytes:
-    capture_id, url, copy, kind, payload, payload_bytes, digest, refers_to = row
+    capture_id, url, copy, kind, payload, payload_bytes, digest, refers_to, refers_to_url = row
     # A revisit repeats the original's HTTP header, which states the payload's length.
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {payload_bytes}\r\n\r\n".encode()
-    head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {_record_name(capture_id, copy)}",
+    head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {_record_name(capture_id, url, digest, copy)}",
             f"WARC-Date: {written_at}", f"WARC-Payload-Digest: sha1:{digest}",
             "Content-Type: application/http; msgtype=response"]
     if url is not None:
-        head.append(f"WARC-Target-URI: {quote(url, safe=':/?#[]@!$&()*+,;=~')}")
+        head.append(f"WARC-Target-URI: {_address(url)}")
     if kind == "revisit":
-        head += [f"WARC-Profile: {REVISIT_PROFILE}", f"WARC-Refers-To: {_record_name(refers_to, 0)}"]
+        head += [f"WARC-Profile: {REVISIT_PROFILE}",
+                 f"WARC-Refers-To: {_record_name(refers_to, refers_to_url, digest, 0)}"]
+        if refers_to_url is not None:
+            head.append(f"WARC-Refers-To-Target-URI: {_address(refers_to_url)}")
     else:
         block += payload
     head.append(f"Content-Length: {len(block)}")

@@ -221,28 +221,34 @@ def trips_from_home(legs: DataFrame, home: str = "uk") -> DataFrame:
                  F.count_distinct(F.when(F.col("destination") != home, F.col("destination"))).alias("n_countries")))
 
 
-def itinerary_breaks(legs: DataFrame) -> DataFrame:
-    """Legs that do not start where the passenger's previous leg ended.
+def legs_with_previous(legs: DataFrame) -> DataFrame:
+    """Each leg with its number in the passenger's itinerary (``leg_no``, from 1)
+    and ``previous``, the destination and date of the leg before, null for the first.
 
-    Codes are normalized and repeated rows kept once; legs are numbered per
-    passenger in itinerary order (leg_no from 1). The previous leg is the one
+    Codes are normalized and repeated rows kept once. The previous leg is the one
     before in the block; a block's first leg follows the last leg of the block
     before.
     """
-    whole = F.struct(*LEG_ORDER)
+    whole, arrival = F.struct(*LEG_ORDER), F.struct("destination", "flight_date")
     in_order, blocks_before = in_block("passenger_id", LEG_ORDER), earlier_blocks("passenger_id")
     rows = _normalized_blocks(legs)
     rows = rows.withColumn("_repeats", F.lag(whole).over(in_order).eqNullSafe(whole)).where(~F.col("_repeats"))
     rows = store_blocks(rows.drop("_repeats").withColumns(
-        {"_leg": F.row_number().over(in_order), "_previous": F.lag("destination").over(in_order)}))
-    sums = rows.groupBy("passenger_id", "_block").agg(F.max("_leg").alias("_n"), F.max_by("destination", "_leg").alias("_last"))
+        {"_leg": F.row_number().over(in_order), "_previous": F.lag(arrival).over(in_order)}))
+    sums = rows.groupBy("passenger_id", "_block").agg(F.max("_leg").alias("_n"), F.max_by(arrival, "_leg").alias("_last"))
     sums = sums.select("passenger_id", "_block", F.sum("_n").over(blocks_before).alias("_legs_before"),
                        F.last("_last").over(blocks_before).alias("_last_before"))
-    return (hand_on(rows, sums, "passenger_id")
-            .withColumn("previous_destination", F.coalesce("_previous", "_last_before"))
-            .where(F.col("origin") != F.col("previous_destination"))
-            .select("passenger_id", (F.col("_leg") + F.coalesce("_legs_before", F.lit(0))).alias("leg_no"),
-                    "flight_id", "flight_date", "origin", "previous_destination"))
+    return hand_on(rows, sums, "passenger_id").select(
+        "passenger_id", (F.col("_leg") + F.coalesce("_legs_before", F.lit(0))).alias("leg_no"), *LEG_ORDER,
+        F.coalesce("_previous", "_last_before").alias("previous"))
+
+
+def itinerary_breaks(legs: DataFrame) -> DataFrame:
+    """Legs that do not start where the passenger's previous leg ended, numbered
+    as in ``legs_with_previous``."""
+    return (legs_with_previous(legs).where(F.col("origin") != F.col("previous.destination"))
+            .select("passenger_id", "leg_no", "flight_id", "flight_date", "origin",
+                    F.col("previous.destination").alias("previous_destination")))
 
 
 def file_ordered_rows(conformed: DataFrame) -> DataFrame:
@@ -336,7 +342,7 @@ FROM flight_legs WHERE passenger_id IS NOT NULL AND origin IS NOT NULL
 GROUP BY 1
 """
 
-_NORMALIZED_LEGS_SQL = r"""
+NORMALIZED_LEGS_SQL = r"""
 SELECT passenger_id, flight_id,
        lower(regexp_replace(origin, '^\s+|\s+$', '', 'g')) AS origin,
        lower(regexp_replace(destination, '^\s+|\s+$', '', 'g')) AS destination, flight_date
@@ -345,7 +351,7 @@ WHERE passenger_id IS NOT NULL AND origin IS NOT NULL AND destination IS NOT NUL
 """
 
 TRIPS_FROM_HOME_SQL = f"""
-WITH legs AS ({_NORMALIZED_LEGS_SQL}),
+WITH legs AS ({NORMALIZED_LEGS_SQL}),
 ordered AS (
   SELECT *, row_number() OVER w AS rn,
          coalesce(sum(CASE WHEN destination = 'uk' THEN 1 ELSE 0 END)
@@ -369,7 +375,7 @@ FROM trips
 """
 
 ITINERARY_BREAKS_SQL = f"""
-WITH legs AS (SELECT DISTINCT * FROM ({_NORMALIZED_LEGS_SQL})),
+WITH legs AS (SELECT DISTINCT * FROM ({NORMALIZED_LEGS_SQL})),
 ordered AS (
   SELECT *, row_number() OVER w::BIGINT AS leg_no, lag(destination) OVER w AS previous_destination
   FROM legs WINDOW w AS (PARTITION BY passenger_id ORDER BY {_LEG_ORDER}))

@@ -7,10 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.operators import activity, approx, companions, contacts, graph, itinerary, profiles, quality
+from wayfare.operators import (activity, approx, companions, contacts, flights, forecast, graph, itinerary, profiles,
+                               quality, whereabouts)
 from wayfare.plans import report
+from wayfare.plans.erasure import TravelStore, erase_passengers
 from wayfare.plans.refresh import ReportStore, refreshed_rows
-from wayfare.plans.storage import store_and_reload
+from wayfare.plans.storage import store_and_reload, write_table
 from wayfare.sources.csv_files import (read_csv_report, read_passengers_csv, write_csv_report,
                                        write_passengers_csv)
 from wayfare.session import scratch_path
@@ -311,3 +313,45 @@ def passenger_home_countries_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def passenger_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.passenger_profiles(read_flight_legs(spark, tables_dir), read_passengers(spark, tables_dir))
+
+
+def flight_register_job(spark: SparkSession, tables_dir: str, register_path: str | None = None,
+                        legs_path: str | None = None) -> DataFrame:
+    """Write the flights and the legs corrected to match them as tables (replacing
+    them) and return the flights as read back."""
+    legs = read_flight_legs(spark, tables_dir)
+    register = store_and_reload(spark, flights.flight_register(spark, legs), register_path or scratch_path(spark, "flights"))
+    write_table(flights.corrected_legs(legs, register), legs_path or scratch_path(spark, "corrected-legs"))
+    return register
+
+
+def passengers_in_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return whereabouts.passengers_in_country(read_flight_legs(spark, tables_dir))
+
+
+def unidentified_leg_candidates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return whereabouts.unidentified_leg_candidates(spark, read_flight_legs(spark, tables_dir))
+
+
+def expected_legs_job(spark: SparkSession, tables_dir: str, errors_path: str | None = None) -> DataFrame:
+    """Each passenger's expected legs in 2019; how far they are off is written as
+    a table beside the error of repeating the year before."""
+    legs = read_flight_legs(spark, tables_dir)
+    expected = forecast.expected_legs(legs)
+    write_table(forecast.forecast_errors(expected, legs), errors_path or scratch_path(spark, "forecast-errors"))
+    return expected
+
+
+def erase_passengers_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                         requests: DataFrame | None = None) -> DataFrame:
+    """Store the three tables under ``store_dir``, then erase the requested
+    passengers (by default all registered ones whose id ends in 07) from them."""
+    root = store_dir or scratch_path(spark, "travel-store")
+    store = TravelStore(f"{root}/flight_legs", f"{root}/leg_rows", f"{root}/passengers", f"{root}/reports")
+    write_table(read_flight_legs(spark, tables_dir), store.legs)
+    write_table(read_leg_rows(spark, tables_dir), store.file_rows)
+    passengers = read_passengers(spark, tables_dir)
+    write_table(passengers, store.passengers)
+    if requests is None:
+        requests = passengers.where(F.col("passenger_id").cast("string").endswith("07"))
+    return erase_passengers(spark, store, requests)

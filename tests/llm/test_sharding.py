@@ -1,9 +1,11 @@
+import zlib
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.llm.rows import documents
-from wayfare.llm.sharding import deal_counts, draw_hypergeometric, shuffle_into_shards
+from wayfare.llm.sharding import deal_counts, draw_hypergeometric, sharded_documents, shuffle_into_shards, split_draws
 
 
 def test_exact_sizes_and_slots(spark):
@@ -32,3 +34,33 @@ def test_counts_add_up_and_follow_the_distribution():
     assert abs(np.mean(ours) - np.mean(theirs)) < 0.2 and abs(np.std(ours) - np.std(theirs)) < 0.15
     big = draw_hypergeometric(np.random.default_rng(0), 10 ** 12, 10 ** 12, 10 ** 11)
     assert abs(big - 5 * 10 ** 10) < 10 ** 7
+
+
+def test_long_texts_make_more_blocks(spark):
+    docs = documents(spark, ["x" * 10_000] * 400 + [None])
+    rows = shuffle_into_shards(spark, docs, 2, block_bytes=200_000).withColumn("task", F.spark_partition_id())
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # would put these few rows into one task
+    spark.conf.set(merging, "false")
+    try:
+        found = rows.select("shard", "slot", "task").collect()
+    finally:
+        spark.conf.set(merging, "true")
+    assert max(Counter(r["task"] for r in found).values()) < 200  # fewer than a shard
+    for shard, size in Counter(r["shard"] for r in found).items():
+        assert size in (200, 201) and sorted(r["slot"] for r in found if r["shard"] == shard) == list(range(size))
+
+
+def test_draws_beyond_a_billion_rows():
+    sizes = np.full(9000, 500_000)
+    draws = [split_draws(np.random.default_rng(s), sizes, 450_000_000) for s in range(3)]
+    for drawn in draws:
+        assert drawn.sum() == 450_000_000 and abs(drawn - 50_000).max() < 1500
+        assert abs(np.std(drawn) - np.sqrt(500_000 * 0.1 * 0.9)) < 10
+
+
+def test_sizes_and_checksums(spark, tmp_path):
+    texts = [None, "", "Grüße", "same", "same"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    for r in sharded_documents(spark, str(tmp_path)).collect():
+        data = (texts[r["doc_id"]] or "").encode()
+        assert (r["size"], r["text_crc32"]) == (len(data) + 16, zlib.crc32(data))

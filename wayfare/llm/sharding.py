@@ -7,9 +7,9 @@ range of partitions until only its own is left, with a seed per range: all
 tasks agree without meeting. A task permutes its rows, deals them out by its
 counts, the rows are exchanged, and permuted again where they arrive.
 
-Large shards are dealt out in blocks of bounded size, so that no task holds a
-whole shard; a block's size is exact, so every row's place in the shard is
-known at once. An empty table gives an empty result; repeated rows are rows
+Large shards are dealt out in blocks of bounded rows and bytes, so that no task
+holds a whole shard; a block's rows are exact, so every row's place in the shard
+is known at once. An empty table gives an empty result; repeated rows are rows
 like any other.
 """
 
@@ -22,10 +22,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wayfare.session import scratch_path
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row's number in these
+_ROWS_AT_ONCE = 500_000_000
 
 
 def draw_hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: int) -> int:
@@ -49,6 +51,23 @@ def draw_hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: in
     return low + int(np.searchsorted(mass, rng.random() * mass[-1], side="right"))
 
 
+def split_draws(rng: np.random.Generator, sizes: np.ndarray, draws: int) -> np.ndarray:
+    """How many of ``draws`` rows fall into each block of ``sizes`` rows.
+
+    Numpy draws for all blocks at once, but for less than a billion rows; beyond
+    that, runs of neighbouring blocks (each of at most half a billion rows) share
+    the draws first.
+    """
+    out, rest = np.zeros_like(sizes), int(sizes.sum())
+    firsts = np.flatnonzero(np.diff(np.cumsum(sizes) // _ROWS_AT_ONCE, prepend=-1))
+    for first, end in zip(firsts.tolist(), [*firsts[1:].tolist(), len(sizes)]):
+        run = int(sizes[first:end].sum())
+        taken = draw_hypergeometric(rng, run, rest - run, draws)
+        out[first:end] = rng.multivariate_hypergeometric(sizes[first:end], taken, method="marginals")
+        rest, draws = rest - run, draws - taken
+    return out
+
+
 def deal_counts(partition: int, first_rows: np.ndarray, block_sizes: np.ndarray, seed: int) -> np.ndarray:
     """How many rows ``partition`` sends to each block. ``first_rows`` has the
     number of rows before each partition, and all rows at the end."""
@@ -56,11 +75,7 @@ def deal_counts(partition: int, first_rows: np.ndarray, block_sizes: np.ndarray,
     while high - low > 1:
         middle = (low + high) // 2
         rng = np.random.default_rng([seed, low, high])
-        draws, rest = int(first_rows[middle] - first_rows[low]), int(left.sum())
-        first = np.zeros_like(left)
-        for block, size in enumerate(left.tolist()):
-            first[block] = draw_hypergeometric(rng, size, rest - size, draws)
-            rest, draws = rest - size, draws - int(first[block])
+        first = split_draws(rng, left, int(first_rows[middle] - first_rows[low]))
         if partition < middle:
             high, left = middle, first
         else:
@@ -69,21 +84,27 @@ def deal_counts(partition: int, first_rows: np.ndarray, block_sizes: np.ndarray,
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, shards: int, seed: int = 11,
-                        block_rows: int = 500_000) -> DataFrame:
+                        block_rows: int = 500_000, block_bytes: int = 512 << 20) -> DataFrame:
     """Rows (struct ``row``, ``shard``, ``slot``): shard sizes differ by one row
-    at most, slots count from 0 without gaps."""
+    at most, slots count from 0 without gaps.
+
+    A task permutes one block: at most ``block_rows`` rows, and on average at most
+    ``block_bytes`` of text and binary data."""
     # Written once: every later step sees the same rows in the same partitions.
     path = scratch_path(spark, "dealt-rows")
     docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("id")).write.option(
         "compression", "zstd").parquet(path)
     stored = spark.read.parquet(path)
+    texts = [f.name for f in docs.schema if isinstance(f.dataType, (T.StringType, T.BinaryType))]
+    row_bytes = sum((F.coalesce(F.octet_length(F.col("row").getField(name)), F.lit(0)) for name in texts), F.lit(0))
     # One row per input partition reaches the driver.
-    counts = {p: n for p, n in stored.groupBy(F.shiftright("id", _ROW_BITS)).count().collect()}
+    parts = stored.groupBy(F.shiftright("id", _ROW_BITS)).agg(F.count("*"), F.sum(row_bytes.cast("long"))).collect()
+    counts = {p: n for p, n, _ in parts}
     numbers = sorted(counts)
     first_rows = np.concatenate([[0], np.cumsum([counts[p] for p in numbers], dtype=np.int64)]).astype(np.int64)
     total = int(first_rows[-1])
     small, larger = divmod(total, shards)
-    blocks = max(1, math.ceil((small + 1) / block_rows))
+    blocks = max(1, math.ceil((small + 1) / block_rows), math.ceil(sum(size for *_, size in parts) / shards / block_bytes))
     sizes = np.array([small + (s < larger) for s in range(shards)], dtype=np.int64)
     block_sizes = np.concatenate([[n // blocks + (b < n % blocks) for b in range(blocks)] for n in sizes]).astype(np.int64)
 

@@ -27,9 +27,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each near-duplicate group; null and empty texts
     are like no other. Rows are numbered in a stored table, so that the numbers
-    stay, for document ids may be missing or repeated."""
-    numbered = store_and_reload(spark, docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")),
-                                scratch_path(spark, "numbered-documents"))
+    stay, for document ids may be missing or repeated; it is compressed well, for
+    it holds all texts once more."""
+    path = scratch_path(spark, "numbered-documents")
+    docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")).write.option(
+        "compression", "zstd").parquet(path)
+    numbered = spark.read.parquet(path)
     groups = similar_groups(spark, numbered.select(F.col("number").alias("doc_id"), "row.text"))
     kept = groups.where("doc_id = class_id").select(F.col("doc_id").alias("number"))
     return numbered.join(kept, "number", "left_semi").select("row.*")

@@ -53,6 +53,13 @@ def test_words_of_texts(spark):
         {"laterne": 22, "Éclair\u00c9e": 1, "latarne": 1, "word" * 30_000: 1})
 
 
+def test_every_letter_can_be_the_one_that_differs(spark):
+    letters = [chr(c) for c in (*range(ord("a"), ord("z") + 1), *range(0xC0, 0x100))]
+    words = {"laterne": 1} | {f"late{x}rne": 1 for x in letters}
+    df = spark.createDataFrame(list(words.items()), "word string, n long")
+    assert found_groups(group_spellings(spark, df)) == compare_all(words)
+
+
 def test_no_words(spark):
     assert group_spellings(spark, spark.createDataFrame([], "word string, n long")).count() == 0
 

@@ -36,7 +36,7 @@ from wayfare.session import scratch_path
 WORD_PATTERN = r"[A-Za-zÀ-ÿ]+"
 _SLOTS = 1 << 16  # bigrams are counted by a hash of this size, whatever the alphabet
 _PREFIX = 3  # bigrams that one edit can touch (2), and one more
-_KEYS = "word string, n long, letters int, last int, key long, pivot int"
+_KEYS = "word string, n long, letters long, last int, key long, pivot int"
 
 
 def word_runs(text: Column) -> Column:
@@ -141,10 +141,11 @@ def word_keys(words: Sequence[str], slot_ranks: np.ndarray) -> dict[str, np.ndar
 
 def odd_letters(words: Sequence[str]) -> np.ndarray:
     """Which letters, by their last 5 bits, occur an odd number of times; one
-    edit changes two of them at most."""
+    edit changes two of them at most. As long numbers, so that the 32nd bit (ß and
+    ÿ) is not taken for a sign, which would count as many bits."""
     letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
     starts = np.cumsum([0, *(len(word) for word in words[:-1])])
-    return np.bitwise_xor.reduceat(np.uint32(1) << (letters & np.uint32(31)), starts).view(np.int32)
+    return np.bitwise_xor.reduceat(np.uint32(1) << (letters & np.uint32(31)), starts).astype(np.int64)
 
 
 def near_words(spark: SparkSession, words: DataFrame) -> DataFrame:

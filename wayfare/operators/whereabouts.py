@@ -50,7 +50,7 @@ def unidentified_leg_candidates(spark: SparkSession, legs: DataFrame, more_than:
     known = legs.where(F.col("passenger_id") != placeholder)
     seats = known.select("flight_id", "passenger_id").dropna().distinct()
     pairs = store_and_reload(
-        spark, shared_flight_counts(known).where(F.col("n_flights_together") > more_than).select("passenger_1", "passenger_2"),
+        spark, shared_flight_counts(known, more_than).select("passenger_1", "passenger_2"),
         scratch_path(spark, "companions"))
     companions = pairs.toDF("passenger_id", "companion").union(pairs.select("passenger_2", "passenger_1"))
     gaps = legs_with_previous(known).where(F.col("origin") != F.col("previous.destination")).select(

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from wayfare.operators import pair_counts
+from wayfare.operators import companions, pair_counts
 
 
 def _counted(rows, repeats):
@@ -32,6 +32,20 @@ def test_matches_counting_pair_by_pair(spark, monkeypatch, repeats):
         assert got == {p: n for p, n in _counted(rows, repeats).items() if n > more_than}
 
 
+def test_each_passengers_companions(spark, monkeypatch):
+    monkeypatch.setattr(pair_counts, "_OFTEN", 3)
+    rng = random.Random(4)
+    rows = [(rng.randrange(60), rng.randrange(40)) for _ in range(600)] + [(f, p) for f in range(60) for p in (7, 8)]
+    legs = spark.createDataFrame(rows, "flight_id long, passenger_id long")
+    lists = {}
+    for (a, b), n in _counted(rows, True).items():
+        lists.setdefault(a, []).append((-n, b))
+        lists.setdefault(b, []).append((-n, a))
+    assert {r[0]: r[1] for r in pair_counts.count_companions(legs).collect()} == {p: len(c) for p, c in lists.items()}
+    best = {(r[0], r[1]): (r[2], -r[3]) for r in companions.top_companions(legs, 4).collect()}
+    assert best == {(p, i): (c, n) for p, found in lists.items() for i, (n, c) in enumerate(sorted(found)[:4], 1)}
+
+
 def test_moves_rows_by_passenger_not_by_pair():
     people = 2000
     flight = pa.RecordBatch.from_arrays([pa.array(np.ones(people, dtype=np.int64)), pa.array(np.arange(people))], ["flight_id", "passenger_id"])

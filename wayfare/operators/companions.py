@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.operators.activity import date_range_filter
-from wayfare.operators.pair_counts import count_pairs
+from wayfare.operators.pair_counts import best_companions, count_pairs
 from wayfare.functions.columns import normalize_code, parse_bound
 
 PAIR_COLUMNS = ["passenger_1", "passenger_2", "n_flights_together"]
@@ -201,15 +201,12 @@ def companion_counts(legs: DataFrame, more_than: int = 3) -> DataFrame:
 def top_companions(legs: DataFrame, k: int = 5) -> DataFrame:
     """Each passenger's k companions with most shared flights, ranked 1..k.
 
-    The window partition is one passenger's companion list; Spark's window
-    group limit trims each task's rows to k per passenger before the
-    exchange, so even a passenger with millions of companions ships only k
-    rows per task.
+    Companions are cut to about k per passenger where they are counted, so the
+    window sees few rows even of a passenger with millions of companions.
     """
-    directed = both_directions(shared_flight_counts(legs))
     w = Window.partitionBy("passenger_id").orderBy(F.desc("n_flights_together"),
                                                    F.asc("companion_id"))
-    return (directed.withColumn("rank", F.row_number().over(w).cast("bigint"))
+    return (best_companions(legs, k).withColumn("rank", F.row_number().over(w).cast("bigint"))
             .where(F.col("rank") <= k)
             .select("passenger_id", "rank", "companion_id", "n_flights_together"))
 

@@ -47,7 +47,9 @@ def _binary(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
-def _list_companions(repeats: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _list_companions(repeats: bool, often: np.ndarray | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each passenger with those listed before on a flight; if ``often`` is given,
+    all others also list those after."""
     def list_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for flights, passengers in _whole_flights(batches):
             if not len(flights):
@@ -55,16 +57,20 @@ def _list_companions(repeats: bool) -> Callable[[Iterator[pa.RecordBatch]], Iter
             seats = np.flatnonzero(_changes(flights, passengers))
             copies = np.diff(seats, append=len(flights)) if repeats else np.ones(len(seats), dtype=np.int64)
             flights, passengers = flights[seats], passengers[seats]
-            before = np.arange(len(seats)) - np.searchsorted(flights, flights)
-            ends = np.cumsum(before)
+            first = np.searchsorted(flights, flights)
+            listed = np.arange(len(seats)) - first
+            if often is not None:
+                listed = np.where(np.isin(passengers, often), listed, np.searchsorted(flights, flights, "right") - first - 1)
+            ends = np.cumsum(listed)
             cuts = np.unique([0, *np.searchsorted(ends, np.arange(_PIECE, ends[-1], _PIECE)), len(seats)])
             for start, stop in zip(cuts, cuts[1:]):
-                many = before[start:stop]
+                many = listed[start:stop]
                 seat = np.repeat(np.arange(start, stop), many)
                 if not len(seat):
                     continue
                 nth = np.arange(len(seat)) - np.repeat(np.cumsum(many) - many, many)
-                other = seat - before[seat] + nth
+                other = first[seat] + nth
+                other += other >= seat
                 times = copies[seat] * copies[other]
                 if times.min() != times.max():
                     order = np.lexsort((times, seat))
@@ -93,12 +99,8 @@ def _add_up(passengers: np.ndarray, others: np.ndarray, times: np.ndarray) -> np
     return np.stack([passengers[first], others[first], np.add.reduceat(times[order], starts)])
 
 
-def _count_companions(more_than: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def found(pairs: np.ndarray) -> pa.RecordBatch:
-        one, other, n = pairs[:, pairs[2] > more_than]
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(one, other)), pa.array(np.maximum(one, other)), pa.array(n)],
-                                          ["passenger_1", "passenger_2", "n_flights_together"])
-
+def _count_companions(found: Callable[[np.ndarray], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Calls ``found`` with all counted companions of some passengers at a time."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = np.empty((3, 0), dtype=np.int64)  # the last passenger's sums so far
         for batch in batches:
@@ -117,14 +119,71 @@ def _count_companions(more_than: int) -> Callable[[Iterator[pa.RecordBatch]], It
     return count
 
 
-def count_pairs(legs: DataFrame, more_than: int = 0, repeats: bool = True) -> DataFrame:
-    """Pairs (passenger_1 < passenger_2) and their n_flights_together, if above
-    ``more_than``. With ``repeats``, a passenger listed twice on a flight counts twice."""
+def _counted_above(more_than: int) -> Callable[[np.ndarray], pa.RecordBatch]:
+    def found(pairs: np.ndarray) -> pa.RecordBatch:
+        one, other, n = pairs[:, pairs[2] > more_than]
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(one, other)), pa.array(np.maximum(one, other)), pa.array(n)],
+                                          ["passenger_1", "passenger_2", "n_flights_together"])
+    return found
+
+
+def _both_ways(pairs: np.ndarray, often: np.ndarray) -> np.ndarray:
+    """Adds the rows of passengers in ``often``, who don't list the others; best
+    companions first."""
+    rows = np.concatenate([pairs, pairs[[1, 0, 2]][:, np.isin(pairs[1], often)]], axis=1)
+    return rows[:, np.lexsort((rows[1], -rows[2], rows[0]))]
+
+
+def _seats(legs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Who sat on which flight, and the passengers with most legs."""
     seats = legs.where("flight_id is not null and passenger_id is not null").select(
         F.col("flight_id").cast("long").alias("flight_id"), F.col("passenger_id").cast("long").alias("passenger_id"))
-    often = seats.groupBy("passenger_id").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "passenger_id").limit(_OFTEN)
+    return seats, seats.groupBy("passenger_id").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "passenger_id").limit(_OFTEN)
+
+
+def _met(seats: DataFrame, often: DataFrame, list_companions: Callable) -> DataFrame:
     listed = (seats.join(F.broadcast(often), "passenger_id", "left").repartition("flight_id")
               .sortWithinPartitions("flight_id", F.desc("n"), "passenger_id").select("flight_id", "passenger_id"))
-    met = listed.mapInArrow(_list_companions(repeats), "passenger_id long, times long, lower binary, upper binary")
-    return met.repartition("passenger_id").sortWithinPartitions("passenger_id").mapInArrow(
-        _count_companions(more_than), "passenger_1 long, passenger_2 long, n_flights_together long")
+    met = listed.mapInArrow(list_companions, "passenger_id long, times long, lower binary, upper binary")
+    return met.repartition("passenger_id").sortWithinPartitions("passenger_id")
+
+
+def count_pairs(legs: DataFrame, more_than: int = 0, repeats: bool = True) -> DataFrame:
+    """Pairs (passenger_1 < passenger_2) and their n_flights_together, if above
+    ``more_than``. With ``repeats``, a passenger listed twice on a flight counts twice."""
+    return _met(*_seats(legs), _list_companions(repeats)).mapInArrow(
+        _count_companions(_counted_above(more_than)), "passenger_1 long, passenger_2 long, n_flights_together long")
+
+
+def _per_passenger(legs: DataFrame, found: Callable[[np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
+    """What ``found`` makes of rows (passenger, companion, flights together), sorted
+    by passenger, best companions first. A passenger's rows come at once, except for
+    those with most legs, whose results are to be merged. Their ids, at most 1000,
+    reach the driver."""
+    seats, most = _seats(legs)
+    rows = most.collect()
+    often = np.array(sorted(r["passenger_id"] for r in rows), dtype=np.int64)
+    most = legs.sparkSession.createDataFrame(rows, "passenger_id long, n long")
+    return _met(seats, most, _list_companions(True, often)).mapInArrow(
+        _count_companions(lambda pairs: found(_both_ways(pairs, often))), schema)
+
+
+def best_companions(legs: DataFrame, k: int) -> DataFrame:
+    """Rows (passenger_id, companion_id, n_flights_together) with at least the ``k``
+    best companions of each passenger, and few others."""
+    def found(rows: np.ndarray) -> pa.RecordBatch:
+        starts = np.flatnonzero(_changes(rows[0])) if rows.size else np.empty(0, dtype=np.int64)
+        rank = np.arange(rows.shape[1]) - np.repeat(starts, np.diff(starts, append=rows.shape[1]))
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in rows[:, rank < k]], ["passenger_id", "companion_id", "n_flights_together"])
+
+    return _per_passenger(legs, found, "passenger_id long, companion_id long, n_flights_together long")
+
+
+def count_companions(legs: DataFrame) -> DataFrame:
+    """Each passenger's number of different companions: (passenger_id, n_companions)."""
+    def found(rows: np.ndarray) -> pa.RecordBatch:
+        passengers, n = np.unique(rows[0], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(passengers), pa.array(n)], ["passenger_id", "n_companions"])
+
+    return (_per_passenger(legs, found, "passenger_id long, n_companions long")
+            .groupBy("passenger_id").agg(F.sum("n_companions").alias("n_companions")))

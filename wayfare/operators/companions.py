@@ -66,7 +66,8 @@ def shared_flight_counts(legs: DataFrame, more_than: int = 0) -> DataFrame:
 
 
 def _most_first(pairs: DataFrame) -> DataFrame:
-    return pairs.orderBy(F.desc("n_flights_together"), "passenger_1", "passenger_2")
+    # A sort reads its input twice; moved first, the pairs are counted only once.
+    return pairs.repartition("passenger_1", "passenger_2").orderBy(F.desc("n_flights_together"), "passenger_1", "passenger_2")
 
 
 def most_together(pairs: DataFrame, more_than: int) -> DataFrame:

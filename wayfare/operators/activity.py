@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from wayfare.functions.columns import normalize_code, parse_bound
 
 
-def flights_per_month(legs: DataFrame, distinct: bool = False) -> DataFrame:
-    """Legs per month of the year, all years merged, month ascending.
+def flights_per_month(legs: DataFrame, distinct: bool = False, per: str | None = None) -> DataFrame:
+    """Legs per month of the year, all years merged, month ascending; with ``per``
+    for each value of that column.
 
     A flight with 100 passengers adds 100 and repeated rows count again; with
     ``distinct=True`` each flight id counts once per month instead. A null
@@ -28,8 +29,9 @@ def flights_per_month(legs: DataFrame, distinct: bool = False) -> DataFrame:
     month = F.month("flight_date").cast("bigint").alias("month")
     dated_flight = F.when(F.col("month").isNotNull(), F.col("flight_id"))
     measure = (F.count_distinct(dated_flight) if distinct else F.count("month"))
-    keyed = legs.select(month, "flight_id")
-    return (keyed.groupBy("month")
+    parts = [per] if per else []
+    keyed = legs.select(*parts, month, "flight_id")
+    return (keyed.groupBy(*parts, "month")
             .agg(measure.cast("bigint").alias("n_flights"))
             .orderBy(F.asc_nulls_first("month")))
 

@@ -15,11 +15,16 @@ from wayfare.sources.flight_files import bind_rows, file_headers
 from wayfare.sources.lines import number_lines, with_splits
 
 
-def flight_line_stream(spark: SparkSession, root: str, pattern: str, files_per_trigger: int) -> DataFrame:
+# A micro-batch costs seconds however little it holds, so its size is bounded, not its number of files.
+_BATCH_BYTES = 1 << 30
+
+
+def flight_line_stream(spark: SparkSession, root: str, pattern: str, files_per_trigger: int | None = None) -> DataFrame:
     """Lines of the files matching ``root/pattern`` as they arrive, oldest
-    first, at most ``files_per_trigger`` files per micro-batch."""
-    return with_splits(spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
-                       .text(f"{root.rstrip('/')}/{pattern}"))
+    first. A micro-batch takes all files that wait, up to about 1 GB, or at most
+    ``files_per_trigger`` files if that is given."""
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", _BATCH_BYTES)
+    return with_splits(spark.readStream.option(*limit).text(f"{root.rstrip('/')}/{pattern}"))
 
 
 def flight_rows(lines: DataFrame, root: str) -> DataFrame:

@@ -46,7 +46,7 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
-def _for_each_batch(spark: SparkSession, root: str, pattern: str, checkpoint: str, files_per_trigger: int,
+def _for_each_batch(spark: SparkSession, root: str, pattern: str, checkpoint: str, files_per_trigger: int | None,
                     until_caught_up: bool, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
     """Call ``store`` with the text rows and the id of each micro-batch.
 
@@ -98,19 +98,26 @@ def read_ingested_legs(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, f"{out_dir.rstrip('/')}/legs", LEGS_SCHEMA).drop("batch_id")
 
 
-MONTHS_SCHEMA = "month bigint, n_flights bigint"
+MONTHS_SCHEMA = "source_file string, month bigint, n_flights bigint"
 
 
 def running_flights_per_month(spark: SparkSession, root: str, pattern: str, out_dir: str,
-                              checkpoint: str, files_per_trigger: int = 1,
+                              checkpoint: str, files_per_trigger: int | None = None,
                               until_caught_up: bool = True) -> StreamingQuery:
-    """Legs per month of the year over valid rows; after each file the counts so
-    far of all months are published."""
+    """Legs per month of the year over valid rows. For each file the counts of
+    all months up to and with it are published, however many files share a
+    micro-batch."""
     def store(rows: DataFrame, batch_id: int) -> None:
-        before = read_batches(spark, out_dir, MONTHS_SCHEMA).where(F.col("batch_id") < batch_id)
-        new = activity.flights_per_month(_valid(rows))
-        counts = _largest_per_month(before).unionByName(new).groupBy("month").agg(F.sum("n_flights").alias("n_flights"))
-        write_batch(counts.coalesce(1), out_dir, batch_id)
+        before = _largest_per_month(read_batches(spark, out_dir, MONTHS_SCHEMA).where(F.col("batch_id") < batch_id))
+        new = activity.flights_per_month(_valid(rows), per="source_file")
+        counts = before.withColumn("source_file", F.lit(None).cast("string")).unionByName(new)
+        # One row per file and month, so a month's window is small.
+        so_far = F.sum("n_flights").over(Window.partitionBy("month").orderBy("source_file"))
+        published = (rows.select("source_file").distinct().crossJoin(F.broadcast(counts.select("month").distinct()))
+                     .unionByName(counts, allowMissingColumns=True)
+                     .groupBy("source_file", "month").agg(F.sum("n_flights").alias("n_flights"))
+                     .withColumn("n_flights", so_far).where("source_file is not null and n_flights is not null"))
+        write_batch(published.coalesce(1), out_dir, batch_id)
 
     return _for_each_batch(spark, root, pattern, checkpoint, files_per_trigger, until_caught_up, store)
 

@@ -211,7 +211,7 @@ DAYS_SCHEMA = "flight_date date, n_legs bigint, n_late_dropped bigint"
 
 
 def daily_legs_watermarked(spark: SparkSession, root: str, pattern: str, out_dir: str,
-                           checkpoint: str, allowance_days: int = 7, files_per_trigger: int = 10,
+                           checkpoint: str, allowance_days: int = 7, files_per_trigger: int | None = None,
                            until_caught_up: bool = True) -> StreamingQuery:
     """Legs per flight day with a watermark that moves with every file.
 

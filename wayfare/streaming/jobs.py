@@ -186,7 +186,7 @@ def flown_together_so_far(spark: SparkSession, out_dir: str, more_than: int = 3)
 
 
 def running_legs_before_home(spark: SparkSession, root: str, pattern: str, out_dir: str,
-                             checkpoint: str, home: str = "uk", files_per_trigger: int = 10,
+                             checkpoint: str, home: str = "uk", files_per_trigger: int | None = None,
                              until_caught_up: bool = True) -> StreamingQuery:
     """Crossing legs before the first arrival home, per passenger, in arrival
     order (micro-batch, file, line).

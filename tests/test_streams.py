@@ -46,7 +46,7 @@ def many_files(tmp_path):
 @pytest.mark.parametrize("job, table", [
     (jobs.running_flights_per_month, ""), (jobs.daily_legs_watermarked, "/days"),
     (jobs.running_frequent_flyers, ""), (jobs.ingest_leg_files, "/legs"),
-    (jobs.running_legs_before_home, "")])
+    (jobs.running_legs_before_home, ""), (jobs.running_flown_together, "/seats")])
 def test_small_files_share_a_micro_batch(spark, many_files, job, table):
     out = scratch_path(spark, "out")
     job(spark, many_files, "*.csv", out, scratch_path(spark, "checkpoint"))

@@ -1,3 +1,4 @@
+import datetime as dt
 import random
 from collections import Counter
 from itertools import combinations
@@ -5,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from wayfare.operators import companions, pair_counts
 
@@ -32,6 +34,24 @@ def test_matches_counting_pair_by_pair(spark, monkeypatch, repeats):
         assert got == {p: n for p, n in _counted(rows, repeats).items() if n > more_than}
 
 
+def test_counts_each_part_by_the_higher_ids_leg(spark, monkeypatch):
+    monkeypatch.setattr(pair_counts, "_OFTEN", 2)
+    rng = random.Random(5)
+    rows = [(rng.randrange(40), rng.randrange(30), rng.choice([None, 2017, 2018])) for _ in range(1500)]
+    rows += [(100, p, None) for p in range(9)] + [(f, 7, 2018) for f in range(40)] * 2
+    expected = Counter((part, a, b) for f, a, _ in rows for g, b, part in rows if f == g and a < b and part)
+    legs = spark.createDataFrame(rows, "flight_id long, passenger_id long, year int")
+    for more_than in (0, 3):
+        got = {(part, a, b): n for a, b, n, part in pair_counts.count_pairs(legs, more_than, part=F.col("year")).collect()}
+        assert got == {p: n for p, n in expected.items() if n > more_than}
+
+
+@pytest.mark.parametrize("report", [companions.flown_together_per_year])
+def test_reports_within_dates_join_no_pairs(spark, report):
+    legs = spark.createDataFrame([(1, 2, dt.date(2017, 2, 1))], "flight_id long, passenger_id long, flight_date date")
+    assert "Inner" not in report(legs)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_each_passengers_companions(spark, monkeypatch):
     monkeypatch.setattr(pair_counts, "_OFTEN", 3)
     rng = random.Random(4)

@@ -142,13 +142,8 @@ def flown_together_named(legs: DataFrame, passengers: DataFrame, more_than: int
 def flown_together_per_year(legs: DataFrame, more_than: int = 3) -> DataFrame:
     """Pairs with more than ``more_than`` co-travel rows within one calendar
     year, the year being that of the higher id's leg."""
-    dated = legs.where(F.col("flight_date").isNotNull()).withColumn(
-        "year", F.year("flight_date").cast("bigint"))
-    high = seat_copies(dated, "year")
-    low = seat_copies(legs)
-    pairs = _pair_counts(low, high, F.col("b.year").alias("year"))
-    return (pairs.where(F.col("n_flights_together") > more_than)
-            .select("year", *PAIR_COLUMNS))
+    pairs = count_pairs(legs, more_than, part=F.year("flight_date"))
+    return pairs.select(F.col("part").alias("year"), *PAIR_COLUMNS)
 
 
 def flown_together_distinct(legs: DataFrame, more_than: int = 3) -> DataFrame:

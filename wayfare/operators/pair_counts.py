@@ -7,6 +7,9 @@ most legs first, so a pair is counted at the one who flies less: a passenger fou
 very many flights, such as a placeholder for unknown ones, is no hot key.
 
 The passengers of one flight are held in memory together, their pairs are not.
+
+Pairs can be counted separately for each part of the travel, such as a year. A pair's
+part on a flight is that of the leg of the one with the higher id.
 """
 
 from __future__ import annotations
@@ -16,12 +19,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PIECE = 1 << 21  # pairs made at a time
 _LIST = 256  # companions in one row
 _OFTEN = 1000  # passengers with most legs, listed first
+_NO_PART = -(1 << 63)
 
 
 def _changes(*columns: np.ndarray) -> np.ndarray:
@@ -30,15 +34,18 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
 
 
 def _whole_flights(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Flight and passenger ids, sorted by flight, with no flight in two pieces."""
-    rest = np.empty((2, 0), dtype=np.int64)
+    """Flight ids, passenger ids and parts, if any, sorted by flight, with no flight in
+    two pieces."""
+    rest = None
     for batch in batches:
         if batch.num_rows:
-            rows = np.concatenate([rest, [c.to_numpy() for c in batch.columns]], axis=1)
+            rows = np.stack([c.to_numpy() for c in batch.columns])
+            rows = rows if rest is None else np.concatenate([rest, rows], axis=1)
             cut = np.searchsorted(rows[0], rows[0, -1])
             yield rows[:, :cut]
             rest = rows[:, cut:]
-    yield rest
+    if rest is not None:
+        yield rest
 
 
 def _binary(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -51,12 +58,12 @@ def _list_companions(repeats: bool, often: np.ndarray | None = None) -> Callable
     """Each passenger with those listed before on a flight; if ``often`` is given,
     all others also list those after."""
     def list_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for flights, passengers in _whole_flights(batches):
+        for flights, passengers, *parts in _whole_flights(batches):
             if not len(flights):
                 continue
-            seats = np.flatnonzero(_changes(flights, passengers))
+            seats = np.flatnonzero(_changes(flights, passengers, *parts))
             copies = np.diff(seats, append=len(flights)) if repeats else np.ones(len(seats), dtype=np.int64)
-            flights, passengers = flights[seats], passengers[seats]
+            flights, passengers, *parts = (c[seats] for c in (flights, passengers, *parts))
             first = np.searchsorted(flights, flights)
             listed = np.arange(len(seats)) - first
             if often is not None:
@@ -71,22 +78,30 @@ def _list_companions(repeats: bool, often: np.ndarray | None = None) -> Callable
                 nth = np.arange(len(seat)) - np.repeat(np.cumsum(many) - many, many)
                 other = first[seat] + nth
                 other += other >= seat
-                times = copies[seat] * copies[other]
-                if times.min() != times.max():
-                    order = np.lexsort((times, seat))
-                    seat, nth, other, times = seat[order], nth[order], other[order], times[order]
-                rows = np.flatnonzero(_changes(seat, times) | (nth % _LIST == 0))
+                pair_parts = []
+                if parts:
+                    part = parts[0][np.where(passengers[seat] > passengers[other], seat, other)]
+                    counts = (part != _NO_PART) & (passengers[seat] != passengers[other])
+                    seat, other, pair_parts = seat[counts], other[counts], [part[counts]]
+                    if not len(seat):
+                        continue
+                alike = [copies[seat] * copies[other], *pair_parts]
+                if any(c.min() != c.max() for c in alike):
+                    order = np.lexsort((*alike, seat))
+                    seat, other, *alike = (c[order] for c in (seat, other, *alike))
+                rows = np.flatnonzero(_changes(seat, *alike) | (np.arange(len(seat)) % _LIST == 0))
                 bounds, ids = np.append(rows, len(seat)), passengers[other].view("<u4")
                 # The upper halves of ids are mostly alike and shrink to nothing when moved.
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(passengers[seat[rows]]), pa.array(times[rows]), _binary(ids[::2], bounds), _binary(ids[1::2], bounds)],
-                    ["passenger_id", "times", "lower", "upper"])
+                    [pa.array(passengers[seat[rows]]), _binary(ids[::2], bounds), _binary(ids[1::2], bounds), *[pa.array(c[rows]) for c in alike]],
+                    ["passenger_id", "lower", "upper", "times", *["part"][:len(parts)]])
     return list_all
 
 
-def _add_up(passengers: np.ndarray, others: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """One column for each different pair, with its sum, from pairs sorted by passenger."""
-    place = np.cumsum(_changes(passengers)) - 1
+def _add_up(passengers: np.ndarray, others: np.ndarray, times: np.ndarray, *parts: np.ndarray) -> np.ndarray:
+    """One column for each different pair, with its sum, from pairs sorted by passenger
+    and part."""
+    place = np.cumsum(_changes(passengers, *parts)) - 1
     least, most = int(others.min()), int(others.max())
     if (most - least + 1) * (int(place[-1]) + 1) < 1 << 63:
         pairs = place * (most - least + 1) + (others - least)
@@ -96,34 +111,35 @@ def _add_up(passengers: np.ndarray, others: np.ndarray, times: np.ndarray) -> np
     order = np.argsort(pairs)
     starts = np.flatnonzero(_changes(pairs[order]))
     first = order[starts]
-    return np.stack([passengers[first], others[first], np.add.reduceat(times[order], starts)])
+    return np.stack([passengers[first], others[first], np.add.reduceat(times[order], starts), *[p[first] for p in parts]])
 
 
 def _count_companions(found: Callable[[np.ndarray], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Calls ``found`` with all counted companions of some passengers at a time."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = np.empty((3, 0), dtype=np.int64)  # the last passenger's sums so far
+        rest = None  # the last passenger's sums so far
         for batch in batches:
             if not batch.num_rows:
                 continue
-            passengers, times, lower, upper = batch.columns
+            passengers, lower, upper, *alike = batch.columns
             many = pc.binary_length(lower).to_numpy() // 4
             halves = [np.frombuffer(b"".join(half.to_pylist()), "<u4") for half in (lower, upper)]
             others = np.stack(halves, axis=1).view("<i8").ravel()
-            new = [np.repeat(passengers.to_numpy(), many), others, np.repeat(times.to_numpy(), many)]
-            pairs = _add_up(*np.concatenate([rest, new], axis=1))
+            new = np.stack([np.repeat(passengers.to_numpy(), many), others, *[np.repeat(c.to_numpy(), many) for c in alike]])
+            pairs = _add_up(*(new if rest is None else np.concatenate([rest, new], axis=1)))
             cut = np.searchsorted(pairs[0], pairs[0, -1])
             yield found(pairs[:, :cut])
             rest = pairs[:, cut:]
-        yield found(rest)
+        if rest is not None:
+            yield found(rest)
     return count
 
 
 def _counted_above(more_than: int) -> Callable[[np.ndarray], pa.RecordBatch]:
     def found(pairs: np.ndarray) -> pa.RecordBatch:
-        one, other, n = pairs[:, pairs[2] > more_than]
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(one, other)), pa.array(np.maximum(one, other)), pa.array(n)],
-                                          ["passenger_1", "passenger_2", "n_flights_together"])
+        one, other, *counted = pairs[:, pairs[2] > more_than]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (np.minimum(one, other), np.maximum(one, other), *counted)],
+                                          ["passenger_1", "passenger_2", "n_flights_together", "part"][:len(pairs)])
     return found
 
 
@@ -134,25 +150,29 @@ def _both_ways(pairs: np.ndarray, often: np.ndarray) -> np.ndarray:
     return rows[:, np.lexsort((rows[1], -rows[2], rows[0]))]
 
 
-def _seats(legs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Who sat on which flight, and the passengers with most legs."""
+def _seats(legs: DataFrame, part: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Who sat on which flight, in which part if given, and the passengers with most legs."""
+    parts = [] if part is None else [F.coalesce(part.cast("long"), F.lit(_NO_PART)).alias("part")]
     seats = legs.where("flight_id is not null and passenger_id is not null").select(
-        F.col("flight_id").cast("long").alias("flight_id"), F.col("passenger_id").cast("long").alias("passenger_id"))
+        F.col("flight_id").cast("long").alias("flight_id"), F.col("passenger_id").cast("long").alias("passenger_id"), *parts)
     return seats, seats.groupBy("passenger_id").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "passenger_id").limit(_OFTEN)
 
 
 def _met(seats: DataFrame, often: DataFrame, list_companions: Callable) -> DataFrame:
+    parts = [c for c in seats.columns if c == "part"]
     listed = (seats.join(F.broadcast(often), "passenger_id", "left").repartition("flight_id")
-              .sortWithinPartitions("flight_id", F.desc("n"), "passenger_id").select("flight_id", "passenger_id"))
-    met = listed.mapInArrow(list_companions, "passenger_id long, times long, lower binary, upper binary")
-    return met.repartition("passenger_id").sortWithinPartitions("passenger_id")
+              .sortWithinPartitions("flight_id", F.desc("n"), "passenger_id", *parts).select("flight_id", "passenger_id", *parts))
+    met = listed.mapInArrow(list_companions, ", ".join(["passenger_id long, lower binary, upper binary, times long", *[f"{p} long" for p in parts]]))
+    return met.repartition("passenger_id").sortWithinPartitions("passenger_id", *parts)
 
 
-def count_pairs(legs: DataFrame, more_than: int = 0, repeats: bool = True) -> DataFrame:
+def count_pairs(legs: DataFrame, more_than: int = 0, repeats: bool = True, part: Column | None = None) -> DataFrame:
     """Pairs (passenger_1 < passenger_2) and their n_flights_together, if above
-    ``more_than``. With ``repeats``, a passenger listed twice on a flight counts twice."""
-    return _met(*_seats(legs), _list_companions(repeats)).mapInArrow(
-        _count_companions(_counted_above(more_than)), "passenger_1 long, passenger_2 long, n_flights_together long")
+    ``more_than``. With ``repeats``, a passenger listed twice on a flight counts twice.
+    With ``part``, a whole number for each leg, pairs are counted in each part, which is
+    returned too; null is no part."""
+    schema = "passenger_1 long, passenger_2 long, n_flights_together long" + ("" if part is None else ", part long")
+    return _met(*_seats(legs, part), _list_companions(repeats)).mapInArrow(_count_companions(_counted_above(more_than)), schema)
 
 
 def _per_passenger(legs: DataFrame, found: Callable[[np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:

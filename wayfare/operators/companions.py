@@ -2,11 +2,8 @@
 
 A *co-travel row* pairs two leg rows of one flight with non-null passenger
 ids a < b. Repeated legs multiply: two passengers each listed twice on one
-flight share four co-travel rows. Counts over all legs come from ``pair_counts``,
-which moves no pairs. Counts within a date range or year first reduce each side
-to (flight, passenger, copies), join these on flight id and sum the products of
-copies. There a flight carrying a huge number of passengers shows up as a skewed
-join partition, which adaptive execution splits across tasks.
+flight share four co-travel rows. Counts, over all legs or within a date range or
+year, come from ``pair_counts``, which moves no pairs.
 """
 
 from __future__ import annotations
@@ -27,9 +24,9 @@ def _seated(legs: DataFrame) -> DataFrame:
     return legs.where(F.col("flight_id").isNotNull() & F.col("passenger_id").isNotNull())
 
 
-def seat_copies(legs: DataFrame, *extra: str) -> DataFrame:
-    """(flight_id, passenger_id, *extra) with the number of leg rows behind it."""
-    return (_seated(legs).groupBy("flight_id", "passenger_id", *extra)
+def seat_copies(legs: DataFrame) -> DataFrame:
+    """(flight_id, passenger_id) with the number of leg rows behind it."""
+    return (_seated(legs).groupBy("flight_id", "passenger_id")
             .agg(F.count(F.lit(1)).alias("copies")))
 
 
@@ -51,14 +48,6 @@ def co_travel_pairs(legs: DataFrame) -> DataFrame:
                     F.col("b.flight_date").alias("flight_date")))
 
 
-def _pair_counts(low: DataFrame, high: DataFrame, *keys) -> DataFrame:
-    joined = pair_join(low, high)
-    return (joined.groupBy(*keys,
-                           F.col("a.passenger_id").alias("passenger_1"),
-                           F.col("b.passenger_id").alias("passenger_2"))
-            .agg(F.sum(F.col("a.copies") * F.col("b.copies")).alias("n_flights_together")))
-
-
 def shared_flight_counts(legs: DataFrame, more_than: int = 0) -> DataFrame:
     """Every pair that shared a flight, with its number of co-travel rows, if
     that is above ``more_than``."""
@@ -100,9 +89,11 @@ def flown_together_between(legs: DataFrame, more_than: int = 5,
     day counts with ``include_start``. The bounds are echoed as text.
     """
     in_range = date_range_filter("flight_date", start, end, include_start)
-    high = seat_copies(legs.where(in_range))
-    low = seat_copies(legs.where(in_range)) if both_in_range else seat_copies(legs)
-    pairs = _pair_counts(low, high)
+    if both_in_range:
+        pairs = count_pairs(legs.where(in_range), more_than)
+    else:
+        flights = legs.where(in_range).select("flight_id").distinct()
+        pairs = count_pairs(legs.join(flights, "flight_id", "left_semi"), more_than, part=F.when(in_range, 1))
     return echo_bounds(most_together(pairs, more_than), start, end)
 
 

@@ -46,7 +46,8 @@ def test_counts_each_part_by_the_higher_ids_leg(spark, monkeypatch):
         assert got == {p: n for p, n in expected.items() if n > more_than}
 
 
-@pytest.mark.parametrize("report", [companions.flown_together_per_year, companions.flown_together_half_open])
+@pytest.mark.parametrize("report", [companions.flown_together_per_year, companions.flown_together_half_open,
+                                    companions.flown_together_between])
 def test_reports_within_dates_join_no_pairs(spark, report):
     legs = spark.createDataFrame([(1, 2, dt.date(2017, 2, 1))], "flight_id long, passenger_id long, flight_date date")
     assert "Inner" not in report(legs)._jdf.queryExecution().optimizedPlan().toString()

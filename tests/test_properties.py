@@ -144,3 +144,14 @@ def test_ordered_reports_do_not_depend_on_blocks(spark, odd, tmp_path, many_bloc
     legs = _one_day_of_one_passenger(spark) if one_day else read_flight_legs(spark, odd)
     legs.toPandas().to_parquet(tmp_path / "flight_legs.parquet")
     assert_same_rows(spark_rows(report(legs)), rows_of(duck_query(sql, str(tmp_path))))
+
+
+def test_itineraries_sort_legs_without_a_comparison_expression(spark):
+    # Made-up legs of one passenger, unknown dates and flights first.
+    legs = spark.createDataFrame(
+        [(1, 5, "uk", "fr", dt.date(2017, 1, 2)), (1, 4, "fr", "UK", dt.date(2017, 1, 3)), (1, 9, "uk", "it", None),
+         (1, None, "it", "es", dt.date(2017, 1, 2)), (1, 5, "it", "de", dt.date(2017, 1, 2)), (1, 6, "uk", "uk", None)],
+        "passenger_id long, flight_id long, origin string, destination string, flight_date date")
+    got = itinerary.passenger_itineraries(legs)
+    assert [tuple(r) for r in got.collect()] == [(1, ["it", "es", "de", "fr", "UK"], 5)]
+    assert "lambda" not in got._jdf.queryExecution().optimizedPlan().toString()

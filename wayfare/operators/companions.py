@@ -93,7 +93,7 @@ def flown_together_between(legs: DataFrame, more_than: int = 5,
         pairs = count_pairs(legs.where(in_range), more_than)
     else:
         flights = legs.where(in_range).select("flight_id").distinct()
-        pairs = count_pairs(legs.join(flights, "flight_id", "left_semi"), more_than, part=F.when(in_range, 1))
+        pairs = count_pairs(legs, more_than, part=F.when(in_range, 1), flights=flights)
     return echo_bounds(most_together(pairs, more_than), start, end)
 
 

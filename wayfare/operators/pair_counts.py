@@ -166,13 +166,17 @@ def _met(seats: DataFrame, often: DataFrame, list_companions: Callable) -> DataF
     return met.repartition("passenger_id").sortWithinPartitions("passenger_id", *parts)
 
 
-def count_pairs(legs: DataFrame, more_than: int = 0, repeats: bool = True, part: Column | None = None) -> DataFrame:
+def count_pairs(legs: DataFrame, more_than: int = 0, repeats: bool = True, part: Column | None = None,
+                flights: DataFrame | None = None) -> DataFrame:
     """Pairs (passenger_1 < passenger_2) and their n_flights_together, if above
     ``more_than``. With ``repeats``, a passenger listed twice on a flight counts twice.
     With ``part``, a whole number for each leg, pairs are counted in each part, which is
-    returned too; null is no part."""
+    returned too; null is no part. With ``flights``, only the flight ids in it count."""
     schema = "passenger_1 long, passenger_2 long, n_flights_together long" + ("" if part is None else ", part long")
-    return _met(*_seats(legs, part), _list_companions(repeats)).mapInArrow(_count_companions(_counted_above(more_than)), schema)
+    seats, often = _seats(legs, part)
+    if flights is not None:
+        seats = seats.join(flights, "flight_id", "left_semi")
+    return _met(seats, often, _list_companions(repeats)).mapInArrow(_count_companions(_counted_above(more_than)), schema)
 
 
 def _per_passenger(legs: DataFrame, found: Callable[[np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:

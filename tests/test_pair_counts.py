@@ -34,6 +34,32 @@ def test_matches_counting_pair_by_pair(spark, monkeypatch, repeats):
         assert got == {p: n for p, n in _counted(rows, repeats).items() if n > more_than}
 
 
+@pytest.mark.parametrize("repeats", [True, False])
+@pytest.mark.parametrize("piece", [50, 1 << 21])
+def test_comparing_flights_finds_the_same_pairs(spark, monkeypatch, repeats, piece):
+    monkeypatch.setattr(pair_counts, "_OFTEN", 2)
+    monkeypatch.setattr(pair_counts, "_PIECE", piece)
+    rng = random.Random(6)
+    ids = [-(1 << 63), (1 << 63) - 1, -1, 0, *range(5_000_000_000, 5_000_000_060)]
+    rows = [(rng.choice([-(1 << 63), (1 << 63) - 1, *range(70)]), rng.choice(ids)) for _ in range(1200)] + [(f, 7) for f in range(60)] * 2
+    rows += [(900, 1), (900, 2), (900, 2), (900, 3), (900, 3), (900, 4), (900, 4), (900, 4), (900, 4)]
+    seats, most = pair_counts._seats(spark.createDataFrame(rows, "flight_id long, passenger_id long"))
+    for more_than in (1, 3):
+        got = [tuple(r) for r in pair_counts._pairs_by_flights(seats, most, more_than, repeats).collect()]
+        assert sorted(got) == sorted((*p, n) for p, n in _counted(rows, repeats).items() if n > more_than)
+
+
+@pytest.mark.parametrize("flights, passengers, compared", [(2, 300, True), (300, 2, False)])
+def test_full_flights_do_not_list_all_their_pairs(spark, monkeypatch, flights, passengers, compared):
+    used = []
+    by_flights = pair_counts._pairs_by_flights
+    monkeypatch.setattr(pair_counts, "_OFTEN", 1)
+    monkeypatch.setattr(pair_counts, "_pairs_by_flights", lambda *args: used.append(args) or by_flights(*args))
+    legs = spark.createDataFrame([(f, p) for f in range(flights) for p in range(passengers)], "flight_id long, passenger_id long")
+    assert pair_counts.count_pairs(legs, 1).count() == passengers * (passengers - 1) // 2
+    assert bool(used) == compared
+
+
 def test_counts_each_part_by_the_higher_ids_leg(spark, monkeypatch):
     monkeypatch.setattr(pair_counts, "_OFTEN", 2)
     rng = random.Random(5)

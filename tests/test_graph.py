@@ -7,7 +7,9 @@ import duckdb
 import numpy as np
 import pytest
 
+from wayfare.operators import graph
 from wayfare.plans import jobs
+from wayfare.sources.tables import read_flight_legs
 
 EDGES_SQL = """
 SELECT a.passenger_id, b.passenger_id, count(*) FROM '{legs}' a JOIN '{legs}' b
@@ -82,3 +84,8 @@ def test_companion_rank(spark, sf001, edges):
     assert set(got) == set(nodes)
     assert max(abs(got[p] - r[index[p]]) / r[index[p]] for p in nodes) <= 1e-3
     assert abs(sum(got.values()) - 1.0) < 1e-6
+
+
+def test_companion_rank_settles_in_few_rounds(spark, tiny):
+    ranks = graph.companion_rank(read_flight_legs(spark, tiny), max_rounds=30)
+    assert abs(ranks.agg({"rank": "sum"}).collect()[0][0] - 1) < 1e-6

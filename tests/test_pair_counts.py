@@ -79,6 +79,23 @@ def test_reports_within_dates_join_no_pairs(spark, report):
     assert "Inner" not in report(legs)._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_route_pairs_join_no_passengers(spark):
+    legs = spark.createDataFrame([(1, 2, "uk", "fr", dt.date(2017, 2, 1))], "flight_id long, passenger_id long, origin string, destination string, flight_date date")
+    plan = companions.route_pairs_per_month(legs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Inner" in plan and not [line for line in plan.splitlines() if "Join Inner" in line and "passenger_id" in line]
+
+
+def test_route_pairs_of_any_age(spark):
+    def leg(flight, passenger, day, origin="uk"):
+        return flight, passenger, origin, "fr", day and dt.date.fromisoformat(day)
+
+    legs = spark.createDataFrame(
+        [leg(1, p, "1969-12-31") for p in (1, 2, 3)] + [leg(2, p, "1970-01-01", " UK ") for p in (1, 2)]
+        + [leg(3, 1, None), leg(3, 2, "1970-01-01"), leg(4, 1, "1970-02-01"), leg(4, 2, None)],
+        "flight_id long, passenger_id long, origin string, destination string, flight_date date")
+    assert sorted(map(tuple, companions.route_pairs_per_month(legs).collect())) == [("uk", "fr", 1969, 12, 3, 0), ("uk", "fr", 1970, 1, 1, 1)]
+
+
 def test_each_passengers_companions(spark, monkeypatch):
     monkeypatch.setattr(pair_counts, "_OFTEN", 3)
     rng = random.Random(4)

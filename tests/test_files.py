@@ -4,12 +4,14 @@ order, and the report jobs' row counts."""
 import glob
 import os
 
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows, spark_rows
 from wayfare.operators import activity, companions, itinerary
 from wayfare.plans import jobs, report
 from wayfare.session import scratch_path
+from wayfare.sources import csv_files
 from wayfare.sources.csv_files import (read_csv_report, read_passengers_csv, write_csv_report,
                                        write_passengers_csv)
 from wayfare.sources.tables import read_flight_legs, read_passengers
@@ -32,6 +34,15 @@ def test_passenger_csv_round_trip_is_exact(spark, odd):
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
 
 
+def test_rows_reach_the_writing_task_packed():
+    rows = pa.array([{"id": i, "name": None if i % 3 else f"name {i}"} for i in range(10_000)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(70, 10_070)), rows], ["place", "rows"])
+    packed = list(csv_files._pack(iter([batch])))
+    assert [b.num_rows for b in packed] == [1] and packed[0].column("place").to_pylist() == [70]
+    assert packed[0].nbytes < batch.nbytes / 3
+    assert [r for b in csv_files._unpack(iter(packed)) for r in b.to_pylist()] == rows.to_pylist()
+
+
 def test_made_up_names_survive(spark):
     # Names made up for the test: commas, quotes, spaces, empty and null.
     rows = [(1, 'Ann, Jr', ' "Q" '), (2, "", None), (3, None, ""), (4, "Zoë", "O'Neil" * 60)]

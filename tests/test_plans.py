@@ -35,3 +35,7 @@ def test_monthly_count_reads_only_the_date(spark, tiny):
 def test_range_pairs_filter_only_the_higher_side(spark, tiny):
     plan = _plan(jobs.flown_together_between_job(spark, tiny))
     assert plan.count("GreaterThan(flight_date,2017-01-01)") == 1
+
+
+def test_activity_does_not_hold_legs_several_times(spark, tiny):
+    assert "Expand" not in _plan(jobs.passenger_activity_job(spark, tiny))

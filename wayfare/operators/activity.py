@@ -98,14 +98,20 @@ def flights_per_year_month(legs: DataFrame) -> DataFrame:
 
 def passenger_activity(legs: DataFrame) -> DataFrame:
     """One summary row per passenger id: legs, distinct flights and
-    destinations, first and last flight date."""
-    return (legs.where(F.col("passenger_id").isNotNull())
-            .groupBy("passenger_id")
-            .agg(F.count(F.lit(1)).alias("n_legs"),
-                 F.count_distinct("flight_id").alias("n_flights"),
-                 F.count_distinct(normalize_code("destination")).alias("n_destinations"),
-                 F.min("flight_date").alias("first_date"),
-                 F.max("flight_date").alias("last_date")))
+    destinations, first and last flight date.
+
+    Flights and destinations are counted apart: counting both distinct in one
+    grouping would make each task hold every leg several times.
+    """
+    known = legs.where(F.col("passenger_id").isNotNull())
+    flights = (known.groupBy("passenger_id", "flight_id")
+               .agg(F.count(F.lit(1)).alias("n"), F.min("flight_date").alias("first"), F.max("flight_date").alias("last"))
+               .groupBy("passenger_id")
+               .agg(F.sum("n").alias("n_legs"), F.count("flight_id").alias("n_flights"),
+                    F.min("first").alias("first_date"), F.max("last").alias("last_date")))
+    destinations = known.groupBy("passenger_id").agg(F.count_distinct(normalize_code("destination")).alias("n_destinations"))
+    return flights.join(destinations, "passenger_id").select(
+        "passenger_id", "n_legs", "n_flights", "n_destinations", "first_date", "last_date")
 
 
 def frequent_flyers_per_year(legs: DataFrame, k: int = 10) -> DataFrame:

@@ -39,3 +39,7 @@ def test_range_pairs_filter_only_the_higher_side(spark, tiny):
 
 def test_activity_does_not_hold_legs_several_times(spark, tiny):
     assert "Expand" not in _plan(jobs.passenger_activity_job(spark, tiny))
+
+
+def test_trips_sum_up_blocks_without_sorting_them_again(spark, tiny):
+    assert "SortAggregate" not in _plan(jobs.trips_from_home_job(spark, tiny))

@@ -43,3 +43,7 @@ def test_activity_does_not_hold_legs_several_times(spark, tiny):
 
 def test_trips_sum_up_blocks_without_sorting_them_again(spark, tiny):
     assert "SortAggregate" not in _plan(jobs.trips_from_home_job(spark, tiny))
+
+
+def test_profiles_find_homes_once(spark, tiny):
+    assert "lag(" not in _plan(jobs.passenger_profiles_job(spark, tiny))

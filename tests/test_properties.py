@@ -60,6 +60,13 @@ def test_invalid_bound_is_an_error(spark, tiny):
         companions.flown_together_between(read_flight_legs(spark, tiny), 5, "2017-02-30", "2017-03-31")
 
 
+def test_visits_home_take_no_rows_of_their_own(spark):
+    legs = spark.createDataFrame([(1, n, *(("uk", "fr"), ("fr", "uk"))[n % 2]) for n in range(40)],
+                                 "passenger_id long, flight_id long, origin string, destination string")
+    stretches = itinerary._stretches(legs, ["flight_id"], F.lit("uk"))
+    assert sorted(r["_n"] for r in stretches.collect()) == [0] + [1] * 20
+
+
 def test_longest_run_cases(spark):
     # Made-up itineraries: the described example, a first stretch that is
     # not the longest, a revisit, a home arrival as the first leg, and a
